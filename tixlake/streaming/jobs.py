@@ -32,21 +32,25 @@ from tixlake.functions.columns import money, valid_timestamp
 from tixlake.plans.marts import project_sale_columns, sales_wide
 from tixlake.schemas import TableSpec
 
-EPOCH = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+
+
+def _epoch():
+    """The wall time 1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
 
 def event_instant(wall_time) -> "F.Column":
     """A TIMESTAMP_NTZ wall time as the instant of that wall time in UTC."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", EPOCH, wall_time))
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), wall_time))
 
 
 def wall_time(instant) -> "F.Column":
     """Inverse of :func:`event_instant`."""
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), EPOCH)
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch())
 
 
 def seconds_to_wall_time(seconds) -> "F.Column":
-    return F.timestamp_add("SECOND", seconds, EPOCH)
+    return F.timestamp_add("SECOND", seconds, _epoch())
 
 
 # --- sources and sinks ---------------------------------------------------------------------
@@ -215,7 +219,7 @@ def stream_buyer_sessions(sales: DataFrame, gap_minutes: int = 30, lateness: str
     s = (sales.select("buyerid", ts.alias("ts"), "qtysold")
          .where(F.col("buyerid").isNotNull() & F.col("ts").isNotNull())
          .select("buyerid", event_instant(F.col("ts")).alias("et"),
-                 F.timestamp_diff("SECOND", EPOCH, F.col("ts")).alias("t"), "qtysold"))
+                 F.timestamp_diff("SECOND", _epoch(), F.col("ts")).alias("t"), "qtysold"))
     if lateness:
         s = s.withWatermark("et", lateness)
     return (s.groupBy("buyerid")
