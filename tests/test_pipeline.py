@@ -1,0 +1,88 @@
+"""Catalog registration, stored marts, the full refresh, compaction and versioned scans."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.fixtures import write_raw_zone
+from tixlake.operators import merges
+from tixlake.plans import pipeline
+from tixlake.sources import catalog
+from tixlake.sources.contracts import versioned_schema_scan
+from tixlake.sources.parquet import compact_folder, data_files
+from tixlake.sources.tables import read_role
+
+
+def test_full_refresh_builds_marts_and_refuses_to_replace(spark, workdir):
+    raw = write_raw_zone(workdir)
+    out = {r.name: (r.kind, r.row_count) for r in pipeline.run_full_refresh(
+        spark, raw, os.path.join(workdir, "trusted"), db="t_refresh", mart_db="m_refresh").collect()}
+    assert out["trusted/sales"] == ("trusted", 7)
+    assert out["sales_by_category"] == ("mart", 11) and out["sales_by_date"] == ("mart", 11)
+    with pytest.raises(RuntimeError, match="already exist"):
+        pipeline.build_marts(spark, "t_refresh", "m_refresh")
+    again = {r.mart: r.row_count for r in pipeline.build_marts(spark, "t_refresh", "m_refresh", overwrite=True).collect()}
+    assert again == {"sales_by_category": 11, "sales_by_date": 11}
+
+
+def test_marts_see_appends_made_after_registration(spark, workdir):
+    raw = write_raw_zone(workdir)
+    trusted = os.path.join(workdir, "trusted")
+    pipeline.run_full_refresh(spark, raw, trusted, db="t_stale", marts=False)
+    assert spark.table("t_stale.sales").count() == 7
+    from tixlake.plans import ingest
+    ingest.raw_to_trusted(spark, raw, trusted)
+    out = {r.mart: r.row_count for r in pipeline.build_marts(spark, "t_stale", "m_stale").collect()}
+    assert out["sales_by_category"] == 610
+
+
+def test_register_and_alias(spark, workdir, sf0001):
+    loc = {}
+    for name, stored in (("sales", "ticket_sales"), ("category", "category")):
+        loc[name] = os.path.join(workdir, name)
+        spark.read.parquet(os.path.join(sf0001, f"{stored}.parquet")).write.parquet(loc[name])
+    out = {(r.namespace, r.table_name): r.row_count for r in
+           pipeline.register_trusted_catalog(spark, loc, db="t_reg", alias_db="a_reg").collect()}
+    n = spark.read.parquet(loc["sales"]).count()
+    assert out[("t_reg", "sales")] == out[("a_reg", "sales")] == n
+    with pytest.raises(ValueError, match="duplicate"):
+        catalog.register_tables(spark, "t_reg2", {"x": loc["sales"], "X": loc["sales"]})
+
+
+def test_compaction_keeps_rows(spark, workdir, sf0001):
+    src = os.path.join(workdir, "src")
+    read_role(spark, sf0001, "sales").repartition(5).write.parquet(src)
+    n = compact_folder(spark, src, os.path.join(workdir, "out"), num_files=2)
+    out = spark.read.parquet(os.path.join(workdir, "out"))
+    assert n == out.count() == spark.read.parquet(src).count()
+    assert 1 <= len(data_files(spark, os.path.join(workdir, "out"))) <= 2
+    assert out.exceptAll(spark.read.parquet(src)).count() == 0
+
+
+def test_versioned_scan_reads_either_version(spark, workdir, sf0001):
+    sales = read_role(spark, sf0001, "sales")
+    folder = os.path.join(workdir, "v")
+    sales.where("salesid % 2 = 0").write.mode("append").parquet(folder)
+    sales.where("salesid % 2 = 1").drop("commission").withColumn("channel", F.lit("web")).write.mode("append").parquet(folder)
+    v1 = versioned_schema_scan(spark, folder, sales.schema)
+    assert v1.columns == sales.columns
+    assert v1.where("salesid % 2 = 1 AND commission IS NOT NULL").count() == 0
+    v2_schema = sales.drop("commission").withColumn("channel", F.lit("web")).schema
+    v2 = versioned_schema_scan(spark, folder, v2_schema)
+    assert "commission" not in v2.columns
+    assert v2.where("salesid % 2 = 0 AND channel IS NOT NULL").count() == 0
+
+
+def test_merge_into_table_replaces_contents(spark, workdir):
+    catalog.create_database(spark, "t_merge")
+    loc = os.path.join(workdir, "users", "v0")
+    spark.createDataFrame([(1, "a"), (2, "b")], "userid BIGINT, city STRING").write.parquet(loc)
+    catalog.register_external_table(spark, "t_merge", "users", loc)
+    out = merges.merge_into_table(spark, "t_merge.users",
+                                  spark.createDataFrame([(2, "B"), (3, "c")], "userid BIGINT, city STRING"),
+                                  "userid", os.path.join(workdir, "users"))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(tuple(r) for r in spark.read.parquet(loc).collect()) == [(1, "a"), (2, "b")]

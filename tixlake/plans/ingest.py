@@ -157,6 +157,16 @@ def _type_ok(field, data_type):
     return F.lit(True)
 
 
+# A quoted section of a delimited line: quotes around any text, with backslash escapes.
+QUOTED_TEXT = r'"(?:[^"\\]|\\.)*"'
+
+
+def field_count(line, sep: str):
+    """Number of fields of a delimited line: separators outside quoted sections, plus one."""
+    unquoted = F.regexp_replace(line, QUOTED_TEXT, "")
+    return F.size(F.split(unquoted, re.escape(sep), -1))
+
+
 def classify_lines(spark: SparkSession, raw_root: str, spec: TableSpec,
                    relative_to: str | None = None) -> DataFrame:
     """Each considered line of a raw table with ``status`` 'good' or 'bad' and its parsed row.
@@ -175,10 +185,8 @@ def classify_lines(spark: SparkSession, raw_root: str, spec: TableSpec,
             F.when(local.startswith(prefix), F.expr(f"substr(regexp_replace(file_path, '^file:/+', '/'), {len(prefix) + 1})"))
             .otherwise(F.col("file_path")))
     lines = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = split_fields(F.col("line"), spec, extra=1)
-    parsed = lines.withColumn("_f", fields)
-    count_ok = F.col(f"_f.`_extra0`").isNull() & F.col(f"_f.`{spec.columns[-1]}`").isNotNull()
-    checks = [count_ok]
+    parsed = lines.withColumn("_f", split_fields(F.col("line"), spec, extra=0))
+    checks = [field_count(F.col("line"), spec.sep) == len(spec.columns)]
     for fld in spec.schema.fields:
         v = F.col(f"_f.`{fld.name}`")
         checks.append(v.isNull() | (v == "") | _type_ok(v, fld.dataType))
