@@ -35,7 +35,9 @@ def sales_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The seven-way left join behind both marts, before the final projection.
 
     Carries every column either mart needs (including the calendar ``year`` and
-    ``month``), so one materialization can feed both marts.
+    ``month``), so one materialization can feed both marts. Per-row work on a
+    dimension (the calendar day parse, the full names) is done on the dimension side,
+    once per dimension row rather than once per sale.
     """
     sales, listing, user, event, tbldate, category = require(tables, *MART_ROLES)
     facts = sales.select("listid", "sellerid", "buyerid", "eventid", "dateid",
@@ -45,7 +47,8 @@ def sales_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = J.join_seller(out, user)
     out = J.join_buyer(out, user)
     out = J.join_event(out, event)
-    out = J.join_date(out, tbldate, columns=("caldate", "year", "month"))
+    days = tbldate.select("dateid", calendar_date("caldate").alias("caldate"), "year", "month")
+    out = J.join_date(out, days, columns=("caldate", "year", "month"))
     out = J.join_category(out, cat)
     return out
 
@@ -53,7 +56,7 @@ def sales_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
 def project_sale_columns(wide: DataFrame, with_date_parts: bool = False) -> DataFrame:
     """Select, compute and order the mart columns from :func:`sales_wide` rows."""
     cols = [
-        calendar_date("caldate").alias("caldate"),
+        F.col("caldate"),
         F.col("pricepaid"),
         F.col("qtysold"),
         sale_amount("pricepaid", "qtysold").alias("sale_amount"),
