@@ -1,4 +1,4 @@
-"""Each report, mart and quality query equals its reference SQL, on a clean and an odd snapshot.
+"""Each report, mart and quality query equals its SQL statement, on a clean and an odd snapshot.
 
 The odd snapshot holds NULLs, repeated rows and repeated keys in every table.
 """
@@ -10,9 +10,9 @@ import os
 import pytest
 
 from tests.oracle import diff
-from tixlake.plans import marts, quality, reports
+from tixlake.plans import marts, quality, reports, steps
 
-MODULES = [marts, reports, quality]
+MODULES = [marts, reports, quality, steps]
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[-1], n[:-4].lower())
     for m in MODULES for n in dir(m)
@@ -20,13 +20,13 @@ CASES = sorted(
 BY_NAME = {m.__name__.rsplit(".", 1)[-1]: m for m in MODULES}
 
 
-def test_every_reference_sql_has_a_query():
+def test_every_sql_statement_has_a_query():
     assert len(CASES) >= 30
 
 
 @pytest.mark.parametrize("snapshot", ["odd", "sf0.001"])
 @pytest.mark.parametrize("module,name", CASES)
-def test_matches_reference_sql(spark, data_root, snapshot, module, name):
+def test_matches_sql_statement(spark, data_root, snapshot, module, name):
     d = os.path.join(data_root, snapshot)
     mod = BY_NAME[module]
     df = getattr(mod, name + "_at")(spark, d)

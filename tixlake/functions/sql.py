@@ -1,4 +1,4 @@
-"""Reference SQL snippets (DuckDB dialect) for the column rules of :mod:`columns`.
+"""SQL snippets (DuckDB dialect) stating the column rules of :mod:`columns` independently.
 
 These let each report carry a plain SQL statement of what it computes, written
 independently of the DataFrame code.

@@ -2,8 +2,9 @@
 
 Both algorithms keep the graph as an edge DataFrame and a per-node state DataFrame,
 and each iteration is one join of edges to state plus one aggregation by node. State
-is checkpointed to the session's checkpoint folder every few iterations, which cuts
-the growing lineage and lets a lost executor recover from the last checkpoint.
+is materialized every few iterations (a reliable checkpoint when the session names a
+checkpoint folder, see :mod:`tixlake.operators.lineage`), which cuts the growing
+lineage and lets a lost executor recover from the last materialized state.
 Only a convergence scalar per iteration reaches the driver.
 """
 

@@ -119,7 +119,7 @@ def sales_by_date_keyed_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_by_date_keyed(read_roles(spark, tables_dir, MART_ROLES))
 
 
-# Reference SQL (DuckDB dialect) over views named after the stored tables. Money is
+# The same marts as SQL statements (DuckDB dialect) over views named after the stored tables. Money is
 # rounded through the shortest decimal text of the float, and the commission percent
 # uses integer cents so that ties round half-up exactly.
 _MART_SQL_BODY = r"""

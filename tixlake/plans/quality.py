@@ -105,19 +105,18 @@ DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
         ("tbldate", "dateid"), ("category", "catid"), ("venue", "venueid")])
 
 
-# Unicode White_Space characters, as a regex class usable by Java and RE2.
+# Unicode White_Space characters, as a regex class that Java and RE2 both accept.
 WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_WS_JAVA = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
 def _tidy(col: str):
-    trimmed = F.regexp_replace(F.col(col), f"^{_WS_JAVA}+|{_WS_JAVA}+$", "")
+    trimmed = F.regexp_replace(F.col(col), f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
     return F.when(trimmed != "", trimmed)
 
 
 def email_is_valid(col):
     """One '@' with text on both sides, no white space, and a dot inside the domain."""
-    shape = col.rlike(f"^[^@{_WS_JAVA[1:-1]}]+@[^@{_WS_JAVA[1:-1]}]+$")
+    shape = col.rlike(f"^[^@{WHITE_SPACE_CLASS[1:-1]}]+@[^@{WHITE_SPACE_CLASS[1:-1]}]+$")
     domain = F.substring_index(col, "@", -1)
     return F.when(col.isNotNull(), shape & domain.rlike(r"^.+\..+$"))
 

@@ -6,7 +6,7 @@ that reads a snapshot folder. Reports aggregate the fact table by its own key fi
 a dimension, so a hot key (one event or buyer holding a large share of sales) is
 collapsed before any shuffle. Top-k reports use ``orderBy().limit()``, which Spark plans
 as a per-partition top-k followed by a merge of k rows per partition, never a global
-sort. Each report also carries a reference SQL statement of what it computes.
+sort. Each report also carries an independent SQL statement of what it computes.
 """
 
 from __future__ import annotations
