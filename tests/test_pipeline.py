@@ -86,3 +86,21 @@ def test_merge_into_table_replaces_contents(spark, workdir):
                                   "userid", os.path.join(workdir, "users"))
     assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "B"), (3, "c")]
     assert sorted(tuple(r) for r in spark.read.parquet(loc).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_bucketed_inputs_join_listing_without_shuffle(spark, sf0001):
+    from tixlake.plans.marts import sales_wide
+    from tixlake.sources.tables import MART_ROLES, read_roles
+    pipeline.publish_for_marts(spark, read_roles(spark, sf0001, MART_ROLES), "t_bucketed", 4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tables = {r: spark.table(f"t_bucketed.{r}") for r in MART_ROLES}
+        plan = sales_wide(tables)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(listid" not in plan
+        assert "SortMergeJoin" in plan
+        got = sales_wide(tables).count()
+        assert got == sales_wide(read_roles(spark, sf0001, MART_ROLES)).count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +80,14 @@ def user_like_labels(user: DataFrame) -> DataFrame:
             .agg(*[F.max(F.col(f).cast("int")).alias(f) for f in LIKE_FLAGS]))
 
 
+def logistic_probability(intercept: float, weights, columns: list[str]):
+    """``1 / (1 + exp(-(b + sum w_i x_i)))`` as a built-in column expression."""
+    logit = F.lit(float(intercept))
+    for w, c in zip(weights, columns):
+        logit = logit + F.lit(float(w)) * F.col(c)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+
+
 def predict_user_likes(user: DataFrame, sales: DataFrame, event: DataFrame,
                        category: DataFrame) -> DataFrame:
     """Each user's ten flags: known values, and predictions for the unknown ones.
@@ -97,14 +104,14 @@ def predict_user_likes(user: DataFrame, sales: DataFrame, event: DataFrame,
                 .groupBy("userid").agg(F.log1p(F.count(F.lit(1)).cast("double")).alias("buy_log")))
     data = labels.join(buys, "userid", "left").join(activity, "userid", "left").fillna(0.0)
     feat_cols = [c for c in data.columns if c.startswith("b_")] + ["buy_log"]
-    data = VectorAssembler(inputCols=feat_cols, outputCol="features").transform(data)
+    assembled = VectorAssembler(inputCols=feat_cols, outputCol="features").transform(data)
     out = []
     for flag in LIKE_FLAGS:
-        train = data.where(F.col(flag).isNotNull()).select("features", F.col(flag).cast("double").alias("label"))
+        train = assembled.where(F.col(flag).isNotNull()).select(
+            "features", F.col(flag).cast("double").alias("label"))
         model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
-        scored = model.transform(data.select("userid", flag, "features"))
-        p = vector_to_array("probability")[1]
-        out.append(scored.select(
+        p = logistic_probability(model.intercept, model.coefficients.toArray(), feat_cols)
+        out.append(data.select(
             "userid", F.lit(flag).alias("flag"),
             F.when(F.col(flag).isNotNull(), F.col(flag) == 1).otherwise(p >= 0.5).alias("value"),
             F.when(F.col(flag).isNotNull(), F.lit("known")).otherwise(F.lit("predicted")).alias("source"),

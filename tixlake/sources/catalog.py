@@ -89,3 +89,16 @@ def create_table_as(df: DataFrame, full_name: str, overwrite: bool = False) -> N
     """Store ``df`` as the catalog table ``full_name``; an existing table is an error unless ``overwrite``."""
     df.write.mode("overwrite" if overwrite else "errorifexists").format("parquet").option(
         "compression", "snappy").saveAsTable(full_name)
+
+
+def create_bucketed_table(df: DataFrame, full_name: str, key: str, num_buckets: int,
+                          overwrite: bool = False) -> None:
+    """Store ``df`` as a table hash-bucketed and sorted by ``key`` into ``num_buckets`` buckets.
+
+    Two tables bucketed the same way on their join key are joined without shuffling
+    either side, and a table bucketed on its own key is joined to any other input
+    by shuffling only that input.
+    """
+    (df.write.mode("overwrite" if overwrite else "errorifexists").format("parquet")
+     .option("compression", "snappy").bucketBy(num_buckets, key).sortBy(key)
+     .saveAsTable(full_name))

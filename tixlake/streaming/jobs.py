@@ -152,12 +152,20 @@ def stream_event_totals(sales: DataFrame) -> DataFrame:
                  F.sum(money("pricepaid")).alias("amount")))
 
 
-def stream_dedupe(sales: DataFrame) -> DataFrame:
+def stream_dedupe(sales: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each distinct row once (all columns compared, NULL equal to NULL).
 
-    The state holds one entry per distinct row, spread over the shuffle partitions.
+    By default the state holds one entry per distinct row ever seen, spread over the
+    shuffle partitions, so a repeat is dropped however late it comes. With a
+    ``lateness`` a repeat is only recognised within that span of sale time, and state
+    older than the watermark is dropped, which bounds it.
     """
-    return sales.dropDuplicates()
+    if not lateness:
+        return sales.dropDuplicates()
+    cols = sales.columns
+    timed = sales.withColumn("_et", event_instant(valid_timestamp("saletime")))
+    return (timed.withWatermark("_et", lateness).dropDuplicatesWithinWatermark(cols)
+            .select(*cols))
 
 
 SESSION_OUTPUT = ("buyerid long, session_start_s long, last_s long, sale_rows long, "
