@@ -152,18 +152,21 @@ def test_duplicate_table_names_are_rejected(spark, workdir):
         ingest.raw_to_trusted(spark, workdir, workdir, specs=[spec("sales"), spec("sales")])
 
 
-def test_resumable_ingest_discards_partial_output(spark, workdir):
+def test_resumable_ingest_survives_stops(spark, workdir):
     raw = write_raw_zone(workdir)
     trusted = os.path.join(workdir, "trusted")
     ingest.raw_to_trusted_resumable(spark, raw, trusted, specs=INGEST_ORDER[:3])
-    # An interrupted attempt left rows in the fourth table's folder without a marker.
+    # Stopped after the fourth table's write committed, before its load was recorded.
     csv_typed_scan(spark, os.path.join(raw, "listing"), spec("listing")).write.parquet(
-        os.path.join(trusted, "listing"))
+        os.path.join(trusted, "listing", "load_id=stopped"))
+    # Stopped during the fifth table's write: only staging files exist.
+    os.makedirs(os.path.join(trusted, "sales", "load_id=stopped2", "_temporary", "0"))
     ingest.raw_to_trusted_resumable(spark, raw, trusted)
     out = {r.table_name: r.row_count for r in ingest.raw_to_trusted_resumable(spark, raw, trusted).collect()}
-    counts = {s.name: spark.read.parquet(os.path.join(trusted, s.name)).count() for s in INGEST_ORDER}
+    counts = {s.name: ingest.read_loaded(spark, trusted, s.name).count() for s in INGEST_ORDER}
     assert counts == out == {"category": 2, "tbldate": 2, "event": 4, "listing": 3, "sales": 7,
                              "user": 3, "venue": 2}
+    assert ingest.read_loaded(spark, trusted, "sales").columns == spec("sales").columns
 
 
 def test_inferred_ingest_truncates_commission(spark, workdir):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import write_raw_zone
 from tixlake.operators import merges
-from tixlake.plans import pipeline
+from tixlake.plans import refresh
 from tixlake.sources import catalog
 from tixlake.sources.contracts import versioned_schema_scan
 from tixlake.sources.parquet import compact_folder, data_files
@@ -18,24 +18,24 @@ from tixlake.sources.tables import read_role
 
 def test_full_refresh_builds_marts_and_refuses_to_replace(spark, workdir):
     raw = write_raw_zone(workdir)
-    out = {r.name: (r.kind, r.row_count) for r in pipeline.run_full_refresh(
+    out = {r.name: (r.kind, r.row_count) for r in refresh.run_full_refresh(
         spark, raw, os.path.join(workdir, "trusted"), db="t_refresh", mart_db="m_refresh").collect()}
     assert out["trusted/sales"] == ("trusted", 7)
     assert out["sales_by_category"] == ("mart", 11) and out["sales_by_date"] == ("mart", 11)
     with pytest.raises(RuntimeError, match="already exist"):
-        pipeline.build_marts(spark, "t_refresh", "m_refresh")
-    again = {r.mart: r.row_count for r in pipeline.build_marts(spark, "t_refresh", "m_refresh", overwrite=True).collect()}
+        refresh.build_marts(spark, "t_refresh", "m_refresh")
+    again = {r.mart: r.row_count for r in refresh.build_marts(spark, "t_refresh", "m_refresh", overwrite=True).collect()}
     assert again == {"sales_by_category": 11, "sales_by_date": 11}
 
 
 def test_marts_see_appends_made_after_registration(spark, workdir):
     raw = write_raw_zone(workdir)
     trusted = os.path.join(workdir, "trusted")
-    pipeline.run_full_refresh(spark, raw, trusted, db="t_stale", marts=False)
+    refresh.run_full_refresh(spark, raw, trusted, db="t_stale", marts=False)
     assert spark.table("t_stale.sales").count() == 7
     from tixlake.plans import ingest
     ingest.raw_to_trusted(spark, raw, trusted)
-    out = {r.mart: r.row_count for r in pipeline.build_marts(spark, "t_stale", "m_stale").collect()}
+    out = {r.mart: r.row_count for r in refresh.build_marts(spark, "t_stale", "m_stale").collect()}
     assert out["sales_by_category"] == 610
 
 
@@ -45,7 +45,7 @@ def test_register_and_alias(spark, workdir, sf0001):
         loc[name] = os.path.join(workdir, name)
         spark.read.parquet(os.path.join(sf0001, f"{stored}.parquet")).write.parquet(loc[name])
     out = {(r.namespace, r.table_name): r.row_count for r in
-           pipeline.register_trusted_catalog(spark, loc, db="t_reg", alias_db="a_reg").collect()}
+           refresh.register_trusted_catalog(spark, loc, db="t_reg", alias_db="a_reg").collect()}
     n = spark.read.parquet(loc["sales"]).count()
     assert out[("t_reg", "sales")] == out[("a_reg", "sales")] == n
     with pytest.raises(ValueError, match="duplicate"):
@@ -91,7 +91,7 @@ def test_merge_into_table_replaces_contents(spark, workdir):
 def test_bucketed_inputs_join_listing_without_shuffle(spark, sf0001):
     from tixlake.plans.marts import sales_wide
     from tixlake.sources.tables import MART_ROLES, read_roles
-    pipeline.publish_for_marts(spark, read_roles(spark, sf0001, MART_ROLES), "t_bucketed", 4)
+    refresh.publish_for_marts(spark, read_roles(spark, sf0001, MART_ROLES), "t_bucketed", 4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

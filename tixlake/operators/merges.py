@@ -10,7 +10,7 @@ pointing the catalog table at it, so a failed merge leaves the target untouched
 readers switch from one complete version to the next.
 
 Batch appends record the batch id with the data (as a partition column) and skip ids
-already present; a batch that is written again replaces only its own partition.
+already present.
 """
 
 from __future__ import annotations
@@ -68,14 +68,14 @@ def append_batches_once(spark: SparkSession, batches: DataFrame, target: str,
                         batch_col: str = "batch_id") -> int:
     """Append the batches of ``batches`` (tagged by ``batch_col``) that ``target`` lacks.
 
-    Batch ids already present are skipped. The write uses dynamic partition overwrite,
-    so even a batch replayed after a crash between write and check replaces its own
-    partition instead of doubling it. Returns the number of rows written.
+    Batch ids already present are skipped, so a replayed batch adds nothing. The
+    batch id is stored with the rows as a partition column, and each write commits
+    atomically through Spark's commit protocol, so a batch is either wholly present
+    or absent. Returns the number of rows written.
     """
     done = applied_batches(spark, target, batch_col)
     new = batches if done is None else batches.join(done, batch_col, "left_anti")
     obs = Observation(f"batches-{uuid.uuid4().hex}")
     (new.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col).parquet(target, compression="snappy"))
+     .write.mode("append").partitionBy(batch_col).parquet(target, compression="snappy"))
     return int(obs.get["rows"])

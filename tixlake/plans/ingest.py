@@ -73,14 +73,15 @@ def raw_to_trusted(spark: SparkSession, raw_root: str, trusted_root: str,
 # --- resumable ingest -------------------------------------------------------------------
 
 LOG_FOLDER = "_ingest_log"
+LOAD_COLUMN = "load_id"
 
 
-def _completed(spark: SparkSession, log_root: str) -> dict[str, int]:
+def _completed(spark: SparkSession, log_root: str) -> dict[str, tuple[int, str]]:
     try:
-        rows = spark.read.schema("table_name string, row_count bigint, run_id string").json(log_root).collect()
+        rows = spark.read.schema("table_name string, row_count bigint, load_id string").json(log_root).collect()
     except AnalysisException:
         return {}
-    return {r.table_name: r.row_count for r in rows}
+    return {r.table_name: (r.row_count, r.load_id) for r in rows}
 
 
 def raw_to_trusted_resumable(spark: SparkSession, raw_root: str, trusted_root: str,
@@ -88,31 +89,47 @@ def raw_to_trusted_resumable(spark: SparkSession, raw_root: str, trusted_root: s
                              num_files: int | None = None) -> DataFrame:
     """An ingest that can be stopped at any point and started again with the same arguments.
 
-    The job owns ``trusted_root``. After each table is committed a marker is written to
-    ``<trusted_root>/_ingest_log/``; a restart skips tables that have a marker and
-    rewrites (in overwrite mode) any table that has none, which discards whatever an
-    interrupted attempt left in that folder. So every table ends with exactly one copy
-    of its raw rows, as one uninterrupted run would leave it.
+    Each attempt at a table writes a new load folder ``<trusted>/<table>/load_id=<id>/``
+    (with its own commit staging), and only after that write commits is the load
+    recorded in ``<trusted>/_ingest_log/``. A restart skips recorded tables and writes
+    a fresh load for the others; loads that were never recorded (a stop during the
+    write, or between the write and its record) stay on disk but are not part of the
+    table: :func:`read_loaded` returns the recorded load only. So each table holds
+    exactly one copy of its raw rows, nothing is appended twice and nothing is deleted.
     Returns ``(table_name, row_count)`` for every table.
     """
     check_unique_names(specs)
     log_root = join_path(trusted_root, LOG_FOLDER)
     done = _completed(spark, log_root)
-    run_id = uuid.uuid4().hex
+    load_id = uuid.uuid4().hex
     out = []
     for spec in specs:
         if spec.name in done:
             log.info("skipping %s: completed earlier", spec.name)
-            out.append((spec.name, done[spec.name]))
+            out.append((spec.name, done[spec.name][0]))
             continue
-        n = ingest_table(spark, raw_root, trusted_root, spec, mode="overwrite", num_files=num_files)
-        marker = spark.createDataFrame([(spec.name, n, run_id)],
-                                       "table_name string, row_count bigint, run_id string")
+        folder = join_path(trusted_root, spec.name, f"{LOAD_COLUMN}={load_id}")
+        try:
+            df = csv_typed_scan(spark, join_path(raw_root, spec.name), spec)
+            n = write_parquet(df, folder, mode="errorifexists", num_files=num_files)
+        except Exception as e:
+            raise IngestError(spec.name, e) from e
+        marker = spark.createDataFrame([(spec.name, n, load_id)],
+                                       "table_name string, row_count bigint, load_id string")
         marker.coalesce(1).write.mode("append").json(log_root)
         out.append((spec.name, n))
     return spark.createDataFrame(out, RESULT_SCHEMA)
 
 
+def read_loaded(spark: SparkSession, trusted_root: str, table: str) -> DataFrame:
+    """The recorded load of a table written by :func:`raw_to_trusted_resumable`."""
+    done = _completed(spark, join_path(trusted_root, LOG_FOLDER))
+    if table not in done:
+        raise KeyError(f"table {table!r} has no completed load")
+    df = spark.read.parquet(join_path(trusted_root, table))
+    return df.where(F.col(LOAD_COLUMN) == done[table][1]).drop(LOAD_COLUMN)
+
+
 # --- inferred ingest --------------------------------------------------------------------
 
 def raw_to_trusted_inferred(spark: SparkSession, raw_root: str, trusted_root: str,

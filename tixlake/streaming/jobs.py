@@ -7,9 +7,10 @@ again with the same checkpoint without losing or repeating output:
 * append-only results (the streaming mart, deduplicated rows, ingested files) go to a
   Parquet file sink, whose commit log makes each micro-batch visible exactly once;
 * continuously updated results (hourly windows, per-event totals, buyer sessions) are
-  written by ``foreachBatch`` as a changelog partitioned by micro-batch id. A replayed
-  micro-batch overwrites its own partition, and :func:`latest_by_key` reads the
-  current value of every key (dropping keys whose last change is a removal).
+  written by ``foreachBatch`` as a changelog partitioned by micro-batch id, and
+  :func:`latest_by_key` reads the current value of every key (dropping keys whose
+  last change is a removal). A micro-batch replayed after a failure produces the same
+  rows under the same id, so a second copy does not change the latest values.
 
 Event time is the sale's wall-clock text. Spark's watermarks need an instant, so the
 wall time is read as UTC for windowing and converted back for output; hour windows
@@ -82,11 +83,10 @@ def to_parquet_sink(df: DataFrame, path: str, checkpoint: str, available_now: bo
 
 def to_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
                  available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's changed rows to ``path/_batch=<id>/`` (idempotent on replay)."""
+    """Append each micro-batch's changed rows to ``path/_batch=<id>/``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch").parquet(path, compression="snappy"))
+         .write.mode("append").partitionBy("_batch").parquet(path, compression="snappy"))
     w = (df.writeStream.foreachBatch(write_batch).outputMode(output_mode)
          .option("checkpointLocation", checkpoint))
     return _trigger(w, available_now).start()
