@@ -93,3 +93,23 @@ def test_result_does_not_depend_on_partitioning(spark, sf0001):
 def test_missing_table_is_reported(spark, sf0001):
     with pytest.raises(KeyError):
         marts.sales_by_category({"sales": spark.range(1)})
+
+
+def test_money_overflow_fails_strict_and_is_null_otherwise(spark, workdir):
+    t = _golden_tables(spark, workdir)
+    # A made-up sale whose price no longer fits DECIMAL(8,2) once stored as FLOAT.
+    big = spark.createDataFrame([(8, 500, 1, 2, 10, 100, 1, 999999.99, 1.0, "2008-01-01 15:00:00")],
+                                t["sales"].schema)
+    t = dict(t, sales=big)
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|overflow|Overflow"):
+        marts.sales_by_category(t).collect()
+    row = marts.sales_by_category(t, strict=False).collect()[0]
+    assert row.sale_amount is None and row.commission_prcnt is None and str(row.commission) == "1.00"
+
+
+def test_zero_amount_gives_null_percent_and_bad_day_null_date(spark, workdir):
+    t = _golden_tables(spark, workdir)
+    sales = spark.createDataFrame([(9, 500, 1, 2, 10, 100, 0, 10.0, 1.0, "x")], t["sales"].schema)
+    days = spark.createDataFrame([(100, "2/18/2008", "MO", 1, "JAN", 1, 2008, None)], t["tbldate"].schema)
+    row = marts.sales_by_category(dict(t, sales=sales, tbldate=days)).collect()
+    assert {r.commission_prcnt for r in row} == {None} and {r.caldate for r in row} == {None}

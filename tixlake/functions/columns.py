@@ -19,24 +19,29 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def money(col, precision: int = 8) -> Column:
-    """A FLOAT amount as an exact ``DECIMAL(precision, 2)``, rounded half-up to cents."""
-    return _c(col).cast(f"decimal({precision},2)")
+def money(col, precision: int = 8, strict: bool = True) -> Column:
+    """A FLOAT amount as an exact ``DECIMAL(precision, 2)``, rounded half-up to cents.
+
+    An amount too large for the type raises an error (under ANSI mode) when
+    ``strict``, and becomes NULL otherwise.
+    """
+    target = f"decimal({precision},2)"
+    return _c(col).cast(target) if strict else _c(col).try_cast(target)
 
 
-def sale_amount(price, qty) -> Column:
+def sale_amount(price, qty, strict: bool = True) -> Column:
     """Price rounded to cents, times quantity: ``DECIMAL(20,2)`` for an INT quantity."""
-    return F.round(money(price) * _c(qty).cast("int"), 2)
+    return F.round(money(price, strict=strict) * _c(qty).cast("int"), 2)
 
 
-def commission_percent(commission, price, qty) -> Column:
+def commission_percent(commission, price, qty, strict: bool = True) -> Column:
     """100 x commission / sale amount, rounded half-up to 2 places (``DECIMAL(15,2)``).
 
     The divisor is the sale amount in exact cents; a zero divisor gives NULL instead
     of a division error, and any NULL operand gives NULL.
     """
-    amount = money(price) * _c(qty).cast("int")
-    return F.when(amount != 0, F.round(money(commission) / amount * 100, 2))
+    amount = money(price, strict=strict) * _c(qty).cast("int")
+    return F.when(amount != 0, F.round(money(commission, strict=strict) / amount * 100, 2))
 
 
 def full_name(first, last) -> Column:

@@ -53,15 +53,20 @@ def sales_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def project_sale_columns(wide: DataFrame, with_date_parts: bool = False) -> DataFrame:
-    """Select, compute and order the mart columns from :func:`sales_wide` rows."""
+def project_sale_columns(wide: DataFrame, with_date_parts: bool = False, strict: bool = True) -> DataFrame:
+    """Select, compute and order the mart columns from :func:`sales_wide` rows.
+
+    With ``strict`` (the default) a money value too large for its decimal type fails
+    the job, as the marts' exact measures cannot hold it; with ``strict=False`` such a
+    measure is NULL instead (``money_precision_risks`` lists those sales).
+    """
     cols = [
         F.col("caldate"),
         F.col("pricepaid"),
         F.col("qtysold"),
-        sale_amount("pricepaid", "qtysold").alias("sale_amount"),
-        money("commission").alias("commission"),
-        commission_percent("commission", "pricepaid", "qtysold").alias("commission_prcnt"),
+        sale_amount("pricepaid", "qtysold", strict).alias("sale_amount"),
+        money("commission", strict=strict).alias("commission"),
+        commission_percent("commission", "pricepaid", "qtysold", strict).alias("commission_prcnt"),
         F.col("eventname"), F.col("seller"), F.col("buyer"),
         F.col("catgroup"), F.col("catname"),
     ]
@@ -70,14 +75,14 @@ def project_sale_columns(wide: DataFrame, with_date_parts: bool = False) -> Data
     return wide.select(*cols)
 
 
-def sales_by_category(tables: Mapping[str, DataFrame]) -> DataFrame:
+def sales_by_category(tables: Mapping[str, DataFrame], strict: bool = True) -> DataFrame:
     """Every sale with its day, exact measures, event, seller, buyer and categories."""
-    return project_sale_columns(sales_wide(tables))
+    return project_sale_columns(sales_wide(tables), strict=strict)
 
 
-def sales_by_date(tables: Mapping[str, DataFrame]) -> DataFrame:
+def sales_by_date(tables: Mapping[str, DataFrame], strict: bool = True) -> DataFrame:
     """:func:`sales_by_category` plus the calendar ``year`` and ``month`` of the sale day."""
-    return project_sale_columns(sales_wide(tables), with_date_parts=True)
+    return project_sale_columns(sales_wide(tables), with_date_parts=True, strict=strict)
 
 
 def sales_by_category_keyed(tables: Mapping[str, DataFrame]) -> DataFrame:
