@@ -125,12 +125,13 @@ WHERE rn = 1
 def consecutive_gaps(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Gaps between neighbouring distinct times per key, as ``(key, gap_seconds)`` rows.
 
-    Times are first split by calendar month, so the window that orders a key's times
-    only ever holds one key-month: a hot key is spread over many tasks. The gap that
-    crosses a month boundary is bridged from the per-month minimum and maximum.
+    Times are first split by hour, so the window that orders a key's times only ever
+    holds one key-hour: a key with a large share of all rows is spread over as many
+    tasks as it has active hours. The gap that crosses from one active hour to the next
+    is bridged from the per-hour minimum and maximum (one small row per key-hour).
     """
     t = (df.select(key, ts).where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
-         .withColumn("_m", F.date_trunc("month", F.col(ts))))
+         .withColumn("_m", F.date_trunc("hour", F.col(ts))))
     w_in = Window.partitionBy(key, "_m").orderBy(ts)
     inner = (t.withColumn("_prev", F.lag(ts).over(w_in))
              .where(F.col("_prev").isNotNull())
@@ -319,14 +320,15 @@ def sales_running_total_by_event(sales: DataFrame) -> DataFrame:
     """For each sale, tickets sold for its event up to and including it.
 
     Order is ``(saletime, salesid)`` with NULL salesid first; equal rows are peers and
-    share a value. The running sum is split by sale day: a window sums within one
-    event-day, and the offset of all earlier days of the event comes from a second,
-    day-level window. A hot event therefore spreads over as many tasks as it has days.
+    share a value. The running sum is split by sale hour: a window sums within one
+    event-hour, and the offset of all earlier hours of the event comes from a second
+    window over one small row per event-hour. A hot event therefore spreads over as
+    many tasks as it has active hours.
     """
     rows = (sales.select("salesid", "eventid", valid_timestamp("saletime").alias("saletime"),
                          "qtysold")
             .where(F.col("eventid").isNotNull() & F.col("saletime").isNotNull())
-            .withColumn("_d", F.to_date("saletime")))
+            .withColumn("_d", F.date_trunc("hour", F.col("saletime"))))
     w_in = (Window.partitionBy("eventid", "_d")
             .orderBy(F.col("saletime").asc(), F.col("salesid").asc_nulls_first())
             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
