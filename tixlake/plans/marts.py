@@ -35,7 +35,9 @@ def sales_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The seven-way left join behind both marts, before the final projection.
 
     Carries every column either mart needs (including the calendar ``year`` and
-    ``month``), so one materialization can feed both marts. Per-row work on a
+    ``month``), so one materialization can feed both marts. The two joins on
+    ``eventid`` are adjacent, so when they are sort-merge joins the second reuses the
+    first one's partitioning instead of shuffling the sales again. Per-row work on a
     dimension (the calendar day parse, the full names) is done on the dimension side,
     once per dimension row rather than once per sale.
     """
@@ -47,9 +49,9 @@ def sales_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     out = J.join_seller(out, user)
     out = J.join_buyer(out, user)
     out = J.join_event(out, event)
+    out = J.join_category(out, cat)
     days = tbldate.select("dateid", calendar_date("caldate").alias("caldate"), "year", "month")
     out = J.join_date(out, days, columns=("caldate", "year", "month"))
-    out = J.join_category(out, cat)
     return out
 
 
