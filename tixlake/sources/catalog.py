@@ -29,8 +29,10 @@ def _check_unique(names: Iterable[str]) -> None:
         seen.add(n.lower())
 
 
-def create_database(spark: SparkSession, db: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}")
+def create_database(spark: SparkSession, db: str, location: str | None = None) -> None:
+    """Create ``db`` if missing; managed tables of a new database go under ``location`` if given."""
+    loc = "" if location is None else " LOCATION '" + location.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(db)}{loc}")
 
 
 def register_external_table(spark: SparkSession, db: str, name: str, location: str,
