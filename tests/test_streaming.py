@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from tixlake.streaming import jobs
 
@@ -93,4 +92,3 @@ def test_stream_mart_matches_batch_mart(spark, sf0001, workdir):
     got = spark.read.parquet(os.path.join(workdir, "mart"))
     want = sales_by_category_at(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert F is not None
