@@ -39,22 +39,39 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def orphan_key_report(tables: dict[str, DataFrame], names: dict[str, str] = STORED_NAMES) -> DataFrame:
     """Per foreign key: child rows with a NULL key, a matched key, or an orphaned key.
 
-    Child keys are counted per distinct key first, so the join to the parent's distinct
-    keys handles one row per key however hot a key is.
+    Each child table is scanned once: its foreign keys are stacked into
+    ``(relation, key)`` rows and counted per distinct pair (combined map-side, so a hot
+    key is one row per task before the shuffle). Each parent's distinct keys are tagged
+    with every relation pointing at it, and one join on ``(relation, key)`` classifies
+    all relations together.
     """
-    out = []
-    for child, col, parent, pcol in RELATIONS:
-        keys = tables[child].groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-        parents = tables[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull()).distinct()
-        flagged = keys.join(parents.withColumn("hit", F.lit(True)), "k", "left")
-        out.append(flagged.agg(
-            F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
-            F.coalesce(F.sum(F.when(F.col("hit"), F.col("n"))), F.lit(0)).alias("matched_rows"),
-            F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("hit").isNull(), F.col("n"))),
-                       F.lit(0)).alias("orphan_rows"),
-        ).select(F.lit(names[child]).alias("child_table"), F.lit(col).alias("child_column"),
-                 F.lit(names[parent]).alias("parent_table"), "null_rows", "matched_rows", "orphan_rows"))
-    return _union(out)
+    spark = next(iter(tables.values())).sparkSession
+    children, parents = [], []
+    for child in dict.fromkeys(c for c, _, _, _ in RELATIONS):
+        rels = [(i, col) for i, (c, col, _, _) in enumerate(RELATIONS) if c == child]
+        stacked = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("rel"), F.col(col).cast("bigint").alias("k")) for i, col in rels]))
+        children.append(tables[child].select(stacked.alias("s")).select("s.*"))
+    for parent, pcol in dict.fromkeys((p, pc) for _, _, p, pc in RELATIONS):
+        rels = [i for i, (_, _, p, pc) in enumerate(RELATIONS) if (p, pc) == (parent, pcol)]
+        keys = (tables[parent].select(F.col(pcol).cast("bigint").alias("k"))
+                .where(F.col("k").isNotNull()).distinct())
+        parents.append(keys.select(F.explode(F.array(*[F.lit(i) for i in rels])).alias("rel"), "k"))
+    counts = _union(children).groupBy("rel", "k").agg(F.count(F.lit(1)).alias("n"))
+    flagged = counts.join(_union(parents).withColumn("hit", F.lit(True)), ["rel", "k"], "left")
+    per_rel = flagged.groupBy("rel").agg(
+        F.sum(F.when(F.col("k").isNull(), F.col("n"))).alias("null_rows"),
+        F.sum(F.when(F.col("hit"), F.col("n"))).alias("matched_rows"),
+        F.sum(F.when(F.col("k").isNotNull() & F.col("hit").isNull(), F.col("n"))).alias("orphan_rows"))
+    described = spark.createDataFrame(
+        [(i, names[c], col, names[p]) for i, (c, col, p, _) in enumerate(RELATIONS)],
+        "rel int, child_table string, child_column string, parent_table string")
+    zero = F.lit(0).cast("bigint")
+    return (described.join(per_rel, "rel", "left")
+            .select("child_table", "child_column", "parent_table",
+                    F.coalesce("null_rows", zero).alias("null_rows"),
+                    F.coalesce("matched_rows", zero).alias("matched_rows"),
+                    F.coalesce("orphan_rows", zero).alias("orphan_rows")))
 
 
 ORPHAN_KEY_REPORT_SQL = "\nUNION ALL\n".join(
