@@ -77,8 +77,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = _materialize(nodes.withColumn("rank", F.lit(1.0 / n)), 0, checkpoint_every)
+    dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for i in range(1, max_iter + 1):
-        dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         contrib = (links.join(ranks.select(F.col("node").alias("u"), "rank"), "u")
                    .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -87,10 +87,14 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
                .select("node", "dangling", "old",
                        (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = _materialize(new, i, checkpoint_every)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        # One job per iteration: the change since the last iteration and the mass of
+        # the dangling nodes, which the next iteration spreads over all nodes.
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dangling")).first()
         ranks.unpersist()
         ranks = new.select("node", "dangling", "rank")
-        if delta < tol:
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             break
     return ranks.select("node", "rank")
 
