@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tixlake.functions.columns import truncate_commission
 from tixlake.schemas import INGEST_ORDER, TableSpec, check_unique_names
+from tixlake.sources.contracts import type_ok
 from tixlake.sources.delimited import (csv_inferred_scan, csv_typed_scan, numbered_lines,
                                        parse_typed, split_fields)
 from tixlake.sources.parquet import write_parquet
@@ -157,23 +158,6 @@ def raw_to_trusted_inferred(spark: SparkSession, raw_root: str, trusted_root: st
 
 # --- ingest with quarantine ---------------------------------------------------------------
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-BOOLEAN_TEXT = r"(?i)^(true|false)$"
-
-
-def _type_ok(field, data_type):
-    from pyspark.sql import types as T
-    if isinstance(data_type, T.IntegerType):
-        as_long = field.try_cast("bigint")
-        return field.rlike(INT_TEXT) & as_long.between(-2147483648, 2147483647)
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return field.rlike(NUMBER_TEXT)
-    if isinstance(data_type, T.BooleanType):
-        return field.rlike(BOOLEAN_TEXT)
-    return F.lit(True)
-
-
 # A quoted section of a delimited line: quotes around any text, with backslash escapes.
 QUOTED_TEXT = r'"(?:[^"\\]|\\.)*"'
 
@@ -206,7 +190,7 @@ def classify_lines(spark: SparkSession, raw_root: str, spec: TableSpec,
     checks = [field_count(F.col("line"), spec.sep) == len(spec.columns)]
     for fld in spec.schema.fields:
         v = F.col(f"_f.`{fld.name}`")
-        checks.append(v.isNull() | (v == "") | _type_ok(v, fld.dataType))
+        checks.append(v.isNull() | (v == "") | type_ok(v, fld.dataType))
     good = checks[0]
     for c in checks[1:]:
         good = good & c
