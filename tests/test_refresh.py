@@ -104,3 +104,13 @@ def test_bucketed_inputs_join_listing_without_shuffle(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_full_refresh_over_inferred_ingest(spark, workdir):
+    raw = write_raw_zone(workdir)
+    out = {r.name: (r.kind, r.row_count) for r in refresh.run_full_refresh(
+        spark, raw, os.path.join(workdir, "trusted"), db="t_inferred", mart_db="m_inferred",
+        inferred=True).collect()}
+    assert out["trusted/sales"] == ("trusted", 7)
+    assert out["sales_by_category"] == ("mart", 11)
+    assert dict(spark.table("t_inferred.sales").dtypes)["commission"] == "bigint"
