@@ -31,31 +31,52 @@ def _materialize(df: DataFrame, i: int, every: int) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _oriented(pairs: DataFrame) -> DataFrame:
+    """Undirected edges as distinct ``(x, y)`` rows with ``y < x`` (self-loops dropped)."""
+    return (pairs.where(F.col("a") != F.col("b"))
+            .select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y")).distinct())
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = e.unionByName(e.select(F.col("y").alias("x"), F.col("x").alias("y")))
+    low = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+    return _oriented(both.join(low, "x").where(F.col("y") > F.col("x"))
+                     .select(F.col("y").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the smallest of them."""
+    low = e.groupBy("x").agg(F.min("y").alias("m"))
+    spokes = e.join(low, "x").select(F.col("y").alias("a"), F.col("m").alias("b"))
+    return _oriented(spokes.unionByName(low.select(F.col("x").alias("a"), F.col("m").alias("b"))))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iter: int = 100, checkpoint_every: int = 3) -> DataFrame:
+                         max_iter: int = 200, checkpoint_every: int = 2) -> DataFrame:
     """``(node, component)``: each node with the smallest node id of its component.
 
-    Minimum-label propagation: every node repeatedly takes the smallest label among
-    itself and its neighbours until no label changes. Iterations grow with the graph's
-    diameter, which is small for trading graphs.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every
+    component into a star around its smallest node in O(log^2 n) rounds, however long
+    its paths are. Each round is a few aggregations and joins over the edge list; the
+    loop stops once no edge points at a node that itself points further.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct()
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = _materialize(labels, 0, checkpoint_every)
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    nodes = (pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
+             .where(F.col("node").isNotNull()).distinct())
+    e = _materialize(_oriented(pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())),
+                     0, checkpoint_every)
     for i in range(1, max_iter + 1):
-        offered = both.join(labels, both["a"] == labels["node"]).select(
-            F.col("b").alias("node"), F.col("label"))
-        new = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        new = _materialize(new, i, checkpoint_every)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+        new = _materialize(_small_star(_large_star(e)), i, checkpoint_every)
+        # A star: no edge ends at a node that has an edge of its own to a smaller node.
+        chained = new.join(new.select(F.col("x").alias("y")).distinct(), "y", "left_semi").limit(1).count()
+        e.unpersist()
+        e = new
+        if chained == 0:
             break
-    return labels.select(F.col("node"), F.col("label").alias("component"))
+    centres = e.select(F.col("x").alias("node"), F.col("y").alias("component"))
+    return (nodes.join(centres, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
