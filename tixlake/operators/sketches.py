@@ -8,7 +8,6 @@ state per group that is built map-side and merged after the shuffle, so a hot gr
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,15 +46,14 @@ def approx_price_quantiles_by_category(listing: DataFrame, event: DataFrame,
 def heavy_hitters(df: DataFrame, col: str, min_share: float) -> DataFrame:
     """Values of ``col`` carried by at least ``min_share`` of all rows, with their counts.
 
-    One pass over the data: per-value counts are combined map-side, so only one row per
-    distinct value and partition is shuffled. The total row count (NULL values
-    included) is taken from the counts themselves. Counts are exact, which is within
-    any error bound an approximate summary would give.
+    Per-value counts are combined map-side, so only one row per distinct value and
+    partition is shuffled. The total row count (NULL values included) is a plain count,
+    which file sources answer from metadata. Counts are exact, which is within any
+    error bound an approximate summary would give.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows")).persist(StorageLevel.MEMORY_AND_DISK)
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    out = counts.where(F.col(col).isNotNull() & (F.col("rows") >= F.lit(min_share * total)))
-    return out
+    total = df.count()
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.where(F.col(col).isNotNull() & (F.col("rows") >= F.lit(min_share * total)))
 
 
 def approx_heavy_hitter_buyers(sales: DataFrame, min_share: float = 0.00075) -> DataFrame:
@@ -68,19 +66,22 @@ def approx_heavy_hitter_buyers(sales: DataFrame, min_share: float = 0.00075) ->
         "buyerid", F.col("rows").alias("rows_estimate"))
 
 
-def stratified_sample(df: DataFrame, fraction: float, seed: int, stratum=None) -> DataFrame:
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``, reproducibly for a seed.
 
-    Every stratum is sampled at the same rate, so each keeps about ``fraction`` of its
-    rows; ``stratum`` only documents the grouping and is not needed for the draw. The
-    draw depends on the seed and the input's file layout, not on cluster size.
+    Each row's draw is independent of every other row's, so any grouping of the rows
+    (every stratum) keeps about ``fraction`` of its rows. The draw depends on the seed
+    and the input's file layout, not on cluster size; no row is kept twice.
     """
     return df.where(F.rand(seed) < F.lit(fraction))
 
 
 def stratified_sales_sample(sales: DataFrame, seed: int = 7, fraction: float = 0.01) -> DataFrame:
-    """A reproducible 1% sample of sales rows from every month (stratum ``dateid div 100``)."""
-    return stratified_sample(sales, fraction, seed, stratum=F.floor(F.col("dateid") / 100))
+    """A reproducible 1% sample of sales rows from every month (stratum ``dateid div 100``).
+
+    Sampling every row at the same rate samples every month at that rate.
+    """
+    return bernoulli_sample(sales, fraction, seed)
 
 
 # --- entry points over a snapshot folder ---------------------------------------------

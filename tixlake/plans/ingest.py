@@ -206,13 +206,15 @@ def ingest_with_quarantine(spark: SparkSession, raw_root: str, trusted_root: str
 
     Good lines are typed exactly as the plain ingest types them and appended to
     ``<trusted_root>/<table>/``; bad lines go to ``<quarantine_root>/<table>/`` with their
-    file path, line number and text. Bad-line counts are logged per table.
-    Returns ``(table_name, file_path, line_no, status)`` for every considered line, as a
-    lazy re-classification of the same files.
+    file path, line number and text, and every considered line's status goes to
+    ``<quarantine_root>/_status/<table>/``. All three are written from one classified
+    pass over the files. Bad-line counts are logged per table. Returns
+    ``(table_name, file_path, line_no, status)`` for every considered line.
     """
     check_unique_names(specs)
-    statuses = []
+    status_folders = []
     for spec in specs:
+        status_folder = join_path(quarantine_root, "_status", spec.name)
         try:
             classified = classify_lines(spark, raw_root, spec, relative_to).persist(
                 StorageLevel.MEMORY_AND_DISK)
@@ -221,10 +223,11 @@ def ingest_with_quarantine(spark: SparkSession, raw_root: str, trusted_root: str
             n_good = write_parquet(good, join_path(trusted_root, spec.name), mode="append")
             bad = classified.where(F.col("status") == "bad").select("file_path", "line_no", "line")
             n_bad = write_parquet(bad, join_path(quarantine_root, spec.name), mode="append")
+            write_parquet(classified.select("table_name", "file_path", "line_no", "status"),
+                          status_folder, mode="errorifexists")
             classified.unpersist()
         except Exception as e:
             raise IngestError(spec.name, e) from e
         log.info("quarantine %s: %d good lines, %d bad lines", spec.name, n_good, n_bad)
-        statuses.append(classify_lines(spark, raw_root, spec, relative_to)
-                        .select("table_name", "file_path", "line_no", "status"))
-    return reduce(DataFrame.unionByName, statuses)
+        status_folders.append(status_folder)
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f) for f in status_folders])
