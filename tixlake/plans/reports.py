@@ -129,9 +129,12 @@ def consecutive_gaps(df: DataFrame, key: str, ts: str) -> DataFrame:
     holds one key-hour: a key with a large share of all rows is spread over as many
     tasks as it has active hours. The gap that crosses from one active hour to the next
     is bridged from the per-hour minimum and maximum (one small row per key-hour).
+    The rows are shuffled once, by (key, hour); the dedupe, the window and the
+    per-hour aggregate all reuse that partitioning.
     """
-    t = (df.select(key, ts).where(F.col(key).isNotNull() & F.col(ts).isNotNull()).distinct()
-         .withColumn("_m", F.date_trunc("hour", F.col(ts))))
+    t = (df.select(key, ts).where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+         .withColumn("_m", F.date_trunc("hour", F.col(ts)))
+         .repartition(key, "_m").distinct())
     w_in = Window.partitionBy(key, "_m").orderBy(ts)
     inner = (t.withColumn("_prev", F.lag(ts).over(w_in))
              .where(F.col("_prev").isNotNull())
@@ -323,7 +326,8 @@ def sales_running_total_by_event(sales: DataFrame) -> DataFrame:
     share a value. The running sum is split by sale hour: a window sums within one
     event-hour, and the offset of all earlier hours of the event comes from a second
     window over one small row per event-hour. A hot event therefore spreads over as
-    many tasks as it has active hours.
+    many tasks as it has active hours. The window and the per-hour totals share one
+    shuffle of the sales by (event, hour).
     """
     rows = (sales.select("salesid", "eventid", valid_timestamp("saletime").alias("saletime"),
                          "qtysold")
