@@ -113,3 +113,12 @@ def test_zero_amount_gives_null_percent_and_bad_day_null_date(spark, workdir):
     days = spark.createDataFrame([(100, "2/18/2008", "MO", 1, "JAN", 1, 2008, None)], t["tbldate"].schema)
     row = marts.sales_by_category(dict(t, sales=sales, tbldate=days)).collect()
     assert {r.commission_prcnt for r in row} == {None} and {r.caldate for r in row} == {None}
+
+
+def test_fixed_dimensions_are_broadcast_after_a_row_check(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = marts.sales_by_category_at(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
