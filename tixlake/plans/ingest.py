@@ -186,7 +186,7 @@ def classify_lines(spark: SparkSession, raw_root: str, spec: TableSpec,
             F.when(local.startswith(prefix), F.expr(f"substr(regexp_replace(file_path, '^file:/+', '/'), {len(prefix) + 1})"))
             .otherwise(F.col("file_path")))
     lines = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    parsed = lines.withColumn("_f", split_fields(F.col("line"), spec, extra=0))
+    parsed = lines.withColumn("_f", split_fields(F.col("line"), spec))
     checks = [field_count(F.col("line"), spec.sep) == len(spec.columns)]
     for fld in spec.schema.fields:
         v = F.col(f"_f.`{fld.name}`")

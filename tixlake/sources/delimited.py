@@ -17,11 +17,6 @@ from pyspark.sql import types as T
 
 from tixlake.schemas import TableSpec
 
-# Never present in raw text; used as the NULL marker when missing and empty fields
-# must be told apart.
-_NO_NULL_MARKER = "\u0000\u0001"
-
-
 def _reader(spark: SparkSession, spec: TableSpec, schema: T.StructType):
     return (spark.read.schema(schema)
             .option("sep", spec.sep)
@@ -77,17 +72,14 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
                     "line"))
 
 
-def split_fields(line: Column, spec: TableSpec, extra: int = 1) -> Column:
-    """Parse one delimited line into a struct of ``len(columns) + extra`` text fields.
+def split_fields(line: Column, spec: TableSpec) -> Column:
+    """Parse one delimited line into a struct of text fields named after the columns.
 
-    Quoting and escapes follow the typed scan. An empty field is ``''`` and a missing
-    field is NULL, so the number of non-NULL fields is the line's field count (capped at
-    ``len(columns) + extra``).
+    Quoting and escapes follow the typed scan; empty and missing fields are both NULL
+    (count fields with ``plans.ingest.field_count``).
     """
-    names = spec.columns + [f"_extra{i}" for i in range(extra)]
-    ddl = ", ".join(f"`{n}` STRING" for n in names)
-    return F.from_csv(line, ddl, {"sep": spec.sep, "nullValue": _NO_NULL_MARKER,
-                                  "mode": "PERMISSIVE"})
+    ddl = ", ".join(f"`{n}` STRING" for n in spec.columns)
+    return F.from_csv(line, ddl, {"sep": spec.sep, "mode": "PERMISSIVE"})
 
 
 def parse_typed(line: Column, spec: TableSpec) -> Column:
