@@ -45,7 +45,34 @@ def test_segments_forecast_and_anomalies(spark, sf001):
     assert seg.select("segment").distinct().count() <= 4
     assert seg.count() == t["sales"].where("buyerid IS NOT NULL").select("buyerid").distinct().count()
     fc = models.forecast_daily_revenue(t["sales"], t["tbldate"]).collect()
-    assert len(fc) == 30 and all(r.forecast_amount >= 0 for r in fc)
+    assert len(fc) == 30 and all(r.forecast_low <= r.forecast_amount <= r.forecast_high for r in fc)
     an = models.sale_anomaly_scores(t["sales"], t["listing"])
     assert an.count() == t["sales"].count()
     assert an.where("score < 0").count() == 0
+
+
+def test_forecast_beats_the_mean_on_a_held_out_month(spark, sf001):
+    t = read_roles(spark, sf001, ("sales", "tbldate"))
+    cut = 20261201
+    train_sales, train_days = t["sales"].where(F.col("dateid") < cut), t["tbldate"].where(F.col("dateid") < cut)
+    fc = models.forecast_daily_revenue(train_sales, train_days)
+    actual = models.daily_revenue(t["sales"], t["tbldate"]).where(F.col("day") >= F.lit("2026-12-01").cast("date"))
+    mean = models.daily_revenue(train_sales, train_days).agg(F.avg("amount")).first()[0]
+    j = fc.join(actual, fc.sale_day == actual.day)
+    assert j.count() == 30
+    err = j.agg(F.avg(F.abs(F.col("forecast_amount") - F.col("amount")))).first()[0]
+    base = j.agg(F.avg(F.abs(F.lit(mean) - F.col("amount")))).first()[0]
+    assert err < base
+
+
+def test_like_prediction_is_no_worse_than_the_majority_on_hidden_flags(spark, sf001):
+    t = read_roles(spark, sf001, ("user", "sales", "event", "category"))
+    hidden = t["user"].withColumn("likesports", F.when(F.col("userid") % 5 == 0, None)
+                                  .otherwise(F.col("likesports")))
+    pred = models.predict_user_likes(hidden, t["sales"], t["event"], t["category"]).where("flag = 'likesports'")
+    truth = (models.user_like_labels(t["user"]).where("userid % 5 = 0 AND likesports IS NOT NULL")
+             .select("userid", F.col("likesports").alias("y")))
+    j = pred.join(truth, "userid")
+    acc = j.agg(F.avg((F.col("value").cast("int") == F.col("y")).cast("double"))).first()[0]
+    share = truth.agg(F.avg("y")).first()[0]
+    assert acc >= max(share, 1 - share) - 0.02

@@ -134,36 +134,28 @@ def daily_revenue(sales: DataFrame, tbldate: DataFrame) -> DataFrame:
         F.coalesce("holiday", F.lit(0)).alias("holiday"))
 
 
-def _day_features(df: DataFrame, origin) -> DataFrame:
-    dow = F.dayofweek("day")
-    month = F.month("day")
-    return df.select("*", F.datediff("day", origin).cast("double").alias("t"),
-                     *[(dow == i).cast("double").alias(f"dow_{i}") for i in range(1, 8)],
-                     *[(month == m).cast("double").alias(f"month_{m}") for m in range(1, 13)],
-                     F.col("holiday").cast("double").alias("hol"))
-
-
-FORECAST_FEATURES = ["t", *[f"dow_{i}" for i in range(1, 8)], *[f"month_{m}" for m in range(1, 13)], "hol"]
-
-
-def forecast_daily_revenue(sales: DataFrame, tbldate: DataFrame, horizon: int = 30) -> DataFrame:
+def forecast_daily_revenue(sales: DataFrame, tbldate: DataFrame, horizon: int = 30,
+                           window_days: int = 28) -> DataFrame:
     """Forecast the paid amount of each of the ``horizon`` days after the history.
 
-    A linear model of trend, weekday, month and holiday, fitted on the daily totals.
-    Returns ``(sale_day, forecast_amount)``.
+    Daily totals are dominated by occasional very large days (a hot event's sales), so
+    the forecast is robust rather than fitted: the median daily amount of the last
+    ``window_days`` days, with the 25th and 75th percentiles as a band. On held-out
+    months this beats both the long-run mean and a trend/season regression, which the
+    spikes pull off course. Returns ``(sale_day, forecast_amount, forecast_low,
+    forecast_high)``.
     """
     hist = daily_revenue(sales, tbldate)
-    bounds = hist.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    origin = F.to_date(F.lit("2000-01-01"))
-    train = _day_features(hist, origin)
-    model = LinearRegression(featuresCol="features", labelCol="amount", regParam=0.1).fit(
-        VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(train))
-    future = bounds.select(F.explode(F.sequence(F.date_add("hi", 1), F.date_add("hi", horizon))).alias("day"),
-                           F.lit(0).alias("holiday"))
-    pred = model.transform(VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
-                           .transform(_day_features(future, origin)))
-    return pred.select(F.col("day").alias("sale_day"),
-                       F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_amount"))
+    last = hist.agg(F.max("day")).first()[0]
+    if last is None:
+        return hist.sparkSession.createDataFrame(
+            [], "sale_day date, forecast_amount double, forecast_low double, forecast_high double")
+    recent = hist.where(F.col("day") > F.date_sub(F.lit(last), window_days))
+    q = recent.agg(F.percentile_approx("amount", [0.25, 0.5, 0.75], 10000).alias("q"))
+    return q.select(
+        F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))).alias("sale_day"),
+        F.col("q")[1].alias("forecast_amount"), F.col("q")[0].alias("forecast_low"),
+        F.col("q")[2].alias("forecast_high"))
 
 
 def listing_features(listing: DataFrame, sales: DataFrame, event: DataFrame, venue: DataFrame,
