@@ -19,6 +19,7 @@ therefore align with wall-clock hours.
 
 from __future__ import annotations
 
+import bisect
 import json
 from collections.abc import Iterator, Mapping
 
@@ -193,12 +194,17 @@ def _sessionize(gap_s: int, evict: bool):
         for t, q in zip(ev["t"].tolist(), ev["qtysold"].tolist()):
             t = int(t)
             q = None if q is None or pd.isna(q) else int(q)
-            hits = [s for s in sessions if s[0] - gap_s <= t <= s[1] + gap_s]
+            # Sessions are sorted and more than gap_s apart, so only the session
+            # starting at or before t and the one after it can be within reach.
+            i = bisect.bisect_right(sessions, [t, float("inf")])
+            lo, hi = max(i - 1, 0), min(i + 1, len(sessions))
+            hits = [s for s in sessions[lo:hi] if s[0] - gap_s <= t <= s[1] + gap_s]
             rows = 1 + sum(s[2] for s in hits)
             tix = [s[3] for s in hits if s[3] is not None] + ([q] if q is not None else [])
             merged = [min([t] + [s[0] for s in hits]), max([t] + [s[1] for s in hits]), rows,
                       sum(tix) if tix else None]
-            sessions = sorted([s for s in sessions if s not in hits] + [merged])
+            first = next((lo + k for k, s in enumerate(sessions[lo:hi]) if s in hits), i)
+            sessions[first:first + len(hits)] = [merged]
             touched.add(merged[0])
             created.add(merged[0])
         live = {s[0]: s for s in sessions}
