@@ -104,3 +104,16 @@ def test_batches_are_applied_once(spark, workdir):
     assert merges.append_batches_once(spark, rows, target) == 0
     assert sorted(tuple(r) for r in spark.read.parquet(target).select("batch_id", "v").collect()) == [
         (1, "x"), (1, "x"), (2, "y"), (3, "z")]
+
+
+def test_distributed_dense_rank_matches_window(spark):
+    from pyspark.sql import Window
+
+    from tixlake.operators.ranking import dense_rank_desc
+    # Made-up rows: one hot group spread over many partitions, repeats, and NULLs.
+    rows = [("hot", float(i % 97)) for i in range(2000)] + [("cold", 1.0), ("cold", 1.0), (None, 5.0),
+                                                           (None, 2.0), ("cold", None)]
+    df = spark.createDataFrame(rows, "g STRING, v DOUBLE")
+    got = dense_rank_desc(df, "g", "v", num_partitions=9)
+    want = df.withColumn("dense_rank", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

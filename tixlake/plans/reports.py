@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tixlake.functions.columns import money, valid_date, valid_timestamp
 from tixlake.functions.sql import date_sql, money_sql, ts_sql
+from tixlake.operators.ranking import dense_rank_desc
 from tixlake.plans.marts import sales_by_category, sales_by_date
 from tixlake.sources.tables import MART_ROLES, read_role, read_roles
 
@@ -294,16 +295,18 @@ FROM r LEFT JOIN n USING (eventid) WHERE r.rank <= 20
 
 
 def rank_events_within_category(sales: DataFrame, event: DataFrame, category: DataFrame) -> DataFrame:
-    """Dense rank of events by paid amount within each category name (NULL name is a group)."""
+    """Dense rank of events by paid amount within each category name (NULL name is a group).
+
+    The rank is computed without sorting a whole category in one task (see
+    :func:`tixlake.operators.ranking.dense_rank_desc`).
+    """
     pairs = (event.select("eventid", "catid").where(F.col("eventid").isNotNull())
              .join(category.select("catid", "catname"), "catid", "left")
              .select("eventid", "catname").distinct())
     amounts = _event_amounts(sales).select("eventid", "amount")
     scored = (pairs.join(amounts, "eventid", "left")
               .withColumn("amount", F.coalesce("amount", F.lit(0).cast("decimal(18,2)"))))
-    w = Window.partitionBy("catname").orderBy(F.col("amount").desc())
-    return scored.select("catname", "eventid", "amount",
-                         F.dense_rank().over(w).cast("int").alias("dense_rank"))
+    return dense_rank_desc(scored, "catname", "amount").select("catname", "eventid", "amount", "dense_rank")
 
 
 RANK_EVENTS_WITHIN_CATEGORY_SQL = f"""
