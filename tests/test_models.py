@@ -76,3 +76,38 @@ def test_like_prediction_is_no_worse_than_the_majority_on_hidden_flags(spark, sf
     acc = j.agg(F.avg((F.col("value").cast("int") == F.col("y")).cast("double"))).first()[0]
     share = truth.agg(F.avg("y")).first()[0]
     assert acc >= max(share, 1 - share) - 0.02
+
+
+def test_user_history_versions_invariants(spark, sf001):
+    from tixlake.plans import quality
+    users = read_roles(spark, sf001, ("user",))["user"]
+    hist = quality.user_history_versions(users)
+    distinct = users.where("userid IS NOT NULL").distinct()
+    assert hist.count() == distinct.count()
+    per_user = hist.groupBy("userid").agg(F.count(F.lit(1)).alias("n"), F.max("version").alias("v"),
+                                          F.sum(F.col("is_current").cast("int")).alias("cur"))
+    assert per_user.where("n != v OR cur != 1").count() == 0
+    assert hist.where("valid_to_pos IS NOT NULL AND valid_to_pos <= valid_from_pos").count() == 0
+    assert hist.agg(F.sum("row_count")).first()[0] == users.where("userid IS NOT NULL").count()
+
+
+def test_planted_anomalies_are_flagged(spark, sf001):
+    t = read_roles(spark, sf001, ("sales", "listing"))
+    schema = t["sales"].schema
+    # Made-up sales: a price a hundred times the usual, and a sale before its listing exists.
+    planted = spark.createDataFrame([
+        (-1, 1, 2, 3, 67, 20240101, 1, 99999.0, 15000.0, "2024-06-01 10:00:00"),
+        (-2, 1, 2, 3, 67, 20240101, 1, 100.0, 15.0, "2000-01-01 00:00:00"),
+    ], schema)
+    scores = models.sale_anomaly_scores(t["sales"].unionByName(planted), t["listing"])
+    flagged = {r.salesid: r.flagged for r in scores.where("salesid < 0").collect()}
+    assert flagged == {-1: True, -2: True}
+    share = scores.agg(F.avg(F.col("flagged").cast("double"))).first()[0]
+    assert share < 0.2
+
+
+def test_segments_are_reproducible(spark, sf001):
+    t = read_roles(spark, sf001, ("sales", "event", "category"))
+    a = models.buyer_segments_kmeans(t["sales"], t["event"], t["category"], k=4, seed=3)
+    b = models.buyer_segments_kmeans(t["sales"], t["event"], t["category"], k=4, seed=3)
+    assert a.exceptAll(b).count() == 0
