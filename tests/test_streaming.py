@@ -92,3 +92,22 @@ def test_stream_mart_matches_batch_mart(spark, sf0001, workdir):
     got = spark.read.parquet(os.path.join(workdir, "mart"))
     want = sales_by_category_at(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_bounded_state_options(spark, workdir):
+    src = os.path.join(workdir, "src")
+    rows = [_sale(1, 1, "2024-01-01 00:00:00"), _sale(1, 1, "2024-01-01 00:00:00"),
+            _sale(2, 1, "2024-01-01 00:30:00")]
+    _land(spark, rows, src, 0)
+    _land(spark, [_sale(1, 1, "2024-01-01 00:00:00"), _sale(3, 1, "2024-03-01 00:00:00")], src, 1)
+    jobs.run(jobs.to_parquet_sink(
+        jobs.stream_dedupe(jobs.sales_stream(spark, src, SALES_SCHEMA), lateness="1 day"),
+        os.path.join(workdir, "dedup"), os.path.join(workdir, "c1")))
+    got = sorted(r.salesid for r in spark.read.parquet(os.path.join(workdir, "dedup")).collect())
+    assert got == [1, 2, 3]
+    jobs.run(jobs.to_changelog(
+        jobs.stream_hourly_revenue(jobs.sales_stream(spark, src, SALES_SCHEMA), lateness="31 days"),
+        os.path.join(workdir, "log"), os.path.join(workdir, "c2")))
+    hours = {str(r.window_start): r.sale_rows
+             for r in jobs.latest_by_key(spark, os.path.join(workdir, "log"), ["window_start"]).collect()}
+    assert hours == {"2024-01-01 00:00:00": 4, "2024-03-01 00:00:00": 1}
