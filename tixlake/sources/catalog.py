@@ -7,9 +7,11 @@ query results are stored as tables that refuse to replace an existing one unless
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -87,10 +89,17 @@ def table_exists(spark: SparkSession, full_name: str) -> bool:
     return spark.catalog.tableExists(full_name)
 
 
-def create_table_as(df: DataFrame, full_name: str, overwrite: bool = False) -> None:
-    """Store ``df`` as the catalog table ``full_name``; an existing table is an error unless ``overwrite``."""
-    df.write.mode("overwrite" if overwrite else "errorifexists").format("parquet").option(
-        "compression", "snappy").saveAsTable(full_name)
+def create_table_as(df: DataFrame, full_name: str, overwrite: bool = False) -> int:
+    """Store ``df`` as the catalog table ``full_name`` and return the rows written.
+
+    An existing table is an error unless ``overwrite``. Rows are counted while the
+    table is written, without reading it back.
+    """
+    obs = Observation(f"table-{uuid.uuid4().hex}")
+    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite" if overwrite else "errorifexists").format("parquet")
+     .option("compression", "snappy").saveAsTable(full_name))
+    return int(obs.get["rows"])
 
 
 def create_bucketed_table(df: DataFrame, full_name: str, key: str, num_buckets: int,
