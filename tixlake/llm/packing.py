@@ -13,6 +13,7 @@ repeated in the output; other columns are left out.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -39,20 +40,30 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    For tokenizers that drop white space and never join characters across it: each word
-    is encoded alone, once for as long as it is remembered.
+    For tokenizers that drop white space and case and never join characters across white space, or
+    letters with the marks after them: such parts are encoded alone, once for as long as they are
+    remembered.
     """
 
-    def __init__(self, tokenizer_json: str, cache_size: int = 300_000):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+    MARKS = ".,;:!?*%&$#"
 
-        def encode(word: str) -> bytes:
-            return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    def __init__(self, tokenizer_json: str, cache_size: int = 500_000):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.words = BoundedCache(self._encode_word, cache_size)
 
-        self.words = BoundedCache(encode, cache_size)
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.rstrip(self.MARKS)
+        if len(letters) < len(text) and letters[-1:].isalpha():
+            return self.words[letters.encode()] + self.words[text[len(letters):].encode()]
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.words.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        data = (text or "").encode()
+        # A special token is spelled in lower case only, so its text keeps its case.
+        words = (data if b"<|" in data else data.lower()).split()
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
