@@ -59,7 +59,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every
     component into a star around its smallest node in O(log^2 n) rounds, however long
     its paths are. Each round is a few aggregations and joins over the edge list; the
-    loop stops once no edge points at a node that itself points further.
+    loop stops once every node has at most one edge and none points at a node that itself
+    points further. Running out of rounds is an error.
     """
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     nodes = (pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
@@ -68,12 +69,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                      0, checkpoint_every)
     for i in range(1, max_iter + 1):
         new = _materialize(_small_star(_large_star(e)), i, checkpoint_every)
-        # A star: no edge ends at a node that has an edge of its own to a smaller node.
-        chained = new.join(new.select(F.col("x").alias("y")).distinct(), "y", "left_semi").limit(1).count()
+        # Stars only: one edge per node, and none ends at a node with an edge of its own.
+        out = new.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
+        chained = new.join(out.select(F.col("x").alias("y")), "y", "left_semi").select("x")
+        open_ends = chained.unionByName(out.where("n > 1").select("x")).limit(1).count()
         e.unpersist()
         e = new
-        if chained == 0:
+        if open_ends == 0:
             break
+    else:
+        raise RuntimeError(f"components not found within {max_iter} rounds")
     centres = e.select(F.col("x").alias("node"), F.col("y").alias("component"))
     return (nodes.join(centres, "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))
@@ -117,6 +122,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations")
     return ranks.select("node", "rank")
 
 
