@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tixlake.llm import exact_copies, mixing, packing
+from tixlake.llm import exact_copies, mixing, packing, simhash, toxicity
 from tixlake.llm.shared import read_table, stored
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that a model fitted on the stored labels does not find toxic."""
+    return toxicity.drop_toxic(docs, read_table(spark, tables_dir, "labels"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest id."""
     return exact_copies.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of documents linked by like fingerprints, the one with the smallest id."""
+    return simhash.drop_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents left out or repeated so that each source meets its share of the words."""
     return mixing.mix(docs)
@@ -24,7 +34,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_copies),
+    ("near duplicates", drop_near_copies),
     ("mixing", mix_sources),
     ("packing", pack_sequences),
 ]
