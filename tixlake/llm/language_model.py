@@ -6,6 +6,9 @@ one predictor for each number of preceding letters looks up how often the bit wa
 hashed table, and a logistic mixer adds up what they say. Its weights come in sets, chosen by the place of
 the bit and by how many contexts have been seen, and are refined online after each few thousand letters.
 
+The shares of frequent words follow the text: they are those seen after the same short word, the last one
+of up to three bytes, which tells languages and styles apart.
+
 Token counts cover the whole training corpus. The predictors learn from every distinct word of it, and each
 distinct word is scored once. The most frequent words, at most ``frequent``, go to all tasks, so most tokens
 are looked up where the text is read; only the others are joined to the vocabulary.
@@ -16,6 +19,7 @@ Repeated rows count as often as they occur. With no training text every token is
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -31,6 +35,9 @@ ORDERS = 4
 SLOTS = 1 << 19
 PARTS = 32
 FREQUENT = 200_000
+#: So many of the most frequent words have their own share after each kind of short word.
+FOLLOWING = 8_192
+KINDS = 127
 SPACE = 32
 
 
@@ -162,10 +169,12 @@ def mixer_weights(words: DataFrame, counts: np.ndarray) -> np.ndarray:
     return np.array([r["weight"] for r in summed] or [0.3] * Mixer.GATES * ORDERS).reshape(Mixer.GATES, ORDERS)
 
 
-def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int]:
-    """``(word, c, base, score)`` for a vocabulary ``(word, c)``, and the number of training tokens."""
+def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int, float]:
+    """``(word, c, base, score)`` for a vocabulary ``(word, c)``, the number of training tokens, and the
+    probability that a token is a known word: tokens seen once tell how often new ones come."""
     trained = vocabulary.where("c > 0")
-    n, distinct = trained.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+    n, distinct, once = trained.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("c") == 1)).first()
+    known = 1 - max(once, 1) / (n + 1) if n else 0.0
     counts = context_counts(trained)
     weights = mixer_weights(trained, counts)
 
@@ -175,7 +184,6 @@ def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int]:
             for at in range(0, batch.num_rows, 20_000):
                 some = batch.slice(at, 20_000)
                 c = some.column("c").to_numpy()
-                known = n / (n + distinct) if n else 0.0
                 spelled = mixer.predict(some.column("word").to_pylist()) + np.log10(1 - known)
                 with np.errstate(divide="ignore"):
                     counted = np.log10(known * c / max(n, 1))
@@ -184,38 +192,97 @@ def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int]:
                     [some.column("word"), some.column("c"), pa.array(np.log10((c + 0.1) / (n + 0.1 * (distinct + 1)))),
                      pa.array(high + np.log10(1 + 10 ** (low - high)))], ["word", "c", "base", "score"])
 
-    return vocabulary.select("word", "c").mapInArrow(score, "word binary, c long, base double, score double"), n
+    return vocabulary.select("word", "c").mapInArrow(score, "word binary, c long, base double, score double"), n, known
+
+
+class FrequentWords:
+    """Values of the most frequent words, found by their rank, and the kind of short word before each token."""
+
+    def __init__(self, table: pa.Table):
+        words = table["word"].to_pylist()
+        self.rank = {w: i for i, w in enumerate(words)}
+        self.rest = len(words)
+        self.known, self.base, self.score = (np.r_[x, 0] for x in (table["c"].to_numpy() > 0, table["base"].to_numpy(), table["score"].to_numpy()))
+        self.kind = np.array([zlib.crc32(w) % KINDS if 0 < len(w) <= 3 else -1 for w in words] + [-1])
+
+    def ranks(self, own: list[bytes]) -> np.ndarray:
+        return np.fromiter((self.rank.get(t, self.rest) for t in own), np.int64, len(own))
+
+    def following(self, ranks: np.ndarray) -> np.ndarray:
+        """Cells, in a table of kinds by ranks, of tokens: words past :data:`FOLLOWING` share a column."""
+        kind = self.kind[ranks]
+        last = np.maximum.accumulate(np.where(kind >= 0, np.arange(len(kind)), -1))
+        before = np.r_[-1, last[:-1]]
+        return np.where(before >= 0, kind[before], KINDS) * (FOLLOWING + 1) + np.minimum(ranks, FOLLOWING)
 
 
 @lru_cache(maxsize=1)
-def _table(key: str, broadcast) -> dict[bytes, tuple[int, float, float]]:
-    """The frequent words' values, unpacked once per Python worker."""
-    table = pa.ipc.open_stream(broadcast.value).read_all()
-    return dict(zip(table["word"].to_pylist(), zip((table["c"].to_numpy() > 0).tolist(), table["base"].to_pylist(), table["score"].to_pylist())))
+def _frequent(broadcast) -> FrequentWords:
+    """The frequent words, unpacked once per Python worker."""
+    return FrequentWords(pa.ipc.open_stream(broadcast.value).read_all())
+
+
+def following_counts(texts: DataFrame, shared) -> np.ndarray:
+    """How often each frequent word came after each kind of short word in the training texts."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, cells = _frequent(shared), np.zeros((KINDS + 1) * (FOLLOWING + 1))
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                found = [frequent.following(frequent.ranks(tokens(t))) for t in batch.column("text").slice(at, 500).to_pylist()]
+                cells += np.bincount(np.concatenate(found), minlength=len(cells))
+        if cells.any():
+            kinds = cells.reshape(KINDS + 1, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(range(KINDS + 1), pa.int32()), pa.array([k.tobytes() for k in kinds], pa.binary())], ["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x) for x in table["counts"].to_pylist())
+        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part int, counts binary"
+    counts = np.zeros((KINDS + 1, FOLLOWING + 1))
+    for row in texts.where("train").select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
+        counts[row["part"]] = np.frombuffer(row["counts"])
+    return counts
+
+
+def following_change(counts: np.ndarray, known: float, doubt: float = 100.0) -> np.ndarray:
+    """Log10 factors that turn overall shares into those after each kind of short word.
+
+    Few counts stay near the overall share. The last column, of all other tokens, takes what is left of 1.
+    """
+    share = counts.sum(axis=0) / max(counts.sum(), 1)
+    after = (counts + doubt * share) / (counts.sum(axis=1, keepdims=True) + doubt)
+    factor = np.divide(after, share, out=np.ones_like(after), where=share > 0)
+    factor[:, -1] = (1 - known * after[:, :-1].sum(axis=1)) / (1 - known * share[:-1].sum())
+    return np.log10(factor).ravel()
 
 
 def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte)`` per row; the
     column ``held_out`` says which texts are kept from training."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (~held_out).alias("train"))
-    scored, n = score_words(stored(count_words(texts)))
+    scored, n, known = score_words(stored(count_words(texts)))
     words = stored(scored)
-    top = words.orderBy(F.desc("c"), "word").limit(frequent).toArrow()
+    top = words.orderBy(F.desc("c"), "word").limit(frequent).toPandas()
+    counted = top["c"].to_numpy()[:FOLLOWING]
+    top.loc[top.index[:FOLLOWING][counted > 0], "score"] = np.log10(known * counted[counted > 0] / max(n, 1))
+    table = pa.Table.from_pandas(top, preserve_index=False)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, top.schema) as writer:
-        writer.write_table(top)
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
     shared = docs.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
+    change = following_change(following_counts(texts, shared), known)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(str(shared), shared)
+        frequent = _frequent(shared)
         for batch in batches:
             sums, rare = [], []
             for text in batch.column("text").to_pylist():
                 own = tokens(text)
-                found = [table.get(t) for t in own]
-                rare.append([t for t, f in zip(own, found) if f is None])
-                known, base, score = map(sum, zip(*filter(None, found))) if len(rare[-1]) < len(own) else (0, 0.0, 0.0)
-                sums.append((len(own), known, base, score, len((text or "").encode())))
+                ranks = frequent.ranks(own)
+                rare.append([own[i] for i in np.flatnonzero(ranks == frequent.rest)])
+                sums.append((len(own), int(frequent.known[ranks].sum()), frequent.base[ranks].sum(),
+                             frequent.score[ranks].sum() + change[frequent.following(ranks)].sum(), len((text or "").encode())))
             columns = [pa.array(c, t) for c, t in zip(zip(*sums), [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()])]
             if sums:
                 yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), *columns, pa.array(rare, pa.list_(pa.binary()))],

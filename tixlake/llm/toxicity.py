@@ -100,8 +100,8 @@ def _toxic_words(text_col: str, model: Model):
     return toxic_words(text_col)
 
 
-def _frequent_windows(texts: DataFrame, n: int) -> tuple[str, ...]:
-    """The ``n`` windows found in the most texts."""
+def _frequent_windows(texts: DataFrame, n: int, least: int = 1) -> tuple[str, ...]:
+    """The ``n`` windows found in the most texts, and in ``least`` of them."""
     def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found: Counter[str] = Counter()
@@ -110,7 +110,7 @@ def _frequent_windows(texts: DataFrame, n: int) -> tuple[str, ...]:
             yield pd.DataFrame({"window": list(found), "n": list(found.values())})
 
     top = (texts.select("text").mapInPandas(count, "window string, n long").groupBy("window").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "window").limit(n))
+           .where(F.col("n") >= least).orderBy(F.desc("n"), "window").limit(n))
     return tuple(row["window"] for row in top.collect())
 
 
@@ -128,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 8000, toxic_windows
     sample = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
                     .join(F.broadcast(chosen), "id")
                     .withColumn("held", F.pmod(F.xxhash64("id", F.lit("scores")), F.lit(4)) == 0))
-    model = Model(_frequent_windows(sample.where("NOT held AND label = 1"), toxic_windows),
+    model = Model(_frequent_windows(sample.where("NOT held AND label = 1"), toxic_windows, least=3),
                   _frequent_windows(sample.where("NOT held AND label = 0"), ordinary_windows))
     if not model.toxic or not model.ordinary:
         return Model((), (), (0.0,) * (MOST_WORDS + 1))
