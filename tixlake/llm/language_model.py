@@ -10,8 +10,9 @@ The shares of frequent words follow the text: they are those seen after the same
 of up to three bytes, which tells languages and styles apart.
 
 Token counts cover the whole training corpus. The predictors learn from every distinct word of it, and each
-distinct word is scored once. The most frequent words, at most ``frequent``, go to all tasks, so most tokens
-are looked up where the text is read; only the others are joined to the vocabulary.
+distinct word is scored once. Words with at least one in ``frequent`` of all tokens, which can't be more than
+``frequent``, go to all tasks, so most tokens are looked up where the text is read; the others are joined
+to the vocabulary.
 
 Rules for odd rows: a NULL or empty text is an end alone. A text without an id is used for training.
 Repeated rows count as often as they occur. With no training text every token is new.
@@ -32,9 +33,9 @@ from pyspark.sql import functions as F
 from tixlake.llm.shared import in_fold, read_table, stored
 
 ORDERS = 4
-SLOTS = 1 << 19
+SLOTS = 1 << 18
 PARTS = 32
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 #: So many of the most frequent words have their own share after each kind of short word.
 FOLLOWING = 8_192
 KINDS = 127
@@ -46,7 +47,13 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split() + [b""]
 
 
-def count_words(texts: DataFrame, most_held: int = 400_000) -> DataFrame:
+def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    """Rows of some columns, with few texts at a time as Python strings."""
+    for at in range(0, batch.num_rows, 200):
+        yield from zip(*[batch.column(c).slice(at, 200).to_pylist() for c in columns])
+
+
+def count_words(texts: DataFrame, most_held: int = 150_000) -> DataFrame:
     """``(word, c)`` of all tokens of ``(text, train)``; ``c`` counts those in training texts."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
@@ -55,7 +62,7 @@ def count_words(texts: DataFrame, most_held: int = 400_000) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "c"])
 
         for batch in batches:
-            for text, train in zip(batch.column("text").to_pylist(), batch.column("train").to_pylist()):
+            for text, train in _rows(batch, "text", "train"):
                 if train:
                     found.update(tokens(text))
                 else:
@@ -86,7 +93,7 @@ class Spelling:
         letters = self.letters.astype(np.uint64)
         for place in range(8):
             node = (letters | np.uint64(256)) >> np.uint64(8 - place)
-            slots = [((c * np.uint64(256) + node) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(45)).astype(np.int64) for c in self.contexts]
+            slots = [((c * np.uint64(256) + node) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64) for c in self.contexts]
             yield place, (self.letters >> (7 - place)) & 1, slots
 
 
@@ -103,7 +110,7 @@ def context_counts(words: DataFrame) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros((ORDERS, SLOTS * 2), np.float32)
         for batch in batches:
-            for some in _chunks(batch.column("word"), 50_000):
+            for some in _chunks(batch.column("word"), 20_000):
                 for _, bits, slots in Spelling(some).bits():
                     for order, slot in enumerate(slots):
                         table[order] += np.bincount(slot * 2 + bits, minlength=SLOTS * 2)
@@ -181,8 +188,8 @@ def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int, float]:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer(counts, weights)
         for batch in batches:
-            for at in range(0, batch.num_rows, 20_000):
-                some = batch.slice(at, 20_000)
+            for at in range(0, batch.num_rows, 5000):
+                some = batch.slice(at, 5000)
                 c = some.column("c").to_numpy()
                 spelled = mixer.predict(some.column("word").to_pylist()) + np.log10(1 - known)
                 with np.errstate(divide="ignore"):
@@ -254,7 +261,7 @@ def following_change(counts: np.ndarray, known: float, doubt: float = 100.0) ->
     after = (counts + doubt * share) / (counts.sum(axis=1, keepdims=True) + doubt)
     factor = np.divide(after, share, out=np.ones_like(after), where=share > 0)
     factor[:, -1] = (1 - known * after[:, :-1].sum(axis=1)) / (1 - known * share[:-1].sum())
-    return np.log10(factor).ravel()
+    return np.log10(factor).ravel().astype(np.float32)
 
 
 def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -263,7 +270,7 @@ def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (~held_out).alias("train"))
     scored, n, known = score_words(stored(count_words(texts)))
     words = stored(scored)
-    top = words.orderBy(F.desc("c"), "word").limit(frequent).toPandas()
+    top = words.where(F.col("c") * frequent >= max(n, 1)).toPandas().sort_values(["c", "word"], ascending=[False, True], ignore_index=True)
     counted = top["c"].to_numpy()[:FOLLOWING]
     top.loc[top.index[:FOLLOWING][counted > 0], "score"] = np.log10(known * counted[counted > 0] / max(n, 1))
     table = pa.Table.from_pandas(top, preserve_index=False)
@@ -277,7 +284,7 @@ def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str
         frequent = _frequent(shared)
         for batch in batches:
             sums, rare = [], []
-            for text in batch.column("text").to_pylist():
+            for text, in _rows(batch, "text"):
                 own = tokens(text)
                 ranks = frequent.ranks(own)
                 rare.append([own[i] for i in np.flatnonzero(ranks == frequent.rest)])

@@ -5,6 +5,9 @@ with built-in functions. :func:`verdict` turns the rows of :data:`THRESHOLDS` in
 projection: a text is kept if each of its ratios lies within its bounds. The thresholds
 were set so that texts labelled good pass with room to spare.
 
+Write the result before filtering on it: Spark moves a filter below the projection, and would then work
+out the counts many times over.
+
 Rules for odd rows: a NULL text counts as empty and fails the least number of words; no
 ratio is judged over a count of zero. Other columns are left out.
 """
