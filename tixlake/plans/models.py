@@ -102,8 +102,9 @@ def predict_user_likes(user: DataFrame, sales: DataFrame, event: DataFrame,
     buys = buys.select("userid", *[F.col(c).alias(f"b_{c}") for c in mix_cols])
     activity = (sales.select(F.col("buyerid").alias("userid")).where(F.col("userid").isNotNull())
                 .groupBy("userid").agg(F.log1p(F.count(F.lit(1)).cast("double")).alias("buy_log")))
-    data = labels.join(buys, "userid", "left").join(activity, "userid", "left").fillna(0.0)
+    data = labels.join(buys, "userid", "left").join(activity, "userid", "left")
     feat_cols = [c for c in data.columns if c.startswith("b_")] + ["buy_log"]
+    data = data.fillna(0.0, subset=feat_cols)  # an unknown flag stays NULL
     assembled = VectorAssembler(inputCols=feat_cols, outputCol="features").transform(data)
     out = []
     for flag in LIKE_FLAGS:
