@@ -23,14 +23,13 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tixlake.llm.shared import in_fold, read_table, stored
+from tixlake.llm.shared import in_fold, read_table, stored, worker_model
 
 ORDERS = 4
 SLOTS = 1 << 18
@@ -223,16 +222,14 @@ class FrequentWords:
         return np.where(before >= 0, kind[before], KINDS) * (FOLLOWING + 1) + np.minimum(ranks, FOLLOWING)
 
 
-@lru_cache(maxsize=1)
-def _frequent(broadcast) -> FrequentWords:
-    """The frequent words, unpacked once per Python worker."""
+def _unpack(broadcast) -> FrequentWords:
     return FrequentWords(pa.ipc.open_stream(broadcast.value).read_all())
 
 
 def following_counts(texts: DataFrame, shared) -> np.ndarray:
     """How often each frequent word came after each kind of short word in the training texts."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, cells = _frequent(shared), np.zeros((KINDS + 1) * (FOLLOWING + 1))
+        frequent, cells = worker_model(_unpack, shared), np.zeros((KINDS + 1) * (FOLLOWING + 1))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 found = [frequent.following(frequent.ranks(tokens(t))) for t in batch.column("text").slice(at, 500).to_pylist()]
@@ -281,7 +278,7 @@ def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str
     change = following_change(following_counts(texts, shared), known)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = _frequent(shared)
+        frequent = worker_model(_unpack, shared)
         for batch in batches:
             sums, rare = [], []
             for text, in _rows(batch, "text"):

@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tixlake.llm.shared import BoundedCache, read_table
+from tixlake.llm.shared import BoundedCache, read_table, worker_model
 
 LONGEST = 2048
 END_ID = 1
@@ -47,7 +46,7 @@ class WordEncoder:
 
     MARKS = ".,;:!?*%&$#"
 
-    def __init__(self, tokenizer_json: str, cache_size: int = 500_000):
+    def __init__(self, tokenizer_json: str, cache_size: int = 200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words = BoundedCache(self._encode_word, cache_size)
 
@@ -66,12 +65,6 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python worker and tokenizer."""
-    return WordEncoder(tokenizer_json)
-
-
 def pack(docs: DataFrame, tokenizer_file: str, longest: int = LONGEST, end_id: int = END_ID,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per sequence: ``(id, start, length, doc_tokens, token_ids, sequence_id, offset)``.
@@ -84,7 +77,7 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = LONGEST, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = worker_model(WordEncoder, tokenizer_json)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
+Model = TypeVar("Model")
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -46,6 +50,20 @@ def in_fold(id_column: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % folds == 0, F.lit(False))
 
 
+_held: dict = {}
+
+
+def worker_model(build: Callable[[Hashable], Model], source: Hashable) -> Model:
+    """``build(source)``, kept by a Python worker until it needs another model.
+
+    Tasks that follow each other share a model, while a worker that serves many stages holds one at a time.
+    """
+    if (build, source) not in _held:
+        _held.clear()
+        _held[build, source] = build(source)
+    return _held[build, source]
+
+
 class BoundedCache(dict):
     """``cache[key]`` is ``compute(key)``, remembered while ``key`` stays in use.
 

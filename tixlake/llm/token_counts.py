@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from pathlib import Path
 
 import pandas as pd
@@ -22,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tixlake.llm.shared import BoundedCache, read_table
+from tixlake.llm.shared import BoundedCache, read_table, worker_model
 
 MARK = "▁"
 PARTS = re.compile(r" +[^ ]*|[^ ]+")
@@ -40,7 +39,7 @@ def whole_tokens(model: sentencepiece.SentencePieceProcessor) -> dict[str, int]:
 class TokenCounter:
     """Counts the tokens of texts; ``cache_size`` bounds the remembered parts."""
 
-    def __init__(self, model_bytes: bytes, cache_size: int = 300_000):
+    def __init__(self, model_bytes: bytes, cache_size: int = 200_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
         self.whole = whole_tokens(model)
         self.parts = BoundedCache(lambda part: self.whole.get(part) or len(model.encode(part)), cache_size)
@@ -56,12 +55,6 @@ class TokenCounter:
         return sum(map(self.parts.__getitem__, text.split(" ")))
 
 
-@lru_cache(maxsize=2)
-def _counter(model_bytes: bytes) -> TokenCounter:
-    """One counter per Python worker and model."""
-    return TokenCounter(model_bytes)
-
-
 def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``(id, n_bytes, n_tokens, over_limit)`` of every row; the model goes to the tasks with the code."""
@@ -69,7 +62,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096, id_col: st
 
     @F.pandas_udf("long")
     def n_tokens(texts: pd.Series) -> pd.Series:
-        return texts.map(_counter(model_bytes).count).astype("int64")
+        return texts.map(worker_model(TokenCounter, model_bytes).count).astype("int64")
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return (docs.select(F.col(id_col), F.octet_length(text).cast("long").alias("n_bytes"),

@@ -21,7 +21,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -29,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tixlake.llm.shared import BoundedCache, in_fold, read_table, stored
+from tixlake.llm.shared import BoundedCache, in_fold, read_table, stored, worker_model
 
 WORDS = re.compile(r"\w+")
 WINDOW = 5
@@ -76,26 +75,20 @@ class WordCounter:
             code = _code(window)
             return len(ordinary.compress(code)) - len(toxic.compress(code))
 
-        self.gains = BoundedCache(gain, 300_000)
-        self.words = BoundedCache(lambda word: max(map(self.gains.__getitem__, windows(word))) >= model.least_gain, 300_000)
+        self.gains = BoundedCache(gain, 100_000)
+        self.words = BoundedCache(lambda word: max(map(self.gains.__getitem__, windows(word))) >= model.least_gain, 100_000)
 
     def count(self, text: str | None) -> int:
         return min(MOST_WORDS, sum(map(self.words.__getitem__, set(WORDS.findall((text or "").lower())))))
 
 
-@lru_cache(maxsize=2)
-def _counter(model: Model) -> WordCounter:
-    """One counter per Python worker and model."""
-    return WordCounter(model)
-
-
 def _toxic_words(text_col: str, model: Model):
     if not model.toxic or not model.ordinary:
         return F.lit(0)
 
     @F.pandas_udf("int")
     def toxic_words(texts: pd.Series) -> pd.Series:
-        return texts.map(_counter(model).count).astype("int32")
+        return texts.map(worker_model(WordCounter, model).count).astype("int32")
 
     return toxic_words(text_col)
 
