@@ -115,10 +115,10 @@ def test_zero_amount_gives_null_percent_and_bad_day_null_date(spark, workdir):
     assert {r.commission_prcnt for r in row} == {None} and {r.caldate for r in row} == {None}
 
 
-def test_fixed_dimensions_are_broadcast_after_a_row_check(spark, sf0001):
+def test_no_broadcast_is_forced_on_any_dimension(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = marts.sales_by_category_at(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

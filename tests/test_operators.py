@@ -117,3 +117,32 @@ def test_distributed_dense_rank_matches_window(spark):
     got = dense_rank_desc(df, "g", "v", num_partitions=9)
     want = df.withColumn("dense_rank", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(20_000).select((F.col("id") % 5000).alias("a"), F.lit(None).cast("string").alias("b"))
+    one, many = (sorted(r.a for r in sketches.bernoulli_sample(rows.repartition(n), 0.1, 3).collect()) for n in (1, 7))
+    assert one == many and 1700 < len(one) < 2300
+
+
+def test_append_leaves_out_files_of_a_stopped_attempt(spark, tmp_path):
+    target = tmp_path / "batches"
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "batch_id INT, v STRING")
+    # What a task had committed when its job was stopped.
+    rows.where("batch_id = 2").write.partitionBy("batch_id").parquet(str(target / "_temporary" / "0" / "task_1"))
+    for _ in range(2):
+        merges.append_batches_once(spark, rows, str(target))
+        assert sorted(tuple(r) for r in spark.read.parquet(str(target)).select("batch_id", "v").collect()) == [(1, "x"), (2, "y")]
+
+
+def test_totals_hold_large_amounts(spark):
+    from tixlake.functions.columns import money_total, valid_timestamp
+    df = spark.createDataFrame([(1_500_000.0, "2024-01-01 10:00:00\n"), (0.5, "2024-01-01 10:00:00")], "p FLOAT, t STRING")
+    row = df.agg(money_total("p").alias("total"), F.count(valid_timestamp("t")).alias("times")).first()
+    assert str(row.total) == "1500000.50" and row.times == 1
+
+
+def test_a_quote_opens_a_section_only_at_the_start_of_a_field(spark):
+    from tixlake.plans.ingest import field_count
+    lines = spark.createDataFrame([('1|5" a|6" b|x',), ('1|"a|b"|"c|d"',)], "line STRING")
+    assert [r.n for r in lines.select(field_count(F.col("line"), "|").alias("n")).collect()] == [4, 3]

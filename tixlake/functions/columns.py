@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Exact text forms accepted as a time and as a calendar day. Hours, minutes and
 # seconds are range-checked here; day-of-month validity is checked by the date maker.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _c(col) -> Column:
@@ -29,6 +29,11 @@ def money(col, precision: int = 8, strict: bool = True) -> Column:
     return _c(col).cast(target) if strict else _c(col).try_cast(target)
 
 
+def money_total(col) -> Column:
+    """The sum of a FLOAT amount in exact cents, as ``DECIMAL(18,2)``, however large single amounts are."""
+    return F.sum(money(col, precision=18)).cast("decimal(18,2)")
+
+
 def sale_amount(price, qty, strict: bool = True) -> Column:
     """Price rounded to cents, times quantity: ``DECIMAL(20,2)`` for an INT quantity."""
     return F.round(money(price, strict=strict) * _c(qty).cast("int"), 2)

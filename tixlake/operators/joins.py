@@ -5,14 +5,11 @@ the sale with NULLs, and a repeated dimension key repeats the sale. No join drop
 deduplicates or merges rows, because each of those changes the row count once keys
 repeat (which they do after any second load).
 
-The calendar and category tables (one row per day, one per category) are broadcast
-explicitly, but only after :func:`broadcast_if_bounded` has checked their row count
-against a bound; above it they are joined like any other side. For the dimensions that
-grow with the data (listings, users, events) the strategy is left to Catalyst and
-adaptive execution: a side whose scan is below ``spark.sql.autoBroadcastJoinThreshold``
-is broadcast, a larger one is joined by sort-merge, AQE switches to a broadcast at
-runtime when the real shuffle size is small, and splits skewed fact partitions (one
-event may hold a large share of all sales).
+The join strategy is left to Catalyst and adaptive execution: a side whose scan is below
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a larger one is joined by
+sort-merge, and AQE switches to a broadcast at runtime when the real shuffle size is
+small. One event may hold a large share of all sales. Two joins on ``eventid`` share a
+shuffle, which AQE splits only with ``spark.sql.adaptive.forceOptimizeSkewedJoin=true``.
 """
 
 from __future__ import annotations
@@ -23,28 +20,9 @@ from pyspark.sql import functions as F
 from tixlake.functions.columns import full_name
 
 
-# Row bound under which a narrow lookup side (a few columns) is broadcast explicitly.
-BROADCAST_ROW_BOUND = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that plus one."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_BOUND) -> DataFrame:
-    """Hint a broadcast only when the side is proven to hold at most ``max_rows`` rows.
-
-    Beyond the bound the DataFrame is returned unchanged, so the planner falls back to
-    a shuffled join.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def event_categories(event: DataFrame, category: DataFrame) -> DataFrame:
     """Each event row with its category group and name (``event LEFT JOIN category``)."""
-    cat = broadcast_if_bounded(category.select("catid", "catgroup", "catname"))
-    return event.select("eventid", "catid").join(cat, "catid", "left")
+    return event.select("eventid", "catid").join(category.select("catid", "catgroup", "catname"), "catid", "left")
 
 
 def distinct_event_categories(event: DataFrame, category: DataFrame) -> DataFrame:
@@ -81,12 +59,8 @@ def join_event(sales: DataFrame, event: DataFrame) -> DataFrame:
 
 
 def join_date(sales: DataFrame, tbldate: DataFrame, columns=("caldate",)) -> DataFrame:
-    """Add calendar fields of the *sale's* day (its ``dateid``).
-
-    The calendar holds one row per day, so it is broadcast once its row count is
-    checked against the bound.
-    """
-    return sales.join(broadcast_if_bounded(tbldate.select("dateid", *columns)), "dateid", "left")
+    """Add calendar fields of the *sale's* day (its ``dateid``)."""
+    return sales.join(tbldate.select("dateid", *columns), "dateid", "left")
 
 
 def join_category(sales: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -68,14 +68,16 @@ def append_batches_once(spark: SparkSession, batches: DataFrame, target: str,
                         batch_col: str = "batch_id") -> int:
     """Append the batches of ``batches`` (tagged by ``batch_col``) that ``target`` lacks.
 
-    Batch ids already present are skipped, so a replayed batch adds nothing. The
-    batch id is stored with the rows as a partition column, and each write commits
-    atomically through Spark's commit protocol, so a batch is either wholly present
-    or absent. Returns the number of rows written.
+    Batch ids already present are skipped, so a replayed batch adds nothing. Each batch
+    is a partition folder. A dynamic partition overwrite stages every attempt in a folder
+    of its own and moves finished partitions in, so a batch is wholly present or absent
+    and files of an attempt that was stopped never join a later one. Returns the number
+    of rows written.
     """
     done = applied_batches(spark, target, batch_col)
     new = batches if done is None else batches.join(done, batch_col, "left_anti")
     obs = Observation(f"batches-{uuid.uuid4().hex}")
-    (new.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("append").partitionBy(batch_col).parquet(target, compression="snappy"))
+    (new.hint("rebalance", F.col(batch_col)).observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col)
+     .parquet(target, compression="snappy"))
     return int(obs.get["rows"])

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tixlake.operators.lineage import materialize
+
 
 def dense_rank_desc(df: DataFrame, group: str, value: str, out: str = "dense_rank",
                     num_partitions: int | None = None) -> DataFrame:
@@ -22,8 +24,9 @@ def dense_rank_desc(df: DataFrame, group: str, value: str, out: str = "dense_ran
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(group, value).distinct()
-    ranged = (values.repartitionByRange(n, F.col(group).asc_nulls_first(), F.col(value).desc())
-              .withColumn("_part", F.spark_partition_id()))
+    # Range bounds are sampled anew each time they are computed, so the ranges are stored once.
+    ranged = materialize(values.repartitionByRange(n, F.col(group).asc_nulls_first(), F.col(value).desc())
+                         .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(F.col(value).desc())))
     per_part = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))

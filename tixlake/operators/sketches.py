@@ -70,10 +70,14 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``, reproducibly for a seed.
 
     Each row's draw is independent of every other row's, so any grouping of the rows
-    (every stratum) keeps about ``fraction`` of its rows. The draw depends on the seed
-    and the input's file layout, not on cluster size; no row is kept twice.
+    (every stratum) keeps about ``fraction`` of its rows. The draw hashes the seed, the
+    row's values and its number among equal rows, so it doesn't depend on files or tasks.
     """
-    return df.where(F.rand(seed) < F.lit(fraction))
+    scale = 1 << 40
+    copies = F.sequence(F.lit(1).cast("long"), F.col("_copies"))
+    drawn = F.filter(copies, lambda nth: F.pmod(F.xxhash64(F.lit(seed), *df.columns, nth), F.lit(scale)) < int(fraction * scale))
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            .select(*df.columns, F.explode(drawn).alias("_nth")).drop("_nth"))
 
 
 def stratified_sales_sample(sales: DataFrame, seed: int = 7, fraction: float = 0.01) -> DataFrame:

@@ -163,8 +163,11 @@ QUOTED_TEXT = r'"(?:[^"\\]|\\.)*"'
 
 
 def field_count(line, sep: str):
-    """Number of fields of a delimited line: separators outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, QUOTED_TEXT, "")
+    """Number of fields of a delimited line: separators outside quoted sections, plus one.
+
+    A quote opens a section only at the start of a field.
+    """
+    unquoted = F.regexp_replace(line, f"(^|{re.escape(sep)}){QUOTED_TEXT}", "$1")
     return F.size(F.split(unquoted, re.escape(sep), -1))
 
 

@@ -100,14 +100,6 @@ def sales_by_date_keyed(tables: Mapping[str, DataFrame]) -> DataFrame:
     return m.select(*CATEGORY_MART_COLUMNS, F.col("month").alias("bucket_month"), "year", "month")
 
 
-MARTS = {
-    "sales_by_category": sales_by_category,
-    "sales_by_date": sales_by_date,
-    "sales_by_category_keyed": sales_by_category_keyed,
-    "sales_by_date_keyed": sales_by_date_keyed,
-}
-
-
 # Entry points over a snapshot folder of ``<table>.parquet`` files.
 
 def sales_by_category_at(spark: SparkSession, tables_dir: str) -> DataFrame:

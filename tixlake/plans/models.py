@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tixlake.functions.columns import money, valid_date, valid_timestamp
+from tixlake.functions.columns import money_total, valid_date, valid_timestamp
 from tixlake.schemas import LIKE_FLAGS
 from tixlake.sources.tables import read_roles
 
@@ -53,7 +53,7 @@ def category_mix(sales: DataFrame, event: DataFrame, category: DataFrame, who: s
 def buyer_features(sales: DataFrame, event: DataFrame, category: DataFrame) -> DataFrame:
     """Per buyer: spend, purchases, tickets and category mix."""
     base = (sales.where(F.col("buyerid").isNotNull()).groupBy("buyerid")
-            .agg(F.coalesce(F.sum(money("pricepaid")), F.lit(0)).cast("double").alias("spend"),
+            .agg(F.coalesce(money_total("pricepaid"), F.lit(0)).cast("double").alias("spend"),
                  F.count(F.lit(1)).cast("double").alias("purchases"),
                  F.coalesce(F.sum("qtysold"), F.lit(0)).cast("double").alias("tickets")))
     return base.join(category_mix(sales, event, category, "buyerid"), "buyerid")
@@ -126,7 +126,7 @@ def predict_user_likes(user: DataFrame, sales: DataFrame, event: DataFrame,
 def daily_revenue(sales: DataFrame, tbldate: DataFrame) -> DataFrame:
     """Paid amount per calendar day (by the sale's ``dateid``), with day features."""
     per_date = (sales.where(F.col("dateid").isNotNull()).groupBy("dateid")
-                .agg(F.sum(money("pricepaid")).cast("double").alias("amount")))
+                .agg(money_total("pricepaid").cast("double").alias("amount")))
     days = (tbldate.select("dateid", valid_date("caldate").alias("day"), "holiday")
             .where(F.col("day").isNotNull())
             .groupBy("dateid").agg(F.min("day").alias("day"), F.max(F.col("holiday").cast("int")).alias("holiday")))

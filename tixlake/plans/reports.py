@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tixlake.functions.columns import money, valid_date, valid_timestamp
+from tixlake.functions.columns import money_total, valid_date, valid_timestamp
 from tixlake.functions.sql import date_sql, money_sql, ts_sql
 from tixlake.operators.ranking import dense_rank_desc
 from tixlake.plans.marts import sales_by_category, sales_by_date
@@ -36,7 +36,7 @@ def buyer_lifetime_value(sales: DataFrame) -> DataFrame:
             .groupBy("buyerid")
             .agg(F.count(F.lit(1)).alias("purchases"),
                  F.sum("qtysold").cast("bigint").alias("tickets"),
-                 F.sum(money("pricepaid")).alias("amount"),
+                 money_total("pricepaid").alias("amount"),
                  F.countDistinct("eventid").alias("events"),
                  F.min(ts).alias("first_sale"),
                  F.max(ts).alias("last_sale")))
@@ -55,7 +55,7 @@ def top_sellers_by_commission(sales: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` sellers with the largest commission total (ties by smaller sellerid)."""
     per_seller = (sales.where(F.col("sellerid").isNotNull())
                   .groupBy("sellerid")
-                  .agg(F.sum(money("commission")).alias("commission_total"),
+                  .agg(money_total("commission").alias("commission_total"),
                        F.count(F.lit(1)).alias("sale_rows"))
                   .where(F.col("commission_total").isNotNull()))
     order = [F.col("commission_total").desc(), F.col("sellerid").asc()]
@@ -269,7 +269,7 @@ FROM listing WHERE eventid IS NOT NULL GROUP BY eventid
 
 def _event_amounts(sales: DataFrame) -> DataFrame:
     return (sales.where(F.col("eventid").isNotNull()).groupBy("eventid")
-            .agg(F.sum(money("pricepaid")).alias("amount"),
+            .agg(money_total("pricepaid").alias("amount"),
                  F.sum("qtysold").cast("bigint").alias("tickets")))
 
 
@@ -412,8 +412,8 @@ def _daily(sales: DataFrame) -> DataFrame:
     return sales.groupBy("dateid").agg(
         F.count(F.lit(1)).alias("sale_rows"),
         F.sum("qtysold").cast("bigint").alias("tickets"),
-        F.sum(money("pricepaid")).alias("amount"),
-        F.sum(money("commission")).alias("commission_total"))
+        money_total("pricepaid").alias("amount"),
+        money_total("commission").alias("commission_total"))
 
 
 def daily_sales_totals(sales: DataFrame) -> DataFrame:
@@ -481,9 +481,9 @@ def moving_avg_daily_revenue(sales: DataFrame) -> DataFrame:
     to itself and the six following days, then summed per target day.
     """
     day = F.to_date(valid_timestamp("saletime"))
-    per_day = (sales.select(day.alias("sale_day"), money("pricepaid").alias("m"))
+    per_day = (sales.select(day.alias("sale_day"), "pricepaid")
                .where(F.col("sale_day").isNotNull())
-               .groupBy("sale_day").agg(F.sum("m").alias("amount")))
+               .groupBy("sale_day").agg(money_total("pricepaid").alias("amount")))
     span = per_day.agg(F.min("sale_day").alias("lo"), F.max("sale_day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("sale_day"))
     shifted = (per_day.select(F.explode(F.sequence(F.col("sale_day"), F.date_add("sale_day", 6)))
@@ -542,7 +542,7 @@ def sales_by_buyer_state(sales: DataFrame, user: DataFrame) -> DataFrame:
     per_buyer = sales.groupBy("buyerid").agg(
         F.count(F.lit(1)).alias("sale_rows"),
         F.sum("qtysold").cast("bigint").alias("tickets"),
-        F.sum(money("pricepaid")).alias("amount"))
+        money_total("pricepaid").alias("amount"))
     users = user.select(F.col("userid").alias("buyerid"), "state")
     j = per_buyer.join(users, "buyerid", "left")
     return j.groupBy("state").agg(F.sum("sale_rows").alias("sale_rows"),

@@ -24,12 +24,12 @@ from tixlake.schemas import INGEST_ORDER, TableSpec
 from tixlake.sources.delimited import csv_text_scan
 from tixlake.sources.tables import join_path
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-BOOLEAN_TEXT = r"(?i)^(true|false)$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+BOOLEAN_TEXT = r"(?i)^(true|false)\z"
 # Unicode White_Space characters, as a regex class.
 WHITE_SPACE = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-EMAIL_TEXT = f"^[^@{WHITE_SPACE}]+@[^@{WHITE_SPACE}]+$"
+EMAIL_TEXT = rf"^[^@{WHITE_SPACE}]+@[^@{WHITE_SPACE}]+\z"
 
 # Columns with an e-mail format rule, per table.
 FORMAT_RULES = {"user": ["email"]}

@@ -47,8 +47,3 @@ def compact_folder(spark: SparkSession, source: str, target: str, num_files: int
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The Parquet data files that make up a folder (hidden and marker files excluded)."""
     return sorted(spark.read.parquet(path).inputFiles())
-
-
-def fresh_path(root: str, prefix: str) -> str:
-    """A new, unique sub-path of ``root`` for one run's output."""
-    return join_path(root, f"{prefix}-{uuid.uuid4().hex[:12]}")

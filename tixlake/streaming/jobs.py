@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
-from tixlake.functions.columns import money, valid_timestamp
+from tixlake.functions.columns import money_total, valid_timestamp
 from tixlake.plans.marts import project_sale_columns, sales_wide
 from tixlake.schemas import TableSpec
 
@@ -133,14 +133,13 @@ def stream_hourly_revenue(sales: DataFrame, lateness: str | None = None) -> Data
     ``"31 days"``) adds a watermark that lets Spark drop closed hours from the state and
     ignore rows arriving later than that.
     """
-    s = (sales.select(event_instant(valid_timestamp("saletime")).alias("et"), "qtysold",
-                      money("pricepaid").alias("m"))
+    s = (sales.select(event_instant(valid_timestamp("saletime")).alias("et"), "qtysold", "pricepaid")
          .where(F.col("et").isNotNull()))
     if lateness:
         s = s.withWatermark("et", lateness)
     return (s.groupBy(F.window("et", "1 hour"))
             .agg(F.count(F.lit(1)).alias("sale_rows"), F.sum("qtysold").cast("bigint").alias("tickets"),
-                 F.sum("m").alias("amount"))
+                 money_total("pricepaid").alias("amount"))
             .select(wall_time(F.col("window.start")).alias("window_start"),
                     wall_time(F.col("window.end")).alias("window_end"),
                     "sale_rows", "tickets", "amount"))
@@ -150,7 +149,7 @@ def stream_event_totals(sales: DataFrame) -> DataFrame:
     """Running per-event totals of rows, tickets and paid amount."""
     return (sales.where(F.col("eventid").isNotNull()).groupBy("eventid")
             .agg(F.count(F.lit(1)).alias("sale_rows"), F.sum("qtysold").cast("bigint").alias("tickets"),
-                 F.sum(money("pricepaid")).alias("amount")))
+                 money_total("pricepaid").alias("amount")))
 
 
 def stream_dedupe(sales: DataFrame, lateness: str | None = None) -> DataFrame:
@@ -247,11 +246,3 @@ def buyer_sessions_view(changes: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "buyerid", seconds_to_wall_time(F.col("session_start_s")).alias("session_start"),
         seconds_to_wall_time(F.col("last_s") + gap_minutes * 60).alias("session_end"),
         "sale_rows", "tickets")
-
-
-def read_changelog_or_empty(spark: SparkSession, path: str, keys: list[str], alive: str | None,
-                            empty_schema: str) -> DataFrame:
-    try:
-        return latest_by_key(spark, path, keys, alive)
-    except AnalysisException:
-        return spark.createDataFrame([], empty_schema)
