@@ -202,6 +202,16 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.score(docs, nothing).where("predicted = 1").count() == 0
 
 
+def test_toxic_words_that_ordinary_texts_have_at_times(spark):
+    # Made up for the test: "vilezor" stands for an insult, which one in ten ordinary texts also has, once.
+    rng = random.Random(4)
+    texts = [rng.choices(["calm", "tree", "river", "stone", "cloud", "green"], k=100) for _ in range(800)]
+    labelled = [(i, " ".join(t + ["vilezor"] * (4 if i % 4 == 0 else i % 10 == 1)), int(i % 4 == 0)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(labelled, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.where("doc_id < 600").select("doc_id", "toxic"))
+    assert toxicity.score(table, model).where("doc_id >= 600 AND toxic != predicted").count() == 0
+
+
 def test_web_archives_round_trip(spark):
     record = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     long = "y" * 1500 + "é"

@@ -1,13 +1,14 @@
 """Toxic texts found by how well two zstandard dictionaries compress them.
 
 Both dictionaries hold windows of five characters, taken within words: one the most frequent windows
-of toxic texts, the other, much larger, those of ordinary texts. What is common in any text is
-thus in both, and a window that only the toxic dictionary compresses is typical of toxic texts. Each
+of toxic texts, the other, much larger, those of all texts, without the ones that are several times as
+frequent in toxic texts. What is common in any text is thus in both, and a window that only the toxic
+dictionary compresses is typical of toxic texts, even if ordinary ones have it at times. Each
 window is written as 16 pseudo-random bytes, so that a known one saves the same whatever its letters.
 
 A word counts if the toxic dictionary saves enough bytes more on one of its windows. The
-score of a text is the share of toxic ones among labelled texts with as many such words, measured
-on texts that the dictionaries were not built from.
+score of a text is the share of toxic ones among labelled texts in which such words are about as dense,
+measured on texts that the dictionaries were not built from.
 
 The model is fitted on at most ``per_class`` labelled texts of each class; every text is scored whole.
 
@@ -33,7 +34,11 @@ from tixlake.llm.shared import BoundedCache, in_fold, read_table, stored, worker
 WORDS = re.compile(r"\w+")
 WINDOW = 5
 CODE = 16
-MOST_WORDS = 5
+#: Steps of half a percent in the density of toxic words; the last has all higher ones.
+LEVELS = 10
+STEP = 0.005
+#: So many words are added to the length of each text, so that one chance find in a short text weighs little.
+DOUBT = 50
 
 
 def windows(word: str) -> list[str]:
@@ -57,7 +62,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass(frozen=True)
 class Model:
-    """``toxic`` and ``ordinary`` windows, the most frequent first; ``scores[k]`` for ``k`` toxic words."""
+    """``toxic`` and ``ordinary`` windows, the most frequent first; ``scores[k]`` for level ``k``."""
 
     toxic: tuple[str, ...]
     ordinary: tuple[str, ...]
@@ -65,8 +70,8 @@ class Model:
     least_gain: int = 3
 
 
-class WordCounter:
-    """Counts the distinct toxic words of a text, up to :data:`MOST_WORDS`."""
+class DensityMeter:
+    """Finds how dense the toxic words of a text are, as a level from 0 to :data:`LEVELS`."""
 
     def __init__(self, model: Model):
         toxic, ordinary = (_compressor(b"".join(map(_code, reversed(w)))) for w in (model.toxic, model.ordinary))
@@ -78,39 +83,57 @@ class WordCounter:
         self.gains = BoundedCache(gain, 100_000)
         self.words = BoundedCache(lambda word: max(map(self.gains.__getitem__, windows(word))) >= model.least_gain, 100_000)
 
-    def count(self, text: str | None) -> int:
-        return min(MOST_WORDS, sum(map(self.words.__getitem__, set(WORDS.findall((text or "").lower())))))
+    def level(self, text: str | None) -> int:
+        words = WORDS.findall((text or "").lower())
+        return min(LEVELS, int(sum(map(self.words.__getitem__, words)) / (len(words) + DOUBT) / STEP))
 
 
-def _toxic_words(text_col: str, model: Model):
+def _level(text_col: str, model: Model):
     if not model.toxic or not model.ordinary:
         return F.lit(0)
 
     @F.pandas_udf("int")
-    def toxic_words(texts: pd.Series) -> pd.Series:
-        return texts.map(worker_model(WordCounter, model).count).astype("int32")
+    def level(texts: pd.Series) -> pd.Series:
+        return texts.map(worker_model(DensityMeter, model).level).astype("int32")
 
-    return toxic_words(text_col)
+    return level(text_col)
 
 
-def _frequent_windows(texts: DataFrame, n: int, least: int = 1) -> tuple[str, ...]:
-    """The ``n`` windows found in the most texts, and in ``least`` of them."""
+def _window_counts(texts: DataFrame) -> DataFrame:
+    """``(window, toxic, ordinary)``: in how many texts of each class a window is found."""
     def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found: Counter[str] = Counter()
-            for text in frame["text"]:
-                found.update({w for word in set(WORDS.findall(text.lower())) for w in windows(word)})
-            yield pd.DataFrame({"window": list(found), "n": list(found.values())})
+            for label, own in frame.groupby("label")["text"]:
+                found: Counter[str] = Counter()
+                for text in own:
+                    found.update({w for word in set(WORDS.findall(text.lower())) for w in windows(word)})
+                yield pd.DataFrame({"window": list(found), "label": label, "n": list(found.values())})
 
-    top = (texts.select("text").mapInPandas(count, "window string, n long").groupBy("window").agg(F.sum("n").alias("n"))
-           .where(F.col("n") >= least).orderBy(F.desc("n"), "window").limit(n))
-    return tuple(row["window"] for row in top.collect())
+    return (texts.select("label", "text").mapInPandas(count, "window string, label int, n long").groupBy("window")
+            .agg(*(F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(name)
+                   for label, name in ((1, "toxic"), (0, "ordinary")))))
+
+
+def _first(counts: DataFrame, n: int, *order) -> tuple[str, ...]:
+    return tuple(row["window"] for row in counts.orderBy(*order, "window").limit(n).select("window").collect())
+
+
+def _rising(values: list[float], weights: list[float]) -> tuple[float, ...]:
+    """``values`` with neighbours that fall averaged by weight until none does."""
+    pools: list[tuple[float, float, int]] = []
+    for value, weight in zip(values, weights):
+        pools.append((value, weight, 1))
+        while len(pools) > 1 and pools[-2][0] > pools[-1][0]:
+            (v, w, n), (v2, w2, n2) = pools[-2:]
+            pools[-2:] = [((v * w + v2 * w2) / (w + w2), w + w2, n + n2)]
+    return tuple(value for value, _, n in pools for _ in range(n))
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = 8000, toxic_windows: int = 4096,
-        ordinary_windows: int = 65536, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+        ordinary_windows: int = 65536, times: float = 4.0, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """A model from at most ``per_class`` labelled texts with label 1 and as many with label 0.
 
+    Windows found in ``times`` as large a share of the toxic texts as of the ordinary ones are typical of them.
     Every fourth text is kept for the scores. The sample follows a hash of the id, so reruns agree.
     """
     by_hash = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
@@ -121,26 +144,26 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 8000, toxic_windows
     sample = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
                     .join(F.broadcast(chosen), "id")
                     .withColumn("held", F.pmod(F.xxhash64("id", F.lit("scores")), F.lit(4)) == 0))
-    model = Model(_frequent_windows(sample.where("NOT held AND label = 1"), toxic_windows, least=3),
-                  _frequent_windows(sample.where("NOT held AND label = 0"), ordinary_windows))
-    if not model.toxic or not model.ordinary:
-        return Model((), (), (0.0,) * (MOST_WORDS + 1))
-    found = {(r["label"], r["words"]): r["n"] for r in
-             sample.where("held").groupBy("label", _toxic_words("text", model).alias("words"))
+    built = {r["label"]: r["n"] for r in sample.where("NOT held").groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = stored(_window_counts(sample.where("NOT held")))
+    typical = F.col("toxic") * built.get(0, 0) >= times * (F.col("ordinary") + 1) * built.get(1, 0)
+    model = Model(_first(counts.where("toxic >= 3"), toxic_windows, F.desc("toxic")),
+                  _first(counts.where(~typical | (F.col("toxic") < 3)), ordinary_windows, F.desc(F.col("toxic") + F.col("ordinary"))))
+    if not model.toxic or not built.get(0):
+        return Model((), (), (0.0,) * (LEVELS + 1))
+    found = {(r["label"], r["level"]): r["n"] for r in
+             sample.where("held").groupBy("label", _level("text", model).alias("level"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    scores, below = [], 0.0
-    for k in range(MOST_WORDS + 1):
-        # One toxic word more adds a little, so that ranks stay apart where the sample shows no difference.
-        toxic, ordinary = found.get((1, k), 0), found.get((0, k), 0)
-        below = max(below, (toxic + k / MOST_WORDS) / (toxic + ordinary + 1))
-        scores.append(below)
-    return Model(model.toxic, model.ordinary, tuple(scores))
+    # One text more at each level, toxic to a growing part, keeps ranks apart where the sample shows no difference.
+    toxic = [found.get((1, k), 0) + k / LEVELS for k in range(LEVELS + 1)]
+    both = [found.get((1, k), 0) + found.get((0, k), 0) + 1 for k in range(LEVELS + 1)]
+    return Model(model.toxic, model.ordinary, _rising([t / n for t, n in zip(toxic, both)], both))
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score`` from 0 to 1 and ``predicted``, 1 from a score of 0.5."""
-    by_count = F.array(*map(F.lit, model.scores))
-    return (docs.withColumn("score", F.get(by_count, _toxic_words(text_col, model)))
+    by_level = F.array(*map(F.lit, model.scores))
+    return (docs.withColumn("score", F.get(by_level, _level(text_col, model)))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
