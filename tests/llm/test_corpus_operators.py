@@ -212,6 +212,14 @@ def test_toxic_words_that_ordinary_texts_have_at_times(spark):
     assert toxicity.score(table, model).where("doc_id >= 600 AND toxic != predicted").count() == 0
 
 
+def test_toxicity_scores_follow_the_share_of_all_labels(spark):
+    # Made up for the test: labels that don't depend on the text, so every text is toxic with the same probability.
+    labelled = [(i, "calm tree river stone cloud green", int(i % 10 == 0)) for i in range(2000)]
+    table = spark.createDataFrame(labelled, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic"), per_class=200)
+    assert toxicity.score(table.limit(1), model).first().score == pytest.approx(0.1, abs=0.03)
+
+
 def test_web_archives_round_trip(spark):
     record = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     long = "y" * 1500 + "é"

@@ -151,7 +151,9 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 8000, toxic_windows
                   _first(counts.where(~typical | (F.col("toxic") < 3)), ordinary_windows, F.desc(F.col("toxic") + F.col("ordinary"))))
     if not model.toxic or not built.get(0):
         return Model((), (), (0.0,) * (LEVELS + 1))
-    found = {(r["label"], r["level"]): r["n"] for r in
+    # Each sampled text stands for as many labelled ones, so that scores follow the share of toxic texts among all.
+    stands_for = {r["label"]: max(1.0, r["n"] / per_class) for r in by_hash.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    found = {(r["label"], r["level"]): r["n"] * stands_for[r["label"]] for r in
              sample.where("held").groupBy("label", _level("text", model).alias("level"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     # One text more at each level, toxic to a growing part, keeps ranks apart where the sample shows no difference.
