@@ -118,6 +118,14 @@ def whole_copies(sizes: DataFrame, tilted: DataFrame, most: int) -> DataFrame:
                     (F.col("copies") + F.coalesce("change", F.lit(0))).alias("copies")))
 
 
+def evenly(whole: Column, first: Column, last: Column, n: Column) -> Column:
+    """Copies for places ``first + 1`` to ``last`` of ``n`` when ``whole`` are spread evenly, in exact numbers."""
+    def upto(place: Column) -> Column:
+        return F.call_function("div", whole.cast("decimal(19,0)") * place.cast("decimal(19,0)"), n.cast("decimal(19,0)"))
+
+    return upto(last) - upto(first)
+
+
 def plan_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: int = 2,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` (0 to ``most``)."""
@@ -133,21 +141,17 @@ def plan_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
                                          F.greatest(F.sum(F.col("n") * F.col("size")) / F.sum("n"), F.lit(1.0)).alias("mean"))
     planned = whole_copies(sizes, balance(sizes, set_targets(sources, weights, share, most), most), most)
 
-    def part(whole: Column, first: Column, last: Column, n: Column) -> Column:
-        """Copies for places ``first + 1`` to ``last`` of ``n`` when ``whole`` are spread evenly."""
-        return F.floor(whole * last / n) - F.floor(whole * first / n)
-
     upto = F.sum("cells.n").over(Window.partitionBy(*[f"cells.{c}" for c in [*SOURCE, "size"]]).orderBy("cells.slice"))
     dealt = (cells.alias("cells").join(planned.alias("plan"), [*SOURCE, "size"])
              .withColumn("upto", upto)
              .select(*cell, "source_size", "target", F.col("cells.n").alias("_n"),
-                     part(F.col("plan.copies"), F.col("upto") - F.col("cells.n"), F.col("upto"), F.col("plan.n")).alias("_copies")))
+                     evenly(F.col("plan.copies"), F.col("upto") - F.col("cells.n"), F.col("upto"), F.col("plan.n")).alias("_copies")))
     dealt = stored(dealt.toDF(*[f"_{c}" for c in cell], "_source_size", "_target", "_n", "_copies"))
     in_cell = [f"_{c}" for c in cell]
     rows = (docs.withColumns({f"_{k}": c for k, c in keys.items()}).join(dealt, in_cell)
             .withColumn("_nth", F.row_number().over(Window.partitionBy(*in_cell).orderBy(F.col(id_col).asc_nulls_last()))))
     return (rows.withColumns({"size": F.col("_size"), "source_size": F.col("_source_size"), "target": F.col("_target"),
-                              "copies": part(F.col("_copies"), F.col("_nth") - 1, F.col("_nth"), F.col("_n"))})
+                              "copies": evenly(F.col("_copies"), F.col("_nth") - 1, F.col("_nth"), F.col("_n"))})
             .drop(*in_cell, "_source_size", "_target", "_n", "_copies", "_nth"))
 
 

@@ -16,6 +16,7 @@ import os
 import struct
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +47,15 @@ class WordEncoder:
 
     MARKS = ".,;:!?*%&$#"
 
-    def __init__(self, tokenizer_json: str, cache_size: int = 200_000):
+    def __init__(self, tokenizer_json: str, cache_bytes: int = 36_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.words = BoundedCache(self._encode_word, cache_size)
+        self.words = BoundedCache(self._encode_word, cache_bytes)
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
         letters = text.rstrip(self.MARKS)
-        if len(letters) < len(text) and letters[-1:].isalpha():
+        # Lower-casing can leave a mark at the end, which the tokenizer keeps with what follows.
+        if len(letters) < len(text) and normalize("NFC", letters).lower()[-1:].isalpha():
             return self.words[letters.encode()] + self.words[text[len(letters):].encode()]
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)

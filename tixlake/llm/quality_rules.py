@@ -9,7 +9,8 @@ Write the result before filtering on it: Spark moves a filter below the projecti
 out the counts many times over.
 
 Rules for odd rows: a NULL text counts as empty and fails the least number of words; no
-ratio is judged over a count of zero. Other columns are left out.
+ratio is judged over a count of zero. Texts in a language without a list of stop words aren't judged by
+them; a NULL language is judged. Other columns are left out.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from tixlake.llm.shared import WORD, read_table
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
-#: Frequent function words of English, French, Spanish and German.
+#: Frequent function words of the languages that the stop-word rule can judge.
+STOP_WORDS_OF = ("en", "fr", "es", "de")
 STOP_WORDS = """
 a an and are as at be by for from in is it not of on or that the this to was were with
 au aux des du elle en est et il la le les ne pas pour que qui se sur un une
@@ -48,7 +50,7 @@ def _shifted(a: str, by: int) -> Column:
     return F.zip_with(a, F.slice(F.col(a), by + 1, F.size(a)), lambda x, y: F.xxhash64(x, y))
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """The counts that the rules use, per row of ``docs``.
 
     A passage is a window of eight words. Windows are compared by 64-bit hashes built by
@@ -70,7 +72,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             (F.get("placed", i - 1)["hash"] == x["hash"]) | F.coalesce(F.get("placed", i + 1)["hash"] == x["hash"], F.lit(False)))),
             lambda x: x["at"]))},
     ]
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    lang = F.lit(None).cast("string") if lang_col is None else F.col(lang_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), lang.alias("lang"))
     rows = reduce(lambda df, new: df.withColumns(new), stages, rows)
     # Repeated windows may overlap: each adds the words past the end of the last one.
     covered = F.aggregate(
@@ -85,7 +88,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size(lines).cast("long").alias("n_lines"),
         F.regexp_count(t, F.lit("!")).cast("long").alias("n_exclamations"),
-        F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.when(F.coalesce("lang", F.lit(STOP_WORDS_OF[0])).isin(*STOP_WORDS_OF),
+               F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS)))).cast("long").alias("n_stop_words"),
         F.size(F.filter("hashes", lambda x, i: F.get("hashes", i - 1) == x)).cast("long").alias("n_echoes"))
 
 
@@ -99,16 +103,16 @@ def verdict(thresholds=THRESHOLDS) -> Column:
 
 
 def judge(docs: DataFrame, thresholds=THRESHOLDS, least_words: int = 20, most_repeated: int = 30,
-          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+          id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """Measured rows with ``base_failed`` (too short, or over ``most_repeated`` percent in
     repeated passages), ``broken_rules`` and ``kept``."""
     base_failed = ((F.col("n_words") < least_words)
                    | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
-    return (measure(docs, id_col, text_col)
+    return (measure(docs, id_col, text_col, lang_col)
             .withColumns({"base_failed": base_failed, "broken_rules": verdict(thresholds)})
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)))
 
 
 def judge_documents_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts and the verdict of every stored document."""
-    return judge(read_table(spark, tables_dir, "documents"))
+    return judge(read_table(spark, tables_dir, "documents"), lang_col="lang")

@@ -67,20 +67,27 @@ def worker_model(build: Callable[[Hashable], Model], source: Hashable) -> Model:
 class BoundedCache(dict):
     """``cache[key]`` is ``compute(key)``, remembered while ``key`` stays in use.
 
-    At most ``2 * size`` entries are held: a full generation becomes the old one, and
-    entries of the old one that are asked for again move to the new one.
+    At most ``2 * max_bytes`` are held: a full generation becomes the old one, and entries of the old one
+    that are asked for again move to the new one. Keys longer than ``LONGEST_KEY`` are computed each time, as
+    texts without spaces would fill the cache with whole documents.
     """
 
-    def __init__(self, compute, size: int):
+    LONGEST_KEY = 100
+    ENTRY = 170  # bytes of a short key and value and their place in the table
+
+    def __init__(self, compute, max_bytes: int):
         super().__init__()
-        self.compute, self.size, self.old = compute, size, {}
+        self.compute, self.max_bytes, self.old, self.bytes = compute, max_bytes, {}, 0
 
     def __missing__(self, key):
+        if len(key) > self.LONGEST_KEY:
+            return self.compute(key)
         value = self.old.get(key)
         if value is None:
             value = self.compute(key)
-        if len(self) >= self.size:
-            self.old = dict(self)
+        if self.bytes > self.max_bytes:
+            self.old, self.bytes = dict(self), 0
             self.clear()
+        self.bytes += self.ENTRY + 4 * len(key)
         self[key] = value
         return value

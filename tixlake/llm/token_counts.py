@@ -37,12 +37,12 @@ def whole_tokens(model: sentencepiece.SentencePieceProcessor) -> dict[str, int]:
 
 
 class TokenCounter:
-    """Counts the tokens of texts; ``cache_size`` bounds the remembered parts."""
+    """Counts the tokens of texts; ``cache_bytes`` bounds the remembered parts."""
 
-    def __init__(self, model_bytes: bytes, cache_size: int = 200_000):
+    def __init__(self, model_bytes: bytes, cache_bytes: int = 36_000_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
         self.whole = whole_tokens(model)
-        self.parts = BoundedCache(lambda part: self.whole.get(part) or len(model.encode(part)), cache_size)
+        self.parts = BoundedCache(lambda part: self.whole.get(part) or len(model.encode(part)), cache_bytes)
 
     def count(self, text: str | None) -> int:
         if not text:

@@ -8,7 +8,7 @@ window is written as 16 pseudo-random bytes, so that a known one saves the same
 
 A word counts if the toxic dictionary saves enough bytes more on one of its windows. The
 score of a text is the share of toxic ones among labelled texts in which such words are about as dense,
-measured on texts that the dictionaries were not built from.
+measured on texts that the dictionaries were not built from. Texts of one level are ordered by their density.
 
 The model is fitted on at most ``per_class`` labelled texts of each class; every text is scored whole.
 
@@ -26,7 +26,7 @@ from hashlib import blake2b
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tixlake.llm.shared import BoundedCache, in_fold, read_table, stored, worker_model
@@ -37,6 +37,8 @@ CODE = 16
 #: Steps of half a percent in the density of toxic words; the last has all higher ones.
 LEVELS = 10
 STEP = 0.005
+#: Within its level, a score rises by this part of the way to the next level's.
+WITHIN = 0.1
 #: So many words are added to the length of each text, so that one chance find in a short text weighs little.
 DOUBT = 50
 
@@ -80,23 +82,27 @@ class DensityMeter:
             code = _code(window)
             return len(ordinary.compress(code)) - len(toxic.compress(code))
 
-        self.gains = BoundedCache(gain, 100_000)
-        self.words = BoundedCache(lambda word: max(map(self.gains.__getitem__, windows(word))) >= model.least_gain, 100_000)
+        self.gains = BoundedCache(gain, 18_000_000)
+        self.words = BoundedCache(lambda word: max(map(self.gains.__getitem__, windows(word))) >= model.least_gain, 18_000_000)
 
-    def level(self, text: str | None) -> int:
+    def density(self, text: str | None) -> float:
         words = WORDS.findall((text or "").lower())
-        return min(LEVELS, int(sum(map(self.words.__getitem__, words)) / (len(words) + DOUBT) / STEP))
+        return sum(map(self.words.__getitem__, words)) / (len(words) + DOUBT)
 
 
-def _level(text_col: str, model: Model):
+def _density(text_col: str, model: Model) -> Column:
     if not model.toxic or not model.ordinary:
-        return F.lit(0)
+        return F.lit(0.0)
 
-    @F.pandas_udf("int")
-    def level(texts: pd.Series) -> pd.Series:
-        return texts.map(worker_model(DensityMeter, model).level).astype("int32")
+    @F.pandas_udf("double")
+    def density(texts: pd.Series) -> pd.Series:
+        return texts.map(worker_model(DensityMeter, model).density).astype("float64")
 
-    return level(text_col)
+    return density(text_col)
+
+
+def _level(density: Column) -> Column:
+    return F.least(F.floor(density / STEP), F.lit(LEVELS)).cast("int")
 
 
 def _window_counts(texts: DataFrame) -> DataFrame:
@@ -154,7 +160,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 8000, toxic_windows
     # Each sampled text stands for as many labelled ones, so that scores follow the share of toxic texts among all.
     stands_for = {r["label"]: max(1.0, r["n"] / per_class) for r in by_hash.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     found = {(r["label"], r["level"]): r["n"] * stands_for[r["label"]] for r in
-             sample.where("held").groupBy("label", _level("text", model).alias("level"))
+             sample.where("held").groupBy("label", _level(_density("text", model)).alias("level"))
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     # One text more at each level, toxic to a growing part, keeps ranks apart where the sample shows no difference.
     toxic = [found.get((1, k), 0) + k / LEVELS for k in range(LEVELS + 1)]
@@ -164,8 +170,14 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 8000, toxic_windows
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score`` from 0 to 1 and ``predicted``, 1 from a score of 0.5."""
-    by_level = F.array(*map(F.lit, model.scores))
-    return (docs.withColumn("score", F.get(by_level, _level(text_col, model)))
+    by_level = F.array(*map(F.lit, [*model.scores, 1.0 if any(model.scores) else 0.0]))
+    level, density = F.col("_level"), F.col("_density")
+    base = F.get(by_level, level)
+    # The last level reaches up to a density of 1.
+    width = F.when(level == LEVELS, 1 - LEVELS * STEP).otherwise(STEP)
+    inside = WITHIN * (F.get(by_level, level + 1) - base) * (density - level * STEP) / width
+    return (docs.withColumn("_density", _density(text_col, model)).withColumn("_level", _level(density))
+            .withColumn("score", F.greatest(base, F.least(base + inside, F.lit(1.0)))).drop("_density", "_level")
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 

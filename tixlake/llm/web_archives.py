@@ -11,7 +11,8 @@ Reading: a payload can hold the very line that starts a record, so a start is on
 3. Files whose candidates are all on the chain are done: the scan has taken their digests. Only files
    with false starts are read again, and the pieces of their broken records are joined up.
 
-What step 2 groups is a few numbers per record of one archive file.
+What step 2 groups is a few numbers per record of one archive file. Archives of every version 1.x are read; a
+file that doesn't begin with a record is an error.
 
 Rules for odd rows: a NULL payload counts as empty and a NULL URL leaves its header empty. Without an id,
 a page gets a record without one and is revisited only if no equal page has an id. Rows that share
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 
 from tixlake.llm.shared import read_table, scratch_path, stored
 
-START = "WARC/1.1\r\n"
+#: What starts a record, up to the minor version.
+START = "WARC/1."
+VERSION = "1\r\n"
 BREAK = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -58,7 +61,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 1000, date: str = "
     reference = F.when(revisit, _lines(("WARC-Refers-To", _record_id(F.col("kept"), F.col("digest"))),
                                        ("WARC-Profile", F.lit(PROFILE)))).otherwise("")
     record = F.concat(
-        F.lit(START), _lines(("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        F.lit(START + VERSION), _lines(("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
                              ("WARC-Record-ID", _record_id(F.col("id"), F.col("digest"))), ("WARC-Date", F.lit(date)),
                              ("WARC-Target-URI", url), ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))),
         reference, _lines(("Content-Type", F.lit("application/http;msgtype=response")), ("Content-Length", block_bytes)),
@@ -85,13 +88,16 @@ def _parsed(pieces: DataFrame) -> DataFrame:
     data = F.col("piece").cast("binary")
     rows = pieces.withColumns({"n": F.octet_length("piece").cast("long"), "head": head})
     rows = rows.withColumns({"body_at": F.octet_length("head") + 2, "body": field("Content-Length").try_cast("long")})
-    # The HTTP header ends at the next empty line; its text is short and plain.
-    http = F.instr(F.substring("piece", F.char_length("head") + 3, F.lit(65536)), BREAK)
-    rows = rows.withColumn("payload_at", F.when(http > 0, F.col("body_at") + http + 3).otherwise(F.col("body_at")))
+    # An HTTP message has a header of its own, up to the next empty line; other blocks are all payload.
+    first = F.char_length("head") + 3
+    http = F.when(field("Content-Type").ilike("application/http%"), F.call_function("locate", F.lit(BREAK), F.col("piece"), first))
+    rows = rows.withColumn("payload_at", F.col("body_at") + F.when(
+        http > 0, F.octet_length(F.substring("piece", first, http - first + len(BREAK)))).otherwise(0))
     payload = F.substring(data, (F.col("payload_at") + 1).cast("int"),
                           (F.col("body_at") + F.col("body") - F.col("payload_at")).cast("int"))
     return rows.select(
-        "file", "part", "row", "n", (F.lit(len(START)) + F.col("body_at") + F.col("body") + len(BREAK)).alias("length"),
+        "file", "part", "row", "n",
+        F.when(F.col("piece").rlike(r"\A\d\r\n"), F.lit(len(START)) + F.col("body_at") + F.col("body") + len(BREAK)).alias("length"),
         field("WARC-Type").alias("record_type"), field("WARC-Record-ID").alias("record_id"),
         field("WARC-Refers-To").alias("refers_to"), F.octet_length(payload).cast("long").alias("payload_bytes"),
         F.sha1(payload).alias("payload_digest"))
@@ -120,6 +126,8 @@ def _chained(candidates: DataFrame) -> DataFrame:
     def chain(table: pa.Table) -> pa.Table:
         table = table.sort_by([("part", "ascending"), ("row", "ascending")])
         # The text before a file's first start is a piece as well, an empty one.
+        if table["n"][0].as_py():
+            raise ValueError(f"{table['file'][0]} doesn't begin with a record")
         after = np.cumsum(table["n"].to_numpy() + len(START))
         table, starts = table.slice(1), after[:-1] - len(START)
         if table.num_rows == 0:
