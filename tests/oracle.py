@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["ticket_sales", "listing", "ticket_users", "performances", "category", "tbldate",
-          "venue", "raw_lines"]
+          "venue", "raw_lines", "user_changes"]
 
 
 def duck(tables_dir: str):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.fixtures import write_raw_zone
-from tixlake.plans import ingest
+from tixlake.plans import ingest, reconcile
 from tixlake.schemas import INGEST_ORDER, TableSpec, spec
 from tixlake.sources.contracts import contract_violations, table_violations
 from tixlake.sources.delimited import csv_text_scan, csv_typed_scan, numbered_lines
@@ -152,21 +152,62 @@ def test_duplicate_table_names_are_rejected(spark, workdir):
         ingest.raw_to_trusted(spark, workdir, workdir, specs=[spec("sales"), spec("sales")])
 
 
-def test_resumable_ingest_survives_stops(spark, workdir):
+def test_resumable_ingest_survives_stops(spark, workdir, monkeypatch):
     raw = write_raw_zone(workdir)
     trusted = os.path.join(workdir, "trusted")
     ingest.raw_to_trusted_resumable(spark, raw, trusted, specs=INGEST_ORDER[:3])
-    # Stopped after the fourth table's write committed, before its load was recorded.
-    csv_typed_scan(spark, os.path.join(raw, "listing"), spec("listing")).write.parquet(
-        os.path.join(trusted, "listing", "load_id=stopped"))
-    # Stopped during the fifth table's write: only staging files exist.
-    os.makedirs(os.path.join(trusted, "sales", "load_id=stopped2", "_temporary", "0"))
+    note, write = ingest._note, ingest.write_parquet
+
+    def stop_before_the_record(spark, log_root, table, rows):
+        if rows is not None:
+            raise OSError("stopped")
+        note(spark, log_root, table, rows)
+
+    def stop_during_the_write(df, path, **options):
+        write(df, path, **options)
+        os.remove(os.path.join(path, "_SUCCESS"))
+        os.makedirs(os.path.join(path, "_temporary", "0"))
+        raise OSError("stopped")
+    for name, stop in (("_note", stop_before_the_record), ("write_parquet", stop_during_the_write)):
+        with monkeypatch.context() as m:
+            m.setattr(ingest, name, stop)
+            with pytest.raises(ingest.IngestError, match="listing"):
+                ingest.raw_to_trusted_resumable(spark, raw, trusted)
     ingest.raw_to_trusted_resumable(spark, raw, trusted)
     out = {r.table_name: r.row_count for r in ingest.raw_to_trusted_resumable(spark, raw, trusted).collect()}
-    counts = {s.name: ingest.read_loaded(spark, trusted, s.name).count() for s in INGEST_ORDER}
-    assert counts == out == {"category": 2, "tbldate": 2, "event": 4, "listing": 3, "sales": 7,
-                             "user": 3, "venue": 2}
-    assert ingest.read_loaded(spark, trusted, "sales").columns == spec("sales").columns
+    tables = {s.name: spark.read.parquet(os.path.join(trusted, s.name)) for s in INGEST_ORDER}
+    assert {n: df.count() for n, df in tables.items()} == out == {
+        "category": 2, "tbldate": 2, "event": 4, "listing": 3, "sales": 7, "user": 3, "venue": 2}
+    assert tables["sales"].columns == spec("sales").columns
+
+
+def test_resumable_ingest_leaves_tables_of_others_alone(spark, workdir):
+    raw = write_raw_zone(workdir)
+    trusted = os.path.join(workdir, "trusted")
+    ingest.raw_to_trusted(spark, raw, trusted)
+    with pytest.raises(ingest.IngestError, match="already holds files"):
+        ingest.raw_to_trusted_resumable(spark, raw, trusted)
+    assert spark.read.parquet(os.path.join(trusted, "category")).count() == 2
+
+
+def test_quarantine_skips_blank_lines_and_reads_exponents(spark, workdir):
+    _write(os.path.join(workdir, "raw"), "probe", " \t\n\ni|s|b|f\n\t\n1|a|true|1e3\n2|b|true|1e\n3|c|false|-2.5E-1\n")
+    out = ingest.ingest_with_quarantine(spark, os.path.join(workdir, "raw"), os.path.join(workdir, "trusted"),
+                                        os.path.join(workdir, "quarantine"), specs=[MALFORMED_SPEC])
+    assert {r.line_no: r.status for r in out.collect()} == {5: "good", 6: "bad", 7: "good"}
+
+
+def test_every_raw_line_is_accounted_for(spark, workdir):
+    raw, trusted = os.path.join(workdir, "raw"), os.path.join(workdir, "trusted")
+    _write(raw, "probe", " \t\n I |s|B|f\n1|a|true|1\n\nx|b\n")
+    with open(os.path.join(raw, "probe", "part-1.txt"), "w") as f:
+        f.write("7|no header|true|1\n8|b|true|1\n")
+    ingest.raw_to_trusted(spark, raw, trusted, specs=[MALFORMED_SPEC])
+    account = reconcile.reconcile_raw_and_trusted(spark, raw, trusted, [MALFORMED_SPEC]).collect()
+    assert [tuple(r) for r in account] == [("probe", 2, 7, 2, 1, 1, 3)]
+    spark.read.parquet(os.path.join(trusted, "probe")).limit(1).write.mode("append").parquet(os.path.join(trusted, "probe"))
+    with pytest.raises(reconcile.UnaccountedLines, match="probe"):
+        reconcile.reconcile_raw_and_trusted(spark, raw, trusted, [MALFORMED_SPEC])
 
 
 def test_inferred_ingest_truncates_commission(spark, workdir):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import write_raw_zone
 from tixlake.operators import merges
-from tixlake.plans import refresh
+from tixlake.plans import erasure, refresh
 from tixlake.sources import catalog
 from tixlake.sources.contracts import versioned_schema_scan
 from tixlake.sources.parquet import compact_folder, data_files
@@ -114,3 +115,57 @@ def test_full_refresh_over_inferred_ingest(spark, workdir):
     assert out["trusted/sales"] == ("trusted", 7)
     assert out["sales_by_category"] == ("mart", 11)
     assert dict(spark.table("t_inferred.sales").dtypes)["commission"] == "bigint"
+
+
+def test_keyed_refresh_and_its_totals(spark, workdir):
+    raw = write_raw_zone(workdir)
+    refresh.run_full_refresh(spark, raw, os.path.join(workdir, "trusted"), db="t_keyed", mart_db="m_keyed", keyed=True)
+    assert not spark.catalog.tableExists("m_keyed.sales_by_date")
+    totals = refresh.keyed_mart_totals(spark, "m_keyed").collect()
+    for mart, bucket in (("sales_by_category_keyed", "bucket_catname"), ("sales_by_date_keyed", "bucket_month")):
+        rows = spark.table(f"m_keyed.{mart}").collect()
+        expected = {}
+        for r in rows:
+            n, amount = expected.get(r[bucket], (0, None))
+            expected[r[bucket]] = (n + 1, amount if r.sale_amount is None else r.sale_amount + (amount or 0))
+        assert {t.bucket: (t.row_count, t.sale_amount) for t in totals if t.mart == mart} == expected
+
+
+def _texts(folder):
+    """Every text value in every Parquet file below ``folder``, hidden ones included."""
+    found = set()
+    for path, _, files in os.walk(folder):
+        for name in files:
+            if name.endswith(".parquet"):
+                for column in pq.ParquetFile(os.path.join(path, name)).read().columns:
+                    found.update(v for v in column.to_pylist() if isinstance(v, str))
+    return found
+
+
+@pytest.mark.parametrize("stop_at", [None, "insert", "marts"])
+def test_erasure_leaves_no_trace_and_can_be_completed(spark, workdir, monkeypatch, stop_at):
+    raw, trusted, marts = write_raw_zone(workdir), os.path.join(workdir, "trusted"), os.path.join(workdir, "marts")
+    db, mart_db = f"t_erase_{stop_at}", f"m_erase_{stop_at}"
+    refresh.run_full_refresh(spark, raw, trusted, db=db, mart_db=mart_db, mart_location=marts)
+    before = {r.asDict()["userid"]: r for r in spark.table(f"{db}.user").collect()}
+    assert "Ada" in _texts(trusted) and "Ada Moss" in _texts(marts)
+    gone = spark.createDataFrame([(1,), (99,), (None,)], "userid int")
+
+    def run():
+        return erasure.erase_users(spark, gone, os.path.join(workdir, "work"), db, mart_db)
+    if stop_at:
+        def stop(*args, **kwargs):
+            if stop_at == "insert":  # the old files are gone, the new ones not there yet
+                spark.createDataFrame([], spark.table(f"{db}.user").schema).write.mode("overwrite").insertInto(f"{db}.user")
+            raise OSError("stopped")
+        with monkeypatch.context() as m:
+            m.setattr(erasure, "_put_back" if stop_at == "insert" else "build_marts", stop)
+            with pytest.raises(OSError):
+                run()
+    for _ in range(2):
+        after = {r.userid: r for r in run().collect()}
+        assert set(after) == set(before) and tuple(after[1]) == (1,) + (None,) * 17
+        assert all(after[i] == before[i] for i in before if i != 1)
+        assert not {"Ada", "Moss", "ada@example.com", "555-0101", "Ada Moss"} & (_texts(trusted) | _texts(marts) | _texts(os.path.join(workdir, "work")))
+        rows = spark.table(f"{mart_db}.sales_by_category").collect()
+        assert len(rows) == 11 and any(r.seller is None and r.sale_amount for r in rows)

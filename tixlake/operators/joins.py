@@ -8,8 +8,9 @@ repeat (which they do after any second load).
 The join strategy is left to Catalyst and adaptive execution: a side whose scan is below
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, a larger one is joined by
 sort-merge, and AQE switches to a broadcast at runtime when the real shuffle size is
-small. One event may hold a large share of all sales. Two joins on ``eventid`` share a
-shuffle, which AQE splits only with ``spark.sql.adaptive.forceOptimizeSkewedJoin=true``.
+small. One event may hold a large share of all sales: AQE splits the partition of such a key,
+as long as no second join needs the same partitioning. :func:`join_event_details` therefore adds
+all that is known of an event in one join.
 """
 
 from __future__ import annotations
@@ -58,6 +59,17 @@ def join_event(sales: DataFrame, event: DataFrame) -> DataFrame:
     return sales.join(event.select("eventid", "eventname"), "eventid", "left")
 
 
+def join_event_details(sales: DataFrame, event: DataFrame, category: DataFrame) -> DataFrame:
+    """:func:`join_event` and :func:`join_category` in one: each event row with each of its categories.
+
+    The lookup is put together by a null-safe join, which spreads it differently from what the join with the
+    sales needs. So that join shuffles both its sides, as AQE requires for splitting a partition.
+    """
+    categories = distinct_event_categories(event, category).withColumnRenamed("eventid", "_eventid")
+    lookup = event.select("eventid", "eventname").join(categories, F.col("eventid").eqNullSafe(F.col("_eventid"))).drop("_eventid")
+    return sales.join(lookup, "eventid", "left")
+
+
 def join_date(sales: DataFrame, tbldate: DataFrame, columns=("caldate",)) -> DataFrame:
     """Add calendar fields of the *sale's* day (its ``dateid``)."""
     return sales.join(tbldate.select("dateid", *columns), "dateid", "left")

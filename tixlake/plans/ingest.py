@@ -21,16 +21,19 @@ from pyspark.sql.utils import AnalysisException
 
 from tixlake.functions.columns import truncate_commission
 from tixlake.schemas import INGEST_ORDER, TableSpec, check_unique_names
-from tixlake.sources.contracts import type_ok
+from tixlake.sources.contracts import EXPONENT_NUMBER_TEXT, type_ok
 from tixlake.sources.delimited import (csv_inferred_scan, csv_typed_scan, numbered_lines,
                                        parse_typed, split_fields)
-from tixlake.sources.parquet import write_parquet
+from tixlake.sources.parquet import data_files, write_parquet
 from tixlake.sources.tables import join_path
 
 log = logging.getLogger(__name__)
 
 RESULT_SCHEMA = "table_name string, row_count bigint"
 
+#: Lines without fields, which every ingest skips.
+BLANK_LINE = r"^[\t ]*\z"
+
 
 class IngestError(RuntimeError):
     """An ingest step failed; the message names the table."""
@@ -74,63 +77,67 @@ def raw_to_trusted(spark: SparkSession, raw_root: str, trusted_root: str,
 # --- resumable ingest -------------------------------------------------------------------
 
 LOG_FOLDER = "_ingest_log"
-LOAD_COLUMN = "load_id"
+LOG_SCHEMA = "table_name string, row_count bigint"
 
 
-def _completed(spark: SparkSession, log_root: str) -> dict[str, tuple[int, str]]:
+def _noted(spark: SparkSession, log_root: str) -> dict[str, int | None]:
+    """Tables that the ingest has started, with their rows once they are complete."""
     try:
-        rows = spark.read.schema("table_name string, row_count bigint, load_id string").json(log_root).collect()
+        rows = spark.read.schema(LOG_SCHEMA).json(join_path(log_root, "entry-*")).collect()
     except AnalysisException:
         return {}
-    return {r.table_name: (r.row_count, r.load_id) for r in rows}
+    return {r.table_name: r.row_count for r in sorted(rows, key=lambda r: r.row_count is not None)}
+
+
+def _holds_files(spark: SparkSession, folder: str) -> bool:
+    try:
+        return bool(data_files(spark, folder))
+    except AnalysisException:  # no such folder, or nothing in it
+        return False
+
+
+def _note(spark: SparkSession, log_root: str, table: str, rows: int | None) -> None:
+    # A folder for each entry: what a stopped write leaves behind never joins a later one.
+    entry = spark.createDataFrame([(table, rows)], LOG_SCHEMA)
+    entry.coalesce(1).write.json(join_path(log_root, f"entry-{uuid.uuid4().hex}"))
 
 
 def raw_to_trusted_resumable(spark: SparkSession, raw_root: str, trusted_root: str,
                              specs: Sequence[TableSpec] = INGEST_ORDER,
                              num_files: int | None = None) -> DataFrame:
-    """An ingest that can be stopped at any point and started again with the same arguments.
-
-    Each attempt at a table writes a new load folder ``<trusted>/<table>/load_id=<id>/``
-    (with its own commit staging), and only after that write commits is the load
-    recorded in ``<trusted>/_ingest_log/``. A restart skips recorded tables and writes
-    a fresh load for the others; loads that were never recorded (a stop during the
-    write, or between the write and its record) stay on disk but are not part of the
-    table: :func:`read_loaded` returns the recorded load only. So each table holds
-    exactly one copy of its raw rows, nothing is appended twice and nothing is deleted.
+    """An ingest into an empty zone that can be stopped at any point and started again with the same arguments.
+
+    ``<trusted>/_ingest_log/`` notes each table before its first write and again, with its
+    row count, once the write has committed. A restart skips complete tables and writes
+    the others anew in place of what a stopped attempt left, so every ``<trusted>/<table>/``
+    ends with exactly one copy of its raw rows. A folder that holds files before this
+    ingest has started its table is an error, as it isn't this ingest's to replace.
     Returns ``(table_name, row_count)`` for every table.
     """
     check_unique_names(specs)
     log_root = join_path(trusted_root, LOG_FOLDER)
-    done = _completed(spark, log_root)
-    load_id = uuid.uuid4().hex
+    noted = _noted(spark, log_root)
     out = []
     for spec in specs:
-        if spec.name in done:
+        n = noted.get(spec.name)
+        folder = join_path(trusted_root, spec.name)
+        if n is not None:
             log.info("skipping %s: completed earlier", spec.name)
-            out.append((spec.name, done[spec.name][0]))
-            continue
-        folder = join_path(trusted_root, spec.name, f"{LOAD_COLUMN}={load_id}")
-        try:
-            df = csv_typed_scan(spark, join_path(raw_root, spec.name), spec)
-            n = write_parquet(df, folder, mode="errorifexists", num_files=num_files)
-        except Exception as e:
-            raise IngestError(spec.name, e) from e
-        marker = spark.createDataFrame([(spec.name, n, load_id)],
-                                       "table_name string, row_count bigint, load_id string")
-        marker.coalesce(1).write.mode("append").json(log_root)
+        else:
+            try:
+                if spec.name not in noted:
+                    if _holds_files(spark, folder):
+                        raise FileExistsError(f"{folder} already holds files")
+                    _note(spark, log_root, spec.name, None)
+                n = write_parquet(csv_typed_scan(spark, join_path(raw_root, spec.name), spec), folder,
+                                  mode="overwrite", num_files=num_files)
+                _note(spark, log_root, spec.name, n)
+            except Exception as e:
+                raise IngestError(spec.name, e) from e
         out.append((spec.name, n))
     return spark.createDataFrame(out, RESULT_SCHEMA)
 
 
-def read_loaded(spark: SparkSession, trusted_root: str, table: str) -> DataFrame:
-    """The recorded load of a table written by :func:`raw_to_trusted_resumable`."""
-    done = _completed(spark, join_path(trusted_root, LOG_FOLDER))
-    if table not in done:
-        raise KeyError(f"table {table!r} has no completed load")
-    df = spark.read.parquet(join_path(trusted_root, table))
-    return df.where(F.col(LOAD_COLUMN) == done[table][1]).drop(LOAD_COLUMN)
-
-
 # --- inferred ingest --------------------------------------------------------------------
 
 def raw_to_trusted_inferred(spark: SparkSession, raw_root: str, trusted_root: str,
@@ -175,9 +182,9 @@ def classify_lines(spark: SparkSession, raw_root: str, spec: TableSpec,
                    relative_to: str | None = None) -> DataFrame:
     """Each considered line of a raw table with ``status`` 'good' or 'bad' and its parsed row.
 
-    Considered lines are all lines but each file's first and empty lines. A line is bad
+    Considered lines are all that aren't blank, but for the first of each file. A line is bad
     when its field count (after quoting) differs from the schema's, or when a non-empty
-    field does not match its type. ``file_path`` is made relative to ``relative_to``
+    field does not match its type; numbers may have an exponent. ``file_path`` is made relative to ``relative_to``
     when given.
     """
     lines = numbered_lines(spark, join_path(raw_root, spec.name))
@@ -188,12 +195,14 @@ def classify_lines(spark: SparkSession, raw_root: str, spec: TableSpec,
             "file_path",
             F.when(local.startswith(prefix), F.expr(f"substr(regexp_replace(file_path, '^file:/+', '/'), {len(prefix) + 1})"))
             .otherwise(F.col("file_path")))
-    lines = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    lines = lines.where(~F.col("line").rlike(BLANK_LINE))
+    headers = lines.groupBy("file_path").agg(F.min("line_no").alias("_header"))
+    lines = lines.join(headers, "file_path").where(F.col("line_no") > F.col("_header"))
     parsed = lines.withColumn("_f", split_fields(F.col("line"), spec))
     checks = [field_count(F.col("line"), spec.sep) == len(spec.columns)]
     for fld in spec.schema.fields:
         v = F.col(f"_f.`{fld.name}`")
-        checks.append(v.isNull() | (v == "") | type_ok(v, fld.dataType))
+        checks.append(v.isNull() | (v == "") | type_ok(v, fld.dataType, EXPONENT_NUMBER_TEXT))
     good = checks[0]
     for c in checks[1:]:
         good = good & c

@@ -15,7 +15,7 @@ the mart needs before its join so scans read only those columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,36 +31,35 @@ CATEGORY_MART_COLUMNS = [
 DATE_MART_COLUMNS = CATEGORY_MART_COLUMNS + ["year", "month"]
 
 
-def sales_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
+def sales_wide(tables: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """The seven-way left join behind both marts, before the final projection.
 
     Carries every column either mart needs (including the calendar ``year`` and
-    ``month``), so one materialization can feed both marts. The two joins on
-    ``eventid`` are adjacent, so when they are sort-merge joins the second reuses the
-    first one's partitioning instead of shuffling the sales again. Per-row work on a
-    dimension (the calendar day parse, the full names) is done on the dimension side,
-    once per dimension row rather than once per sale.
+    ``month``), so one materialization can feed both marts, and the ``keep`` columns of the
+    sales. Event names and categories are joined to each other first, so the sales are joined
+    on ``eventid`` once, and adaptive execution can split an event that holds many of them.
+    Per-row work on a dimension (the calendar day parse, the full names) is done on the
+    dimension side, once per dimension row rather than once per sale.
     """
     sales, listing, user, event, tbldate, category = require(tables, *MART_ROLES)
     facts = sales.select("listid", "sellerid", "buyerid", "eventid", "dateid",
-                         "qtysold", "pricepaid", "commission")
-    cat = J.distinct_event_categories(event, category)
+                         "qtysold", "pricepaid", "commission", *keep)
     out = J.join_listing(facts, listing)
     out = J.join_seller(out, user)
     out = J.join_buyer(out, user)
-    out = J.join_event(out, event)
-    out = J.join_category(out, cat)
+    out = J.join_event_details(out, event, category)
     days = tbldate.select("dateid", calendar_date("caldate").alias("caldate"), "year", "month")
     out = J.join_date(out, days, columns=("caldate", "year", "month"))
     return out
 
 
-def project_sale_columns(wide: DataFrame, with_date_parts: bool = False, strict: bool = True) -> DataFrame:
+def project_sale_columns(wide: DataFrame, with_date_parts: bool = False, strict: bool = True,
+                         keep: Sequence[str] = ()) -> DataFrame:
     """Select, compute and order the mart columns from :func:`sales_wide` rows.
 
     With ``strict`` (the default) a money value too large for its decimal type fails
     the job, as the marts' exact measures cannot hold it; with ``strict=False`` such a
-    measure is NULL instead (``money_precision_risks`` lists those sales).
+    measure is NULL instead (``money_precision_risks`` lists those sales). ``keep`` columns follow.
     """
     cols = [
         F.col("caldate"),
@@ -74,7 +73,7 @@ def project_sale_columns(wide: DataFrame, with_date_parts: bool = False, strict:
     ]
     if with_date_parts:
         cols += [F.col("year"), F.col("month")]
-    return wide.select(*cols)
+    return wide.select(*cols, *keep)
 
 
 def sales_by_category(tables: Mapping[str, DataFrame], strict: bool = True) -> DataFrame:

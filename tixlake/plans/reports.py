@@ -11,14 +11,16 @@ sort. Each report also carries an independent SQL statement of what it computes.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tixlake.functions.columns import money_total, valid_date, valid_timestamp
+from tixlake.functions.columns import commission_percent, money, money_total, sale_amount, valid_date, valid_timestamp
 from tixlake.functions.sql import date_sql, money_sql, ts_sql
+from tixlake.operators.joins import distinct_event_categories
 from tixlake.operators.ranking import dense_rank_desc
-from tixlake.plans.marts import sales_by_category, sales_by_date
-from tixlake.sources.tables import MART_ROLES, read_role, read_roles
+from tixlake.sources.tables import MART_ROLES, read_role, read_roles, require
 
 
 def _ranked(top: DataFrame, order_cols, rank_name: str = "rank") -> DataFrame:
@@ -609,6 +611,59 @@ def revenue_by_month(mart: DataFrame) -> DataFrame:
         F.sum("commission").alias("commission_total"))
 
 
+def counted_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each sale with ``mart_rows``, the rows that it has in the date mart; no row is repeated for it.
+
+    A repeated key multiplies a sale's mart rows, so each lookup table is reduced to one count per key first.
+    """
+    sales, listing, user, event, tbldate = require(tables, "sales", "listing", "user", "event", "tbldate")
+
+    def counts(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(name)).agg(F.count(F.lit(1)).alias(f"_{name}"))
+
+    lookups = {"listid": counts(listing, "listid", "listid"), "sellerid": counts(user, "userid", "sellerid"),
+               "buyerid": counts(user, "userid", "buyerid"), "eventid": counts(event, "eventid", "eventid"),
+               "dateid": counts(tbldate, "dateid", "dateid")}
+    rows, times = sales, F.lit(1).cast("long")
+    for key, lookup in lookups.items():
+        rows = rows.join(lookup, key, "left")
+        times = times * F.coalesce(f"_{key}", F.lit(1))
+    return rows.select(*sales.columns, times.alias("mart_rows"))
+
+
+def _mart_totals(rows: DataFrame, *keys: str, percent: bool = False) -> DataFrame:
+    """Mart totals from sales that stand for ``mart_rows`` rows each."""
+    times = F.col("mart_rows").cast("decimal(18,0)")
+    rate = commission_percent("commission", "pricepaid", "qtysold")
+    totals = [F.sum("mart_rows").alias("sale_rows"), F.sum(F.col("qtysold") * F.col("mart_rows")).alias("tickets"),
+              F.sum((sale_amount("pricepaid", "qtysold") * times).cast("decimal(28,2)")).cast("decimal(30,2)").alias("amount"),
+              F.sum((money("commission") * times).cast("decimal(28,2)")).cast("decimal(18,2)").alias("commission_total")]
+    if percent:
+        totals.append(F.try_divide(F.sum((rate * times).cast("decimal(28,2)")).cast("double"),
+                                   F.sum(F.when(rate.isNotNull(), F.col("mart_rows")))).alias("avg_commission_prcnt"))
+    return rows.groupBy(*keys).agg(*totals)
+
+
+def revenue_by_category_counted(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`revenue_by_category` of the category mart, without writing out its repeated rows."""
+    categories = distinct_event_categories(*require(tables, "event", "category")).where("eventid IS NOT NULL")
+    return _mart_totals(counted_sales(tables).join(categories, "eventid", "left"), "catgroup", "catname", percent=True)
+
+
+def revenue_by_month_counted(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`revenue_by_month` of the date mart, without writing out its repeated rows.
+
+    A day that the calendar holds twice may belong to two months, so its rows are joined as they are.
+    """
+    days = tables["tbldate"].select("dateid", "year", "month")
+    once = dict(tables) | {"tbldate": tables["tbldate"].dropDuplicates(["dateid"])}
+    categories = (distinct_event_categories(*require(tables, "event", "category")).where("eventid IS NOT NULL")
+                  .groupBy("eventid").agg(F.count(F.lit(1)).alias("_categories")))
+    rows = (counted_sales(once).join(categories, "eventid", "left").join(days, "dateid", "left")
+            .withColumn("mart_rows", F.col("mart_rows") * F.coalesce("_categories", F.lit(1))))
+    return _mart_totals(rows, "year", "month")
+
+
 def _mart_sql_view(mart_sql: str) -> str:
     return f"WITH mart AS ({mart_sql})"
 
@@ -737,8 +792,8 @@ def user_like_counts_at(spark: SparkSession, d: str) -> DataFrame:
 
 
 def revenue_by_category_at(spark: SparkSession, d: str) -> DataFrame:
-    return revenue_by_category(sales_by_category(read_roles(spark, d, MART_ROLES)))
+    return revenue_by_category_counted(read_roles(spark, d, MART_ROLES))
 
 
 def revenue_by_month_at(spark: SparkSession, d: str) -> DataFrame:
-    return revenue_by_month(sales_by_date(read_roles(spark, d, MART_ROLES)))
+    return revenue_by_month_counted(read_roles(spark, d, MART_ROLES))

@@ -26,6 +26,7 @@ from tixlake.sources.tables import join_path
 
 INT_TEXT = r"^[+-]?[0-9]+\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+EXPONENT_NUMBER_TEXT = NUMBER_TEXT.replace(r"\z", r"([eE][+-]?[0-9]+)?\z")
 BOOLEAN_TEXT = r"(?i)^(true|false)\z"
 # Unicode White_Space characters, as a regex class.
 WHITE_SPACE = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -40,13 +41,13 @@ def versioned_schema_scan(spark: SparkSession, path: str, version: T.StructType)
     return spark.read.schema(version).parquet(path)
 
 
-def type_ok(field, data_type: T.DataType):
+def type_ok(field, data_type: T.DataType, number_text: str = NUMBER_TEXT):
     """Whether a non-empty text value matches a declared type (text always does)."""
     if isinstance(data_type, (T.IntegerType, T.LongType)):
         lo, hi = (-(2 ** 31), 2 ** 31 - 1) if isinstance(data_type, T.IntegerType) else (-(2 ** 63), 2 ** 63 - 1)
         return field.rlike(INT_TEXT) & field.try_cast("decimal(38,0)").between(lo, hi)
     if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return field.rlike(NUMBER_TEXT)
+        return field.rlike(number_text)
     if isinstance(data_type, T.BooleanType):
         return field.rlike(BOOLEAN_TEXT)
     return F.lit(True)

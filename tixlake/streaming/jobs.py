@@ -152,6 +152,23 @@ def stream_event_totals(sales: DataFrame) -> DataFrame:
                  money_total("pricepaid").alias("amount")))
 
 
+def stream_listing_balance(listings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per ``listid`` the tickets ``offered`` and ``sold`` so far, from both streams as they arrive.
+
+    Rows of one stream that are equal in all columns count once. Each change of a listing gives its new
+    balance, so a later row can also take back that a listing was oversold.
+    """
+    rows = (listings.withColumn("_stream", F.lit("listing"))
+            .unionByName(sales.withColumn("_stream", F.lit("sales")), allowMissingColumns=True))
+    return (rows.where(F.col("listid").isNotNull()).dropDuplicates()
+            .groupBy("listid").agg(F.max("numtickets").alias("offered"), F.sum("qtysold").alias("sold")))
+
+
+def oversold_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Listings that have sold more than they offered, from the changelog of :func:`stream_listing_balance`."""
+    return latest_by_key(spark, path, ["listid"]).where("sold > offered").select("listid", "offered", "sold")
+
+
 def stream_dedupe(sales: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each distinct row once (all columns compared, NULL equal to NULL).
 
