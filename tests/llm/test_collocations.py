@@ -47,9 +47,10 @@ def rows():
     return [(t, rng.choice(["en", "en", "fr", None])) for t in texts + texts[50:90]]
 
 
-@pytest.mark.parametrize("least, shards, held", [(5, 2, 4_000_000), (12, 3, 500)])
+@pytest.mark.parametrize("least, shards, held", [(5, 2, 48_000_000), (12, 3, 500)])
 def test_phrases(spark, rows, monkeypatch, least, shards, held):
-    monkeypatch.setattr(co, "HELD_WORDS", held)
+    monkeypatch.setattr(co, "HELD_BYTES", held)
+    monkeypatch.setattr(co, "SPLIT_BYTES", held // 3)
     df = spark.createDataFrame([(i, t, lang, "p", 0) for i, (t, lang) in enumerate(rows)], SCHEMA).repartition(4)
     assert sorted(map(tuple, co.collocations(df, least=least, top=50, shards=shards).collect())) == plain(rows, least, 50)
 

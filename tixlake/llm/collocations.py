@@ -34,27 +34,20 @@ TOP = 2000
 SHARDS = 2
 MOST_SLOTS = 1 << 26
 SLICE = 1 << 16
-#: Words, and bytes of distinct words, that a task holds before it passes on its counts.
-HELD_WORDS = 4_000_000
-HELD_BYTES = 32_000_000
+#: Bytes of folded text that a task holds before it passes on its counts, and that it splits at once.
+HELD_BYTES = 48_000_000
+SPLIT_BYTES = 16_000_000
 
-#: A-Z become a-z; the marks that end a piece become line ends.
-FOLDED = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
-BREAK = b"\xff"  # stands for the end of a piece; UTF-8 has no such byte
+#: A-Z become a-z; the marks that end a piece become full stops, each of which is then a word of its own.
+FOLDED = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+BREAK = "."
 SCHEMA = "lang string, phrase string, size int, until int, n long"
 
 
-class Vocabulary(dict):
-    """Numbers words in order of appearance; number 0 is the end of a piece."""
-
-    def __init__(self):
-        super().__init__({BREAK: 0})
-        self.bytes = 0
-
-    def __missing__(self, word: bytes) -> int:
-        self.bytes += len(word) + 100
-        self[word] = len(self)
-        return self[word]
+def split_words(texts: list[str]) -> pa.StringArray:
+    """The words of all texts in order, with a full stop wherever a piece ends."""
+    folded = "\n".join([*texts, ""]).encode().translate(FOLDED).replace(b".", b" . ").strip()
+    return pc.ascii_split_whitespace(pa.array([folded], pa.string())).flatten()
 
 
 def _extended(h: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -74,17 +67,21 @@ def _hash_of(lang: str, phrase: str) -> int:
     return int(h[0])
 
 
-def _phrase_counts(words: Vocabulary, ids: np.ndarray, lang: str, reached: np.ndarray, scan: int, shards: int) -> Iterator[tuple]:
-    """``(phrases, size, until, counts)`` of all phrases in ``ids`` that take part in ``scan``."""
-    texts = pa.array([w if i else b"" for i, w in enumerate(words)], pa.binary()).cast(pa.string())
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def _phrase_counts(text: pa.ChunkedArray, lang: str, reached: np.ndarray, scan: int, shards: int) -> Iterator[tuple]:
+    """``(phrases, size, until, counts)`` of all phrases in ``text`` that take part in ``scan``."""
+    coded = text.combine_chunks().dictionary_encode()
+    words, ids = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
+    spelled = words.to_pylist()
+    end = spelled.index(BREAK)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in spelled), np.uint64, len(words))
     if scan <= shards:
         n = np.bincount(ids, minlength=len(words))
-        n[0] = n[1:].sum()  # the empty phrase counts all words
-        yield texts, np.minimum(np.arange(len(n)), 1), np.full(len(n), shards), n
+        word = np.arange(len(words)) != end
+        yield words.filter(pa.array(word)), np.ones(word.sum(), np.int32), np.full(word.sum(), shards), n[word]
+        yield pa.array([""]), np.zeros(1, np.int32), np.full(1, shards), n[word].sum(keepdims=True)  # all words
     single = _extended(np.full(len(words), xxhash.xxh64_intdigest(lang.encode()), np.uint64), hashes)
     since = reached[_slots(single, len(reached))]
-    since[0] = 0
+    since[end] = 0
     at = np.flatnonzero(since[ids])  # where frequent phrases begin, since which scan they are known, and their hashes
     since, h = since[ids[at]], single[ids[at]]
     for size in range(2, LONGEST + 1):
@@ -98,7 +95,7 @@ def _phrase_counts(words: Vocabulary, ids: np.ndarray, lang: str, reached: np.nd
                 code = np.unique(code, return_inverse=True)[1]
             code = code * len(words) + ids[starts + k]
         _, first, n = np.unique(code, return_index=True, return_counts=True)
-        parts = [texts.take(pa.array(ids[starts[first] + k])) for k in range(size)]
+        parts = [words.take(pa.array(ids[starts[first] + k])) for k in range(size)]
         yield pc.binary_join_element_wise(*parts, " "), np.full(len(n), size), since[open_][first].astype(np.int64) + shards, n
         since = reached[_slots(h, len(reached))]
         frequent = since > 0
@@ -110,26 +107,32 @@ def scan_shard(shard: DataFrame, reached: np.ndarray, scan: int, shards: int) ->
     table = shard.sparkSession.sparkContext.broadcast(reached)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, tuple[Vocabulary, list]] = {}
-        n_held = 0
+        held: dict[str, list[pa.StringArray]] = {}
+        waiting: dict[str, list[str]] = {}
+        n_held = n_waiting = 0
+
+        def split() -> None:
+            for lang, texts in waiting.items():
+                held.setdefault(lang, []).append(split_words(texts))
+            waiting.clear()
 
         def passed_on() -> Iterator[pa.RecordBatch]:
-            for lang, (words, parts) in held.items():
-                for phrases, size, until, n in _phrase_counts(words, np.concatenate(parts), lang, table.value, scan, shards):
+            split()
+            while held:
+                lang, parts = held.popitem()
+                for phrases, size, until, n in _phrase_counts(pa.chunked_array(parts), lang, table.value, scan, shards):
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, pa.array(size, pa.int32()),
                                                       pa.array(until, pa.int32()), pa.array(n, pa.int64())], ["lang", "phrase", "size", "until", "n"])
-            held.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if lang not in held:
-                    held[lang] = Vocabulary(), []
-                words, parts = held[lang]
-                tokens = text.as_py().encode().translate(FOLDED).replace(b"\n", b" " + BREAK + b" ").split()
-                tokens.append(BREAK)
-                parts.append(np.fromiter(map(words.__getitem__, tokens), np.int32, len(tokens)))
-                n_held += len(tokens)
-                if n_held > HELD_WORDS or words.bytes > HELD_BYTES:
+                text = text.as_py()
+                waiting.setdefault(lang, []).append(text)
+                n_waiting += len(text) + 1
+                if n_waiting > SPLIT_BYTES:
+                    split()
+                    n_held, n_waiting = n_held + n_waiting, 0
+                if n_held > HELD_BYTES:
                     yield from passed_on()
                     n_held = 0
         yield from passed_on()
