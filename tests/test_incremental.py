@@ -7,8 +7,8 @@ import random
 
 import pytest
 
-from tests.oracle import bag
-from tixlake.plans import incremental, marts, reports
+from tests.oracle import bag, diff
+from tixlake.plans import incremental, marts, publishing, reports
 from tixlake.sources.tables import MART_ROLES, read_roles
 
 
@@ -49,6 +49,27 @@ def test_failed_load_leaves_the_mart_readable(spark, workdir, sf0001, monkeypatc
     assert bag(incremental.read_mart(spark, workdir).collect()) == bag(marts.sales_by_category(tables).collect())
 
 
+def test_a_faulty_load_is_taken_back(spark, workdir, data_root):
+    tables = read_roles(spark, os.path.join(data_root, "odd"), MART_ROLES)
+    loads = list(enumerate(zip(_split(tables["sales"], 3, 5), _split(tables["user"], 3, 6))))
+    for i, (sales, users) in loads:
+        incremental.apply_load(spark, workdir, f"load {i}", sales, users, tables)
+    assert incremental.take_back_load(spark, workdir, "load 1", tables)
+    assert not incremental.take_back_load(spark, workdir, "load 1", tables)
+    rest = dict(tables) | {"sales": loads[0][1][0].unionByName(loads[2][1][0]), "user": loads[0][1][1].unionByName(loads[2][1][1])}
+    assert bag(incremental.read_mart(spark, workdir).collect()) == bag(marts.sales_by_category(rest).collect())
+    assert bag(incremental.read_mart(spark, workdir, by_date=True).collect()) == bag(marts.sales_by_date(rest).collect())
+    for table in ("sales", "user"):
+        assert bag(incremental.read_loaded(spark, workdir, table).drop("load").collect()) == bag(rest[table].collect())
+    assert incremental.apply_load(spark, workdir, "load 1", *loads[1][1], tables)  # mended and sent again
+    assert bag(incremental.read_mart(spark, workdir).collect()) == bag(marts.sales_by_category(tables).collect())
+
+
+def test_every_published_group_has_enough_buyers(spark, data_root):
+    tables = read_roles(spark, os.path.join(data_root, "sf0.01"), ("sales", "user"))
+    assert not any(diff(publishing.anonymous_sales(tables["sales"], tables["user"]), os.path.join(data_root, "sf0.01"), publishing.ANONYMOUS_SALES_SQL))
+
+
 def test_revenue_of_tables_that_were_loaded_twice(spark, data_root):
     tables = {r: df.unionByName(df) for r, df in read_roles(spark, os.path.join(data_root, "odd"), MART_ROLES).items()}
     by_category = reports.revenue_by_category(marts.sales_by_category(tables, strict=False))

@@ -10,9 +10,9 @@ import os
 import pytest
 
 from tests.oracle import diff
-from tixlake.plans import buyers, marts, quality, reports, steps
+from tixlake.plans import buyers, market, marts, quality, reports, steps
 
-MODULES = [marts, reports, quality, steps, buyers]
+MODULES = [marts, reports, quality, steps, buyers, market]
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[-1], n[:-4].lower())
     for m in MODULES for n in dir(m)
