@@ -47,7 +47,7 @@ class WordEncoder:
 
     MARKS = ".,;:!?*%&$#"
 
-    def __init__(self, tokenizer_json: str, cache_bytes: int = 36_000_000):
+    def __init__(self, tokenizer_json: str, cache_bytes: int = 48_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words = BoundedCache(self._encode_word, cache_bytes)
 
