@@ -10,23 +10,14 @@ from tixlake.sources.tables import read_roles
 
 def test_price_model_beats_the_mean_on_held_out_listings(spark, sf001):
     t = read_roles(spark, sf001, ("listing", "sales", "event", "venue", "category"))
-    listing = t["listing"].where("listid IS NOT NULL")
+    around = t["sales"], t["event"], t["venue"], t["category"]
+    listing = t["listing"].where("listid IS NOT NULL AND priceperticket > 0")
     train, test = listing.where(F.col("listid") % 5 != 0), listing.where(F.col("listid") % 5 == 0)
-    pred = models.listing_price_model(train, t["sales"], t["event"], t["venue"], t["category"])
-    assert pred.count() == train.count()
-    feats = models.listing_features(test, t["sales"], t["event"], t["venue"], t["category"])
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-    cols = [c for c in feats.columns if c not in ("listid", "eventid", "priceperticket")]
-    tr = VectorAssembler(inputCols=cols, outputCol="features").transform(
-        models.listing_features(train, t["sales"], t["event"], t["venue"], t["category"])
-    ).where("priceperticket > 0").withColumn("label", F.log("priceperticket"))
-    model = LinearRegression(regParam=0.01).fit(tr)
-    te = VectorAssembler(inputCols=cols, outputCol="features").transform(feats).where("priceperticket > 0")
-    scored = model.transform(te).withColumn("label", F.log("priceperticket"))
-    mean = tr.agg(F.avg("label")).first()[0]
-    err = scored.agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
-    base = scored.agg(F.avg((F.lit(mean) - F.col("label")) ** 2)).first()[0]
+    out = models.suggest_listing_prices(models.fit_listing_prices(train, *around), test, *around)
+    assert out.count() == test.count()
+    mean = train.agg(F.avg(F.log("priceperticket"))).first()[0]
+    err, base = out.agg(F.avg((F.log("suggested_price") - F.log("priceperticket")) ** 2),
+                        F.avg((F.lit(mean) - F.log("priceperticket")) ** 2)).first()
     assert err < base
 
 
@@ -51,18 +42,24 @@ def test_segments_forecast_and_anomalies(spark, sf001):
     assert an.where("score < 0").count() == 0
 
 
-def test_forecast_beats_the_mean_on_a_held_out_month(spark, sf001):
+def test_forecast_beats_the_mean_on_held_out_months(spark, sf001):
     t = read_roles(spark, sf001, ("sales", "tbldate"))
-    cut = 20261201
-    train_sales, train_days = t["sales"].where(F.col("dateid") < cut), t["tbldate"].where(F.col("dateid") < cut)
-    fc = models.forecast_daily_revenue(train_sales, train_days)
-    actual = models.daily_revenue(t["sales"], t["tbldate"]).where(F.col("day") >= F.lit("2026-12-01").cast("date"))
-    mean = models.daily_revenue(train_sales, train_days).agg(F.avg("amount")).first()[0]
-    j = fc.join(actual, fc.sale_day == actual.day)
-    assert j.count() == 30
-    err = j.agg(F.avg(F.abs(F.col("forecast_amount") - F.col("amount")))).first()[0]
-    base = j.agg(F.avg(F.abs(F.lit(mean) - F.col("amount")))).first()[0]
-    assert err < base
+    actual = models.daily_revenue(t["sales"], t["tbldate"]).toPandas().set_index("day")["amount"]
+    errors = []
+    for cut in (20261001, 20261101, 20261201):
+        before = F.col("dateid") < cut
+        fc = models.forecast_daily_revenue(t["sales"].where(before), t["tbldate"].where(before)).toPandas().set_index("sale_day")
+        assert len(fc) == 30 and fc["forecast_amount"].nunique() == 7  # one level, seven weekdays
+        there = actual[fc.index]
+        errors.append(((there - fc["forecast_amount"]).abs().mean(), (there - actual[actual.index < fc.index.min()].mean()).abs().mean()))
+    assert errors[-1][0] < errors[-1][1]
+    assert sum(e for e, _ in errors) < sum(base for _, base in errors)
+
+
+def test_forecast_without_history(spark):
+    sales = spark.createDataFrame([], "dateid int, pricepaid float")
+    days = spark.createDataFrame([], "dateid int, caldate string, holiday boolean")
+    assert models.forecast_daily_revenue(sales, days).count() == 0
 
 
 def test_like_prediction_is_no_worse_than_the_majority_on_hidden_flags(spark, sf001):
@@ -94,16 +91,21 @@ def test_user_history_versions_invariants(spark, sf001):
 def test_planted_anomalies_are_flagged(spark, sf001):
     t = read_roles(spark, sf001, ("sales", "listing"))
     schema = t["sales"].schema
-    # Made-up sales: a price a hundred times the usual, and a sale before its listing exists.
+    # Made-up sales: a price far above the usual, a sale before its listing, a commission of half the price, and
+    # a price ten times the first.
     planted = spark.createDataFrame([
         (-1, 1, 2, 3, 67, 20240101, 1, 99999.0, 15000.0, "2024-06-01 10:00:00"),
         (-2, 1, 2, 3, 67, 20240101, 1, 100.0, 15.0, "2000-01-01 00:00:00"),
+        (-3, 1, 2, 3, 67, 20240101, 1, 100.0, 50.0, "2027-06-01 10:00:00"),
+        (-4, 1, 2, 3, 67, 20240101, 1, 999990.0, 150000.0, "2024-06-01 10:00:00"),
     ], schema)
     scores = models.sale_anomaly_scores(t["sales"].unionByName(planted), t["listing"])
     flagged = {r.salesid: r.flagged for r in scores.where("salesid < 0").collect()}
-    assert flagged == {-1: True, -2: True}
+    assert flagged == {-1: True, -2: True, -3: True, -4: True}
     share = scores.agg(F.avg(F.col("flagged").cast("double"))).first()[0]
-    assert share < 0.2
+    assert share < 0.04
+    score = {r.salesid: r.score for r in scores.where("salesid < 0").collect()}
+    assert score[-4] > score[-1]
 
 
 def test_segments_are_reproducible(spark, sf001):

@@ -9,6 +9,8 @@ instead; a lost block is then recomputed from its lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -24,3 +26,15 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for wide results of which each reader needs a few columns.
+
+    The copy is Parquet in the checkpoint folder, so it is compressed and read column by column.
+    """
+    if not has_checkpoint_dir(df):
+        return materialize(df)
+    path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/columns-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,15 +8,16 @@ and the short list of category groups used as feature columns.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tixlake.functions.columns import money_total, valid_date, valid_timestamp
+from tixlake.operators.lineage import materialize_columns
 from tixlake.schemas import LIKE_FLAGS
 from tixlake.sources.tables import read_roles
 
@@ -104,23 +105,18 @@ def predict_user_likes(user: DataFrame, sales: DataFrame, event: DataFrame,
                 .groupBy("userid").agg(F.log1p(F.count(F.lit(1)).cast("double")).alias("buy_log")))
     data = labels.join(buys, "userid", "left").join(activity, "userid", "left")
     feat_cols = [c for c in data.columns if c.startswith("b_")] + ["buy_log"]
-    data = data.fillna(0.0, subset=feat_cols)  # an unknown flag stays NULL
+    data = materialize_columns(data.fillna(0.0, subset=feat_cols))  # an unknown flag stays NULL
     assembled = VectorAssembler(inputCols=feat_cols, outputCol="features").transform(data)
-    out = []
+    flags = []
     for flag in LIKE_FLAGS:
-        train = assembled.where(F.col(flag).isNotNull()).select(
-            "features", F.col(flag).cast("double").alias("label"))
+        known = F.col(flag).isNotNull()
+        train = assembled.where(known).select("features", F.col(flag).cast("double").alias("label"))
         model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
         p = logistic_probability(model.intercept, model.coefficients.toArray(), feat_cols)
-        out.append(data.select(
-            "userid", F.lit(flag).alias("flag"),
-            F.when(F.col(flag).isNotNull(), F.col(flag) == 1).otherwise(p >= 0.5).alias("value"),
-            F.when(F.col(flag).isNotNull(), F.lit("known")).otherwise(F.lit("predicted")).alias("source"),
-            p.alias("probability")))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+        flags.append(F.struct(
+            F.lit(flag).alias("flag"), F.when(known, F.col(flag) == 1).otherwise(p >= 0.5).alias("value"),
+            F.when(known, F.lit("known")).otherwise(F.lit("predicted")).alias("source"), p.alias("probability")))
+    return data.select("userid", F.inline(F.array(*flags)))
 
 
 def daily_revenue(sales: DataFrame, tbldate: DataFrame) -> DataFrame:
@@ -136,33 +132,35 @@ def daily_revenue(sales: DataFrame, tbldate: DataFrame) -> DataFrame:
 
 
 def forecast_daily_revenue(sales: DataFrame, tbldate: DataFrame, horizon: int = 30,
-                           window_days: int = 28) -> DataFrame:
+                           half_life: float = 30.0) -> DataFrame:
     """Forecast the paid amount of each of the ``horizon`` days after the history.
 
-    Daily totals are dominated by occasional very large days (a hot event's sales), so
-    the forecast is robust rather than fitted: the median daily amount of the last
-    ``window_days`` days, with the 25th and 75th percentiles as a band. On held-out
-    months this beats both the long-run mean and a trend/season regression, which the
-    spikes pull off course. Returns ``(sale_day, forecast_amount, forecast_low,
-    forecast_high)``.
+    Each weekday has a factor, its median day against the median of all days. The level is
+    the weighted median of all days without that factor, where a day counts half as much
+    as one ``half_life`` days later; the weighted quartiles give a band. Medians are used
+    because a few very large days (a hot event's sales) pull averages and fitted trends
+    off course. Factors for months didn't help on held-out months. Returns ``(sale_day,
+    forecast_amount, forecast_low, forecast_high)``.
     """
-    hist = daily_revenue(sales, tbldate)
-    last = hist.agg(F.max("day")).first()[0]
-    if last is None:
-        return hist.sparkSession.createDataFrame(
-            [], "sale_day date, forecast_amount double, forecast_low double, forecast_high double")
-    recent = hist.where(F.col("day") > F.date_sub(F.lit(last), window_days))
-    q = recent.agg(F.percentile_approx("amount", [0.25, 0.5, 0.75], 10000).alias("q"))
-    return q.select(
-        F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))).alias("sale_day"),
-        F.col("q")[1].alias("forecast_amount"), F.col("q")[0].alias("forecast_low"),
-        F.col("q")[2].alias("forecast_high"))
+    hist = daily_revenue(sales, tbldate).withColumn("weekday", F.dayofweek("day"))
+    median, last = hist.agg(F.median("amount"), F.max("day")).first()
+    weekdays = hist.groupBy("weekday").agg(F.median("amount").alias("own")).select(
+        "weekday", F.when((F.col("own") > 0) & F.lit((median or 0) > 0), F.col("own") / F.lit(median)).otherwise(1.0).alias("factor"))
+    age = F.date_diff(F.lit(last), F.col("day"))
+    level = (hist.join(weekdays, "weekday")
+             .select((F.col("amount") / F.col("factor")).alias("amount"),
+                     F.greatest(F.lit(1), F.round(F.pow(F.lit(0.5), age / half_life) * 1e9).cast("long")).alias("weight"))
+             .agg(F.percentile("amount", [0.25, 0.5, 0.75], F.col("weight")).alias("q")))
+    days = level.select("q", F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))).alias("sale_day"))
+    factor = F.coalesce("factor", F.lit(1.0))
+    return days.withColumn("weekday", F.dayofweek("sale_day")).join(weekdays, "weekday", "left").select(
+        "sale_day", (F.col("q")[1] * factor).alias("forecast_amount"), (F.col("q")[0] * factor).alias("forecast_low"),
+        (F.col("q")[2] * factor).alias("forecast_high"))
 
 
 def listing_features(listing: DataFrame, sales: DataFrame, event: DataFrame, venue: DataFrame,
                      category: DataFrame) -> DataFrame:
-    """Per listing: category mix one-hot, venue size, days to the event, tickets, event's past price."""
-    groups = _groups(category)
+    """Per listing: category group, venue size, days to the event, tickets, event's past price."""
     ev = (event.where(F.col("eventid").isNotNull()).groupBy("eventid")
           .agg(F.min("venueid").alias("venueid"), F.min(valid_timestamp("starttime")).alias("start")))
     seats = venue.groupBy("venueid").agg(F.max("venueseats").alias("seats"))
@@ -179,60 +177,74 @@ def listing_features(listing: DataFrame, sales: DataFrame, event: DataFrame, ven
         F.coalesce(F.timestamp_diff("HOUR", F.col("lt"), F.col("start")) / 24.0, F.lit(0.0)).alias("days_ahead"),
         F.coalesce(F.col("numtickets").cast("double"), F.lit(1.0)).alias("tickets"),
         F.coalesce(F.log1p(F.col("event_price")), F.lit(0.0)).alias("log_event_price"),
-        *[(F.coalesce(F.col("grp"), F.lit("unknown")) == g).cast("double").alias(f"grp_{i}")
-          for i, g in enumerate(groups)])
+        F.coalesce("grp", F.lit("unknown")).alias("grp"))
 
 
-def listing_price_model(listing: DataFrame, sales: DataFrame, event: DataFrame, venue: DataFrame,
-                        category: DataFrame) -> DataFrame:
-    """Suggested price per ticket for each listing, from a model of log price.
+def fit_listing_prices(listing: DataFrame, sales: DataFrame, event: DataFrame, venue: DataFrame,
+                       category: DataFrame) -> PipelineModel:
+    """A model of log price per ticket, trained on listings with a positive price.
 
-    Trained on listings with a positive price. Returns ``(listid, eventid,
-    priceperticket, suggested_price)``.
+    It can be saved, and :func:`suggest_listing_prices` applies it to listings that it has never seen.
     """
-    feats = listing_features(listing, sales, event, venue, category)
-    cols = [c for c in feats.columns if c not in ("listid", "eventid", "priceperticket")]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    data = assembler.transform(feats)
-    train = data.where(F.col("priceperticket") > 0).withColumn(
-        "label", F.log(F.col("priceperticket").cast("double")))
-    model = LinearRegression(regParam=0.01).fit(train)
-    return model.transform(data).select(
+    train = (listing_features(listing, sales, event, venue, category).where(F.col("priceperticket") > 0)
+             .withColumn("label", F.log(F.col("priceperticket").cast("double"))))
+    return Pipeline(stages=[
+        StringIndexer(inputCol="grp", outputCol="grp_index", handleInvalid="keep"),
+        OneHotEncoder(inputCol="grp_index", outputCol="grp_flags", handleInvalid="keep"),
+        VectorAssembler(inputCols=["log_seats", "days_ahead", "tickets", "log_event_price", "grp_flags"], outputCol="features"),
+        LinearRegression(regParam=0.01),
+    ]).fit(train)
+
+
+def suggest_listing_prices(model: PipelineModel, listing: DataFrame, sales: DataFrame, event: DataFrame,
+                           venue: DataFrame, category: DataFrame) -> DataFrame:
+    """``(listid, eventid, priceperticket, suggested_price)``; the listing's own price isn't used."""
+    return model.transform(listing_features(listing, sales, event, venue, category)).select(
         "listid", "eventid", "priceperticket", F.exp("prediction").alias("suggested_price"))
 
 
-def sale_anomaly_scores(sales: DataFrame, listing: DataFrame, threshold: float = 4.0) -> DataFrame:
+def listing_price_model(listing: DataFrame, sales: DataFrame, event: DataFrame, venue: DataFrame,
+                        category: DataFrame) -> DataFrame:
+    """Suggested price per ticket for every listing, from a model fitted to all of them."""
+    around = sales, event, venue, category
+    return suggest_listing_prices(fit_listing_prices(listing, *around), listing, *around)
+
+
+def sale_anomaly_scores(sales: DataFrame, listing: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score each sale by how unusual its price, quantity, commission and timing are.
 
-    Robust z-scores against the event's median price per ticket and the overall
-    commission rate (median and median absolute deviation from mergeable quantile
-    sketches), a quantity above the tickets listed, and a sale before its listing.
-    Returns one row per sale with the parts, the total ``score`` and ``flagged``.
+    ``price_z`` is the distance of the log price per ticket from the event's median, in robust
+    standard deviations (those of the event or of all sales, whichever is larger).
+    ``commission_z`` is the distance of the commission from the usual share of the amount,
+    where a cent is never unusual. ``over_quantity`` marks more tickets than were listed,
+    ``before_listing`` a sale before its listing. A sale is ``flagged`` if any part by itself
+    is unusual: a distance of ``threshold`` or more, or a mark. ``score`` adds the parts up.
     """
     lst = (listing.where(F.col("listid").isNotNull()).groupBy("listid")
            .agg(F.max("numtickets").alias("numtickets"), F.min(valid_timestamp("listtime")).alias("lt")))
-    s = (sales.select("salesid", "listid", "eventid", "qtysold", "pricepaid", "commission",
-                      valid_timestamp("saletime").alias("st"))
-         .withColumn("ppt", F.when(F.col("qtysold") > 0, F.col("pricepaid").cast("double") / F.col("qtysold")))
-         .withColumn("rate", F.when(F.col("pricepaid") > 0,
-                                    F.col("commission").cast("double") / F.col("pricepaid"))))
-    med = (s.where(F.col("ppt").isNotNull()).groupBy("eventid")
-           .agg(F.percentile_approx("ppt", 0.5, 1000).alias("med_ppt")))
-    dev = (s.join(med, "eventid").groupBy("eventid")
-           .agg(F.percentile_approx(F.abs(F.col("ppt") - F.col("med_ppt")), 0.5, 1000).alias("mad_ppt")))
-    r = s.agg(F.percentile_approx("rate", 0.5, 1000)).first()[0] or 0.0
-    rmad = s.agg(F.percentile_approx(F.abs(F.col("rate") - F.lit(r)), 0.5, 1000)).first()[0] or 0.0
-    scored = (s.join(med, "eventid", "left").join(dev, "eventid", "left").join(lst, "listid", "left")
-              .select("salesid", "listid", "eventid",
-                      F.coalesce(F.abs(F.col("ppt") - F.col("med_ppt")) / (1.4826 * F.col("mad_ppt") + 1e-9),
-                                 F.lit(0.0)).alias("price_z"),
-                      F.coalesce(F.abs(F.col("rate") - F.lit(r)) / F.lit(1.4826 * rmad + 1e-9),
-                                 F.lit(0.0)).alias("commission_z"),
-                      F.coalesce((F.col("qtysold") > F.col("numtickets")).cast("double"), F.lit(0.0)).alias("over_quantity"),
-                      F.coalesce((F.col("st") < F.col("lt")).cast("double"), F.lit(0.0)).alias("before_listing")))
-    capped = [F.least(F.col(c), F.lit(20.0)) for c in ("price_z", "commission_z")]
-    score = capped[0] + capped[1] + 5.0 * F.col("over_quantity") + 5.0 * F.col("before_listing")
-    return scored.withColumn("score", score).withColumn("flagged", F.col("score") >= threshold)
+    paid, commission = F.col("pricepaid").cast("double"), F.col("commission").cast("double")
+    s = sales.select(
+        "salesid", "listid", "eventid", "qtysold", paid.alias("paid"), commission.alias("commission"),
+        valid_timestamp("saletime").alias("st"),
+        F.when(F.col("qtysold") > 0, F.log(F.greatest(paid / F.col("qtysold"), F.lit(0.0)) + 0.01)).alias("price"),
+        F.when(paid > 0, commission / paid).alias("rate"))
+    usual = s.agg(F.percentile_approx("price", 0.5, 1000), F.percentile_approx("rate", 0.5, 1000)).first()
+    price, rate = (x or 0.0 for x in usual)
+    medians = s.where("price IS NOT NULL").groupBy("eventid").agg(F.percentile_approx("price", 0.5, 1000).alias("median"))
+    s = (s.join(medians, "eventid", "left")
+         .withColumn("off", F.abs(F.col("price") - F.coalesce("median", F.lit(price)))))
+    spreads = s.where("off IS NOT NULL").groupBy("eventid").agg(F.percentile_approx("off", 0.5, 1000).alias("spread"))
+    usual = s.agg(F.percentile_approx("off", 0.5, 1000), F.percentile_approx(F.abs(F.col("rate") - rate), 0.5, 1000)).first()
+    price_spread, rate_spread = (1.4826 * (x or 0.0) for x in usual)
+    scored = (s.join(spreads, "eventid", "left").join(lst, "listid", "left").select(
+        "salesid", "listid", "eventid",
+        F.coalesce(F.col("off") / (F.greatest(F.col("spread") * 1.4826, F.lit(price_spread)) + 1e-3), F.lit(0.0)).alias("price_z"),
+        F.coalesce(F.abs(F.col("commission") - F.col("paid") * rate) / (F.abs("paid") * rate_spread + 0.01), F.lit(0.0)).alias("commission_z"),
+        F.coalesce((F.col("qtysold") > F.col("numtickets")).cast("double"), F.lit(0.0)).alias("over_quantity"),
+        F.coalesce((F.col("st") < F.col("lt")).cast("double"), F.lit(0.0)).alias("before_listing")))
+    marks = F.col("over_quantity") + F.col("before_listing")
+    return (scored.withColumn("score", F.col("price_z") + F.log1p("commission_z") + threshold * marks)
+            .withColumn("flagged", (F.greatest("price_z", "commission_z") >= threshold) | (marks > 0)))
 
 
 # --- entry points over a snapshot folder -----------------------------------------------
