@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tixlake.plans import models
@@ -84,7 +87,7 @@ def test_user_history_versions_invariants(spark, sf001):
     per_user = hist.groupBy("userid").agg(F.count(F.lit(1)).alias("n"), F.max("version").alias("v"),
                                           F.sum(F.col("is_current").cast("int")).alias("cur"))
     assert per_user.where("n != v OR cur != 1").count() == 0
-    assert hist.where("valid_to_pos IS NOT NULL AND valid_to_pos <= valid_from_pos").count() == 0
+    assert hist.where("valid_to < valid_from OR is_current != (valid_to IS NULL)").count() == 0
     assert hist.agg(F.sum("row_count")).first()[0] == users.where("userid IS NOT NULL").count()
 
 
@@ -113,3 +116,19 @@ def test_segments_are_reproducible(spark, sf001):
     a = models.buyer_segments_kmeans(t["sales"], t["event"], t["category"], k=4, seed=3)
     b = models.buyer_segments_kmeans(t["sales"], t["event"], t["category"], k=4, seed=3)
     assert a.exceptAll(b).count() == 0
+
+
+def test_user_versions_follow_the_loads(spark, workdir):
+    """Made-up users: the file with the smaller name is written last."""
+    from tixlake.plans import quality
+    path = f"{workdir}/user"
+    loads = [("b", [(1, "Kent"), (1, "Reno"), (2, "Waco")], 1_700_000_000), ("a", [(1, "Kent"), (1, "Bend"), (2, None)], 1_800_000_000)]
+    os.makedirs(path)
+    for name, rows, time in loads:
+        file = f"{path}/{name}.parquet"
+        pd.DataFrame(rows, columns=["userid", "city"]).to_parquet(file)
+        os.utime(file, (time, time))
+    hist = quality.user_history_versions(spark.read.parquet(path)).orderBy("userid", "version").collect()
+    assert [(r.userid, r.version, r.city, r.is_current, r.row_count) for r in hist] == [
+        (1, 1, "Kent", False, 2), (1, 2, "Reno", False, 1), (1, 3, "Bend", True, 1), (2, 1, "Waco", False, 1), (2, 2, None, True, 1)]
+    assert hist[1].valid_from < hist[1].valid_to == hist[2].valid_from

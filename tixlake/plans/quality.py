@@ -287,26 +287,25 @@ def dedupe_table(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def user_history_versions(user: DataFrame) -> DataFrame:
-    """A history of user versions: one validity interval per distinct user row.
+    """A dated history of user versions: one validity interval per distinct user row.
 
-    The user table carries no change date, so versions are ordered by load position
-    (the order rows were appended). Each distinct row of a user is a version; it is
-    valid from the load position where it first appears until the first position of
-    the next version, and the last version is current. A row that reappears later
-    unchanged does not open a new version.
+    ``user`` is a table read from files. Its rows carry no change date, so a version dates
+    from the time its first file was written, and versions are ordered by that time, then by
+    file and row. It is valid until the next version of the user comes; the last one is
+    current. A row that reappears later unchanged does not open a new version.
     """
-    pos = F.monotonically_increasing_id()
-    rows = user.where(F.col("userid").isNotNull()).withColumn("_pos", pos)
-    attrs = [c for c in user.columns]
-    versions = rows.groupBy(*attrs).agg(F.min("_pos").alias("valid_from_pos"),
-                                        F.count(F.lit(1)).alias("row_count"))
-    w = Window.partitionBy("userid").orderBy("valid_from_pos")
+    attrs = user.columns
+    came = F.struct(F.col("_metadata.file_modification_time").alias("time"), F.col("_metadata.file_path").alias("file"),
+                    F.col("_metadata.row_index").alias("row"))
+    versions = (user.where(F.col("userid").isNotNull()).select("*", came.alias("_came")).groupBy(*attrs)
+                .agg(F.min("_came").alias("_first"), F.count(F.lit(1)).alias("row_count")))
+    w = Window.partitionBy("userid").orderBy("_first")
     return (versions
             .withColumn("version", F.row_number().over(w).cast("int"))
-            .withColumn("valid_to_pos", F.lead("valid_from_pos").over(w))
-            .withColumn("is_current", F.col("valid_to_pos").isNull())
+            .withColumn("valid_to", F.lead("_first.time").over(w))
+            .withColumn("is_current", F.lead("_first").over(w).isNull())
             .select("userid", "version", *[c for c in attrs if c != "userid"],
-                    "valid_from_pos", "valid_to_pos", "is_current", "row_count"))
+                    F.col("_first.time").alias("valid_from"), "valid_to", "is_current", "row_count"))
 
 
 # --- entry points over a snapshot folder ---------------------------------------------------
