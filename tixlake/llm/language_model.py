@@ -1,18 +1,16 @@
 """Log-probabilities of whole texts under a model that mixes bit predictions.
 
-A text is a row of tokens: its words, with A-Z lower-cased, and one end. A token's probability mixes its
-share of all training tokens with the probability of its spelling. The spelling is predicted bit by bit:
-one predictor for each number of preceding letters looks up how often the bit was set in that context, in a
-hashed table, and a logistic mixer adds up what they say. Its weights come in sets, chosen by the place of
-the bit and by how many contexts have been seen, and are refined online after each few thousand letters.
+A text is a row of tokens: its words, with A-Z lower-cased, and one end. Each token has a binary code, whose
+bits are predicted from the running text by several hashed contexts and mixed, as ``context_mixing`` describes.
+A training text's own token isn't among the counts that predict it, so texts that occur twice score higher.
 
-The shares of frequent words follow the text: they are those seen after the same short word, the last one
-of up to three bytes, which tells languages and styles apart.
+Frequent words have codes of their own. Words that share a code are told apart by their overall probability:
+their share of all training tokens, and that of their spelling. The spelling is predicted letter by letter in the
+same manner, from tables that learn from every distinct word, so words never seen have a probability too.
 
-Token counts cover the whole training corpus. The predictors learn from every distinct word of it, and each
-distinct word is scored once. Words with at least one in ``frequent`` of all tokens, which can't be more than
-``frequent``, go to all tasks, so most tokens are looked up where the text is read; the others are joined
-to the vocabulary.
+All counts cover the whole training corpus. Those of contexts stay spread over the tasks and grow with it.
+Words with at least one in ``frequent`` of all tokens, which can't be more than ``frequent``, go to all tasks, so
+most tokens are looked up where the text is read; the others are joined to the vocabulary.
 
 Rules for odd rows: a NULL or empty text is an end alone. A text without an id is used for training.
 Repeated rows count as often as they occur. With no training text every token is new.
@@ -29,15 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tixlake.llm import context_mixing
+from tixlake.llm.context_mixing import OWN
 from tixlake.llm.shared import in_fold, read_table, stored, worker_model
 
 ORDERS = 4
 SLOTS = 1 << 18
 PARTS = 32
 FREQUENT = 1_000_000
-#: So many of the most frequent words have their own share after each kind of short word.
-FOLLOWING = 8_192
-KINDS = 127
 SPACE = 32
 
 
@@ -202,80 +199,189 @@ def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int, float]:
 
 
 class FrequentWords:
-    """Values of the most frequent words, found by their rank, and the kind of short word before each token."""
+    """Values of the most frequent words, found by their rank."""
 
     def __init__(self, table: pa.Table):
         words = table["word"].to_pylist()
         self.rank = {w: i for i, w in enumerate(words)}
         self.rest = len(words)
+        self.end = self.rank.get(b"", self.rest)
         self.known, self.base, self.score = (np.r_[x, 0] for x in (table["c"].to_numpy() > 0, table["base"].to_numpy(), table["score"].to_numpy()))
-        self.kind = np.array([zlib.crc32(w) % KINDS if 0 < len(w) <= 3 else -1 for w in words] + [-1])
+        self.short = np.array([len(w) <= 3 for w in words] + [False])
+        self.code = np.array([i if i < OWN else shared_code(w) for i, w in enumerate(words)] + [0], np.uint16)
+        after_short = np.r_[table["c"].to_numpy(), 0] * self.short
+        self.share = after_short / max(after_short.sum(), 1)
 
     def ranks(self, own: list[bytes]) -> np.ndarray:
         return np.fromiter((self.rank.get(t, self.rest) for t in own), np.int64, len(own))
 
-    def following(self, ranks: np.ndarray) -> np.ndarray:
-        """Cells, in a table of kinds by ranks, of tokens: words past :data:`FOLLOWING` share a column."""
-        kind = self.kind[ranks]
-        last = np.maximum.accumulate(np.where(kind >= 0, np.arange(len(kind)), -1))
-        before = np.r_[-1, last[:-1]]
-        return np.where(before >= 0, kind[before], KINDS) * (FOLLOWING + 1) + np.minimum(ranks, FOLLOWING)
-
 
 def _unpack(broadcast) -> FrequentWords:
     return FrequentWords(pa.ipc.open_stream(broadcast.value).read_all())
 
 
-def following_counts(texts: DataFrame, shared) -> np.ndarray:
-    """How often each frequent word came after each kind of short word in the training texts."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, cells = worker_model(_unpack, shared), np.zeros((KINDS + 1) * (FOLLOWING + 1))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                found = [frequent.following(frequent.ranks(tokens(t))) for t in batch.column("text").slice(at, 500).to_pylist()]
-                cells += np.bincount(np.concatenate(found), minlength=len(cells))
-        if cells.any():
-            kinds = cells.reshape(KINDS + 1, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(range(KINDS + 1), pa.int32()), pa.array([k.tobytes() for k in kinds], pa.binary())], ["part", "counts"])
+def shared_code(word: bytes) -> int:
+    """The code of a word that isn't among the :data:`OWN` most frequent ones."""
+    return OWN + zlib.crc32(word) % OWN
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x) for x in table["counts"].to_pylist())
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    schema = "part int, counts binary"
-    counts = np.zeros((KINDS + 1, FOLLOWING + 1))
-    for row in texts.where("train").select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
-        counts[row["part"]] = np.frombuffer(row["counts"])
-    return counts
+def code_shares(words: DataFrame, own: np.ndarray, n: int, known: float) -> np.ndarray:
+    """The share of all tokens that each code has. ``own`` holds the words with codes of their own, and their
+    counts; new words fall on the other codes alike."""
+    shares = np.zeros(2 * OWN)
+    code = (F.crc32("word") % OWN).cast("int")
+    for row in words.where("c > 0").groupBy(code.alias("code")).agg(F.sum("c").alias("c")).collect():
+        shares[OWN + row["code"]] = row["c"]
+    for at, (word, c) in enumerate(own):
+        shares[at] = c
+        shares[shared_code(word)] -= c
+    shares *= known / max(n, 1)
+    shares[OWN:] += (1 - known) / OWN
+    return shares
+
+
+#: What is sent of each word: its code and whether to learn from it, its text's place in the block, the last
+#: short word, the word before the previous one, and the previous one.
+SENT = (np.uint16, np.uint16, np.uint16, np.uint16, np.uint32)
+PART_SCHEMA = "bucket int, block long, is_home boolean, data binary"
+
+
+def _part(bucket: int, block: int, is_home: bool, *columns: np.ndarray) -> tuple:
+    return bucket, block, is_home, pa.compress(b"".join(c.tobytes() for c in columns), "zstd", asbytes=True), sum(c.nbytes for c in columns)
+
 
+def _columns(data: bytes, size: int, types: tuple) -> list[np.ndarray]:
+    """The columns, of these types, that were put together in ``data``."""
+    raw = pa.decompress(data, size, "zstd", asbytes=True)
+    widths = [np.dtype(t).itemsize for t in types]
+    n, starts = size // sum(widths), np.r_[0, np.cumsum(widths)]
+    return [np.frombuffer(raw, t, n, start * n) for t, start in zip(types, starts)]
 
-def following_change(counts: np.ndarray, known: float, doubt: float = 100.0) -> np.ndarray:
-    """Log10 factors that turn overall shares into those after each kind of short word.
 
-    Few counts stay near the overall share. The last column, of all other tokens, takes what is left of 1.
+def _batch(parts: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), types)], ["bucket", "block", "is_home", "data", "size"])
+
+
+def context_scores(texts: DataFrame, shared, shares: np.ndarray, n: int, bucket_words: int = 1_000_000) -> DataFrame:
+    """``(key, context)``: the log10 probability of the codes of each text, by the mixed predictions.
+
+    Words that follow the same short word meet in a bucket, or in several if there are many; then those with
+    the same two words before them stay together. There, all their contexts are counted. Contexts that would
+    crowd a bucket are spread over all. The number of buckets grows with the text, so none outgrows a task.
+    Blocks of texts get the sums of their words back.
     """
-    share = counts.sum(axis=0) / max(counts.sum(), 1)
-    after = (counts + doubt * share) / (counts.sum(axis=1, keepdims=True) + doubt)
-    factor = np.divide(after, share, out=np.ones_like(after), where=share > 0)
-    factor[:, -1] = (1 - known * after[:, :-1].sum(axis=1)) / (1 - known * share[:-1].sum())
-    return np.log10(factor).ravel().astype(np.float32)
+    buckets = 1 + n // bucket_words
+    nodes = context_mixing.overall(shares)
+    schema = PART_SCHEMA + ", size long"
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = worker_model(_unpack, shared)
+        spread = np.maximum(np.ceil(frequent.share * buckets), 1).astype(np.uint64)
+        held: list[tuple] = []
+
+        def block() -> pa.RecordBatch:
+            keys, train, ranks, ids, codes = zip(*held)
+            held.clear()
+            text = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(r) for r in ranks])
+            ranks, ids, codes = np.concatenate(ranks), np.concatenate(ids), np.concatenate(codes)
+            codes = codes | np.array(train, np.uint16)[text] << np.uint16(15)
+            padded = np.r_[frequent.end, frequent.end, ids].astype(np.uint32)
+            last, earlier = padded[1:-1], np.where(padded[1:-1] == frequent.end, frequent.end, padded[:-2])
+            at = np.maximum.accumulate(np.where(frequent.short[ranks], np.arange(1, len(ranks) + 1), 0))
+            short = np.r_[frequent.end, ranks][np.r_[0, at[:-1]]]
+            group = context_mixing.joined(last, earlier) % spread[short]
+            bucket = ((context_mixing.joined(short) + group) % np.uint64(buckets)).astype(np.int64)
+            crowded = np.bincount(bucket, minlength=1)[bucket] > max(50, 8 * len(bucket) / buckets)
+            bucket[crowded] = (bucket[crowded] + text[crowded]) % buckets
+            order = np.argsort(bucket, kind="stable")
+            columns = [c[order].astype(t) for c, t in zip((codes, text, short, earlier, last), SENT)]
+            edges = np.r_[0, np.flatnonzero(np.diff(bucket[order])) + 1, len(order)]
+            name = zlib.crc32(np.array(keys).tobytes()) << 31 | keys[0] & 0x7FFFFFFF
+            parts = [_part(int(bucket[order[a]]), name, False, *[c[a:b] for c in columns]) for a, b in zip(edges, edges[1:])]
+            return _batch(parts + [_part(name % buckets, name, True, np.array(keys, np.int64))])
+
+        words = 0
+        for batch in batches:
+            for key, text, train in _rows(batch, "key", "text", "train"):
+                own = tokens(text)
+                ranks = frequent.ranks(own)
+                ids, codes = ranks.astype(np.uint32), frequent.code[ranks]
+                for i in np.flatnonzero(ranks == frequent.rest):
+                    codes[i] = shared_code(own[i])
+                    ids[i] = frequent.rest + zlib.crc32(own[i]) % (1 << 31)
+                held.append((key, train, ranks, ids, codes))
+                words += len(own)
+                if words > 500_000 or len(held) == 1 << 16:
+                    yield block()
+                    words = 0
+        if held:
+            yield block()
+
+    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+
+        def sums() -> pa.RecordBatch:
+            held.sort(key=lambda part: part[0])
+            code, _, short, earlier, last = (np.concatenate(c) for c in zip(*[columns for _, columns in held]))
+            contexts = [context_mixing.joined(short), context_mixing.joined(short, last), context_mixing.joined(short, last, earlier)]
+            found = context_mixing.log_probabilities(code & np.uint16(2 * OWN - 1), contexts, code >> 15 == 1, nodes) / np.log(10)
+            at, parts = 0, []
+            for name, (_, text, *_) in held:
+                starts = np.r_[0, np.flatnonzero(np.diff(text)) + 1]
+                parts.append(_part(0, name, False, text[starts], np.add.reduceat(found[at:at + len(text)], starts).astype(np.float32)))
+                at += len(text)
+            held.clear()
+            return _batch(parts)
+
+        words = 0
+        for batch in batches:
+            for name, is_home, data, size in _rows(batch, "block", "is_home", "data", "size"):
+                if is_home:
+                    yield _batch([(0, name, True, data, size)])
+                else:
+                    held.append((name, _columns(data, size, SENT)))
+                    words += len(held[-1][1][0])
+                if words > 2 * bucket_words:
+                    yield sums()
+                    words = 0
+        if held:
+            yield sums()
+
+    def gather(table: pa.Table) -> pa.Table:
+        parts = table.select(["is_home", "data", "size"]).to_pylist()
+        keys = next(_columns(p["data"], p["size"], (np.int64,))[0] for p in parts if p["is_home"])
+        total = np.zeros(len(keys))
+        for part in parts:
+            if not part["is_home"]:
+                text, found = _columns(part["data"], part["size"], (np.uint16, np.float32))
+                total[text] += found
+        return pa.table({"key": keys, "context": total})
+
+    return (texts.select("key", "text", "train").mapInArrow(send, schema).repartitionById(buckets, "bucket").mapInArrow(predict, schema)
+            .groupBy("block").applyInArrow(gather, "key long, context double")
+            .groupBy("key").agg(F.avg("context").alias("context")))
 
 
 def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte)`` per row; the
     column ``held_out`` says which texts are kept from training."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (~held_out).alias("train"))
+    texts = texts.withColumn("key", F.xxhash64("id", "text", "train"))
     scored, n, known = score_words(stored(count_words(texts)))
     words = stored(scored)
-    top = words.where(F.col("c") * frequent >= max(n, 1)).toPandas().sort_values(["c", "word"], ascending=[False, True], ignore_index=True)
-    counted = top["c"].to_numpy()[:FOLLOWING]
-    top.loc[top.index[:FOLLOWING][counted > 0], "score"] = np.log10(known * counted[counted > 0] / max(n, 1))
+    own = [tuple(r) for r in words.where("c > 0").select("word", "c").orderBy(F.desc("c"), "word").limit(OWN).collect()]
+    shares = code_shares(words, own, n, known)
+    of_code = docs.sparkSession.createDataFrame(enumerate(np.log10(shares[OWN:]).tolist()), "code int, share double")
+    words = (words.withColumn("code", (F.crc32("word") % OWN).cast("int")).join(F.broadcast(of_code), "code")
+             .select("word", "c", "base", F.least(F.col("score") - F.col("share"), F.lit(0.0)).alias("score")))
+    top = words.where((F.col("c") > 0) & (F.col("c") * frequent >= n)).toPandas().sort_values(["c", "word"], ascending=[False, True], ignore_index=True)
+    top.loc[top.index[:OWN], "score"] = 0.0
     table = pa.Table.from_pandas(top, preserve_index=False)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_table(table)
     shared = docs.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
-    change = following_change(following_counts(texts, shared), known)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = worker_model(_unpack, shared)
@@ -285,21 +391,20 @@ def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str
                 own = tokens(text)
                 ranks = frequent.ranks(own)
                 rare.append([own[i] for i in np.flatnonzero(ranks == frequent.rest)])
-                sums.append((len(own), int(frequent.known[ranks].sum()), frequent.base[ranks].sum(),
-                             frequent.score[ranks].sum() + change[frequent.following(ranks)].sum(), len((text or "").encode())))
+                sums.append((len(own), int(frequent.known[ranks].sum()), frequent.base[ranks].sum(), frequent.score[ranks].sum(), len((text or "").encode())))
             columns = [pa.array(c, t) for c, t in zip(zip(*sums), [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()])]
             if sums:
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), *columns, pa.array(rare, pa.list_(pa.binary()))],
-                                                 ["id", "train", "n_tokens", "n_known", "base", "score", "n_bytes", "rare"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), batch.column("key"), *columns, pa.array(rare, pa.list_(pa.binary()))],
+                                                 ["id", "train", "key", "n_tokens", "n_known", "base", "score", "n_bytes", "rare"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    rows = stored(texts.mapInArrow(look_up, f"id {id_type}, train boolean, n_tokens long, n_known long, base double, score double, "
+    rows = stored(texts.mapInArrow(look_up, f"id {id_type}, train boolean, key long, n_tokens long, n_known long, base double, score double, "
                                             "n_bytes long, rare array<binary>")
                   .withColumn("row", F.monotonically_increasing_id()))
     more = (rows.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
             .agg(F.count_if(F.col("c") > 0).alias("more_known"), F.sum("base").alias("more_base"), F.sum(words["score"]).alias("more_score")))
-    total = F.col("score") + F.coalesce("more_score", F.lit(0.0))
-    return (rows.drop("rare").join(more, "row", "left")
+    total = F.col("score") + F.coalesce("more_score", F.lit(0.0)) + F.col("context")
+    return (rows.drop("rare").join(more, "row", "left").join(context_scores(texts, shared, shares, n), "key")
             .select(F.col("id").alias(id_col), (~F.col("train")).alias("held_out"), "n_tokens",
                     (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
                     F.lit(n).cast("long").alias("train_tokens"),
