@@ -17,11 +17,16 @@ import numpy as np
 BITS = 13
 OWN = 1 << (BITS - 1)
 STEP = 16_384
+GATES = np.arange(9, dtype=np.int8)[:, None]
 #: So many sightings of a context weigh as much as the next shorter one, from the shortest on.
 LEAN = (30.0, 8.0, 1.0)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: How many first bits two codes have in common, by their exclusive or; -1 past the codes.
+FIRST_BITS = np.array([BITS - x.bit_length() for x in range(2 << BITS)], np.int8)
+
+
 def joined(*parts: np.ndarray) -> np.ndarray:
     """A hash of several columns, with room for a code below it."""
     key = np.zeros(len(parts[0]), np.uint64)
@@ -45,13 +50,15 @@ class Sightings:
     def __init__(self, context: np.ndarray, codes: np.ndarray, train: np.ndarray):
         keys = context << np.uint64(BITS) | codes.astype(np.uint64)
         self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        self.trained = np.r_[0, np.cumsum(train[self.order], dtype=np.int32)]
+        keys = keys[self.order]
+        self.trained = np.r_[0, np.cumsum(train[self.order], dtype=np.int32)].astype(np.float32)
+        differ = np.minimum(keys[1:] ^ keys[:-1], np.uint64((1 << BITS) - 1 | 1 << BITS)).astype(np.uint16)
+        # So many first bits are the same as those of the next word in order; -1 if the contexts differ.
+        self.common = FIRST_BITS[differ]
 
     def __call__(self, bits: int) -> np.ndarray:
-        begun = self.keys >> np.uint64(BITS - bits)
-        edges = np.r_[0, np.flatnonzero(begun[1:] != begun[:-1]) + 1, len(begun)]
-        found = np.empty(len(begun), np.float32)
+        edges = np.concatenate([[0], np.flatnonzero(self.common < bits) + 1, [len(self.order)]])
+        found = np.empty(len(self.order), np.float32)
         found[self.order] = np.repeat(np.diff(self.trained[edges]), np.diff(edges))
         return found
 
@@ -71,23 +78,24 @@ def log_probabilities(codes: np.ndarray, contexts: list[np.ndarray], train: np.n
     for place in range(BITS):
         after = [s(place + 1) - own for s in sightings]
         beginning = codes >> (BITS - 1 - place)
-        weights = np.zeros((9, 1 + len(contexts)), np.float32)
-        weights[:, -1] = 1
+        weights = np.zeros((1 + len(contexts), len(GATES)), np.float32)
+        weights[-1] = 1
         for at in range(0, len(codes), STEP):
             part = slice(at, at + STEP)
             p = shares[place][beginning[part]]
-            says = [p]
-            for lean, n, k in zip(LEAN, before, after):
+            says = np.empty((len(weights), len(p)), np.float32)
+            says[0] = p
+            for i, (lean, n, k) in enumerate(zip(LEAN, before, after), 1):
                 p = (k[part] + lean * p) / (n[part] + lean)
-                says.append(p)
-            says = np.clip(np.stack(says), 1e-6, 1 - 1e-6)
+                says[i] = p
+            np.clip(says, 1e-6, 1 - 1e-6, out=says)
             says = np.log(says / (1 - says))
-            gate = sum(scale * ((n[part] > 0).astype(np.int8) + (n[part] > 3)) for scale, n in zip((3, 1), before[-2:]))
-            p = 1 / (1 + np.exp(-np.clip((weights[gate].T * says).sum(axis=0), -14, 14)))
+            longer, longest = before[-2][part], before[-1][part]
+            gate = (longer > 0).view(np.int8) * np.int8(3) + (longer > 3) * np.int8(3) + (longest > 0) + (longest > 3)
+            chosen = (gate == GATES).astype(np.float32)
+            p = 1 / (1 + np.exp(-np.clip((weights @ chosen * says).sum(axis=0), -14, 14)))
             total[part] += np.log(p)
-            missed = (1 - p) * own[part]
-            seen = np.bincount(gate, own[part], 9) + 100
-            for i, one in enumerate(says):
-                weights[:, i] += rate * np.bincount(gate, missed * one, 9) / seen
+            chosen *= own[part]
+            weights += rate * (says * (1 - p)) @ chosen.T / (chosen.sum(axis=1) + 100)
         before = after
     return total

@@ -21,6 +21,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -130,10 +131,10 @@ class Mixer:
 
     GATES = 8 * (ORDERS + 1)
 
-    def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None):
+    def __init__(self, counts: np.ndarray):
         self.says = np.log((counts[..., 1] + 0.4) / (counts[..., 0] + 0.4)).astype(np.float32)
         self.seen = counts.sum(axis=2) > 0
-        self.weights = np.full((self.GATES, ORDERS), 0.3) if weights is None else weights
+        self.weights = np.full((self.GATES, ORDERS), 0.3)
 
     def predict(self, words: list[bytes], rate: float = 0.0) -> np.ndarray:
         """Log10 probability of each word's spelling; with a ``rate``, the weights learn from it."""
@@ -152,42 +153,21 @@ class Mixer:
         return np.diff(np.r_[0, np.cumsum(total)[ends]])
 
 
-def mixer_weights(words: DataFrame, counts: np.ndarray) -> np.ndarray:
-    """Weights refined online over all ``words`` in each task, and averaged over the tasks.
-
-    The words' own part of the counts is taken off by scaling, as new words have none.
-    """
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, n = Mixer(np.maximum(counts - 1, 0)), 0
-        for batch in batches:
-            for some in _chunks(batch.column("word"), 1000):
-                mixer.predict(some, rate=0.05)
-                n += len(some)
-        if n:
-            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([mixer.weights.ravel().tolist()])], ["n", "weights"])
-
-    summed = (words.select("word").mapInArrow(learn, "n long, weights array<double>")
-              .select("n", F.posexplode("weights").alias("at", "weight"))
-              .groupBy("at").agg((F.sum(F.col("n") * F.col("weight")) / F.sum("n")).alias("weight")).orderBy("at").collect())
-    return np.array([r["weight"] for r in summed] or [0.3] * Mixer.GATES * ORDERS).reshape(Mixer.GATES, ORDERS)
-
-
 def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int, float]:
     """``(word, c, base, score)`` for a vocabulary ``(word, c)``, the number of training tokens, and the
     probability that a token is a known word: tokens seen once tell how often new ones come."""
     trained = vocabulary.where("c > 0")
     n, distinct, once = trained.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("c") == 1)).first()
     known = 1 - max(once, 1) / (n + 1) if n else 0.0
-    counts = context_counts(trained)
-    weights = mixer_weights(trained, counts)
+    counts = np.maximum(context_counts(trained) - 1, 0)  # new words have no part in the counts
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer(counts, weights)
+        mixer = Mixer(counts)
         for batch in batches:
-            for at in range(0, batch.num_rows, 5000):
-                some = batch.slice(at, 5000)
+            for at in range(0, batch.num_rows, 2000):
+                some = batch.slice(at, 2000)
                 c = some.column("c").to_numpy()
-                spelled = mixer.predict(some.column("word").to_pylist()) + np.log10(1 - known)
+                spelled = mixer.predict(some.column("word").to_pylist(), rate=0.05) + np.log10(1 - known)
                 with np.errstate(divide="ignore"):
                     counted = np.log10(known * c / max(n, 1))
                 high, low = np.maximum(counted, spelled), np.minimum(counted, spelled)
@@ -195,7 +175,8 @@ def score_words(vocabulary: DataFrame) -> tuple[DataFrame, int, float]:
                     [some.column("word"), some.column("c"), pa.array(np.log10((c + 0.1) / (n + 0.1 * (distinct + 1)))),
                      pa.array(high + np.log10(1 + 10 ** (low - high)))], ["word", "c", "base", "score"])
 
-    return vocabulary.select("word", "c").mapInArrow(score, "word binary, c long, base double, score double"), n, known
+    mixed = vocabulary.select("word", "c").sortWithinPartitions(F.xxhash64("word"))  # the same order each time
+    return mixed.mapInArrow(score, "word binary, c long, base double, score double"), n, known
 
 
 class FrequentWords:
@@ -212,8 +193,14 @@ class FrequentWords:
         after_short = np.r_[table["c"].to_numpy(), 0] * self.short
         self.share = after_short / max(after_short.sum(), 1)
 
+    def ids(self, ranks: np.ndarray, rare: list[bytes]) -> np.ndarray:
+        """The ranks of a text's words, with a hash above all ranks for each of the ``rare`` ones."""
+        ids = ranks.astype(np.uint32)
+        ids[ranks == self.rest] = [self.rest + zlib.crc32(w) % (1 << 31) for w in rare]
+        return ids
+
     def ranks(self, own: list[bytes]) -> np.ndarray:
-        return np.fromiter((self.rank.get(t, self.rest) for t in own), np.int64, len(own))
+        return np.fromiter(map(self.rank.get, own, repeat(self.rest)), np.int64, len(own))
 
 
 def _unpack(broadcast) -> FrequentWords:
@@ -246,16 +233,22 @@ SENT = (np.uint16, np.uint16, np.uint16, np.uint16, np.uint32)
 PART_SCHEMA = "bucket int, block long, is_home boolean, data binary"
 
 
+def _pack(*columns: np.ndarray) -> bytes:
+    """Compressed columns. Bytes of the same weight lie together, as high ones are mostly zero."""
+    return pa.compress(b"".join(c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns), "zstd", asbytes=True)
+
+
 def _part(bucket: int, block: int, is_home: bool, *columns: np.ndarray) -> tuple:
-    return bucket, block, is_home, pa.compress(b"".join(c.tobytes() for c in columns), "zstd", asbytes=True), sum(c.nbytes for c in columns)
+    return bucket, block, is_home, _pack(*columns), sum(c.nbytes for c in columns)
 
 
 def _columns(data: bytes, size: int, types: tuple) -> list[np.ndarray]:
-    """The columns, of these types, that were put together in ``data``."""
-    raw = pa.decompress(data, size, "zstd", asbytes=True)
+    """The columns, of these types, that were packed into ``data``."""
+    raw = np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), np.uint8)
     widths = [np.dtype(t).itemsize for t in types]
     n, starts = size // sum(widths), np.r_[0, np.cumsum(widths)]
-    return [np.frombuffer(raw, t, n, start * n) for t, start in zip(types, starts)]
+    return [np.ascontiguousarray(raw[start * n:(start + width) * n].reshape(width, n).T).view(t).ravel()
+            for t, start, width in zip(types, starts, widths)]
 
 
 def _batch(parts: list[tuple]) -> pa.RecordBatch:
@@ -263,8 +256,9 @@ def _batch(parts: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), types)], ["bucket", "block", "is_home", "data", "size"])
 
 
-def context_scores(texts: DataFrame, shared, shares: np.ndarray, n: int, bucket_words: int = 1_000_000) -> DataFrame:
-    """``(key, context)``: the log10 probability of the codes of each text, by the mixed predictions.
+def context_scores(texts: DataFrame, shared, shares: np.ndarray, n: int, bucket_words: int = 750_000) -> DataFrame:
+    """``(row, context)``: the log10 probability of the codes of each text, by the mixed predictions, for texts
+    ``(row, train, n_tokens, ids)`` with the ids that :class:`FrequentWords` gives their words.
 
     Words that follow the same short word meet in a bucket, or in several if there are many; then those with
     the same two words before them stay together. There, all their contexts are counted. Contexts that would
@@ -281,11 +275,13 @@ def context_scores(texts: DataFrame, shared, shares: np.ndarray, n: int, bucket_
         held: list[tuple] = []
 
         def block() -> pa.RecordBatch:
-            keys, train, ranks, ids, codes = zip(*held)
+            rows, train, ids = zip(*held)
             held.clear()
-            text = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(r) for r in ranks])
-            ranks, ids, codes = np.concatenate(ranks), np.concatenate(ids), np.concatenate(codes)
-            codes = codes | np.array(train, np.uint16)[text] << np.uint16(15)
+            text = np.repeat(np.arange(len(rows), dtype=np.uint16), [len(i) for i in ids])
+            ids = np.concatenate(ids)
+            ranks = np.minimum(ids, frequent.rest)
+            codes = np.where(ranks < frequent.rest, frequent.code[ranks], OWN + (ids - np.uint32(frequent.rest)) % OWN).astype(np.uint16)
+            codes |= np.array(train, np.uint16)[text] << np.uint16(15)
             padded = np.r_[frequent.end, frequent.end, ids].astype(np.uint32)
             last, earlier = padded[1:-1], np.where(padded[1:-1] == frequent.end, frequent.end, padded[:-2])
             at = np.maximum.accumulate(np.where(frequent.short[ranks], np.arange(1, len(ranks) + 1), 0))
@@ -297,21 +293,14 @@ def context_scores(texts: DataFrame, shared, shares: np.ndarray, n: int, bucket_
             order = np.argsort(bucket, kind="stable")
             columns = [c[order].astype(t) for c, t in zip((codes, text, short, earlier, last), SENT)]
             edges = np.r_[0, np.flatnonzero(np.diff(bucket[order])) + 1, len(order)]
-            name = zlib.crc32(np.array(keys).tobytes()) << 31 | keys[0] & 0x7FFFFFFF
-            parts = [_part(int(bucket[order[a]]), name, False, *[c[a:b] for c in columns]) for a, b in zip(edges, edges[1:])]
-            return _batch(parts + [_part(name % buckets, name, True, np.array(keys, np.int64))])
+            parts = [_part(int(bucket[order[a]]), rows[0], False, *[c[a:b] for c in columns]) for a, b in zip(edges, edges[1:])]
+            return _batch(parts + [_part(rows[0] % buckets, rows[0], True, np.array(rows, np.int64))])
 
         words = 0
         for batch in batches:
-            for key, text, train in _rows(batch, "key", "text", "train"):
-                own = tokens(text)
-                ranks = frequent.ranks(own)
-                ids, codes = ranks.astype(np.uint32), frequent.code[ranks]
-                for i in np.flatnonzero(ranks == frequent.rest):
-                    codes[i] = shared_code(own[i])
-                    ids[i] = frequent.rest + zlib.crc32(own[i]) % (1 << 31)
-                held.append((key, train, ranks, ids, codes))
-                words += len(own)
+            for row, train, n_tokens, ids in _rows(batch, "row", "train", "n_tokens", "ids"):
+                held.append((row, train, _columns(ids, 4 * n_tokens, (np.uint32,))[0]))
+                words += n_tokens
                 if words > 500_000 or len(held) == 1 << 16:
                     yield block()
                     words = 0
@@ -350,24 +339,23 @@ def context_scores(texts: DataFrame, shared, shares: np.ndarray, n: int, bucket_
 
     def gather(table: pa.Table) -> pa.Table:
         parts = table.select(["is_home", "data", "size"]).to_pylist()
-        keys = next(_columns(p["data"], p["size"], (np.int64,))[0] for p in parts if p["is_home"])
-        total = np.zeros(len(keys))
+        rows = next(_columns(p["data"], p["size"], (np.int64,))[0] for p in parts if p["is_home"])
+        total = np.zeros(len(rows))
         for part in parts:
             if not part["is_home"]:
                 text, found = _columns(part["data"], part["size"], (np.uint16, np.float32))
                 total[text] += found
-        return pa.table({"key": keys, "context": total})
+        return pa.table({"row": rows, "context": total})
 
-    return (texts.select("key", "text", "train").mapInArrow(send, schema).repartitionById(buckets, "bucket").mapInArrow(predict, schema)
-            .groupBy("block").applyInArrow(gather, "key long, context double")
-            .groupBy("key").agg(F.avg("context").alias("context")))
+    return (texts.select("row", "train", "n_tokens", "ids").mapInArrow(send, schema)
+            .repartitionById(buckets, "bucket").mapInArrow(predict, schema)
+            .groupBy("block").applyInArrow(gather, "row long, context double"))
 
 
 def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte)`` per row; the
     column ``held_out`` says which texts are kept from training."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (~held_out).alias("train"))
-    texts = texts.withColumn("key", F.xxhash64("id", "text", "train"))
     scored, n, known = score_words(stored(count_words(texts)))
     words = stored(scored)
     own = [tuple(r) for r in words.where("c > 0").select("word", "c").orderBy(F.desc("c"), "word").limit(OWN).collect()]
@@ -386,25 +374,26 @@ def score_texts(docs: DataFrame, held_out, frequent: int = FREQUENT, id_col: str
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = worker_model(_unpack, shared)
         for batch in batches:
-            sums, rare = [], []
+            sums, rare, ids = [], [], []
             for text, in _rows(batch, "text"):
                 own = tokens(text)
                 ranks = frequent.ranks(own)
                 rare.append([own[i] for i in np.flatnonzero(ranks == frequent.rest)])
+                ids.append(_pack(frequent.ids(ranks, rare[-1])))
                 sums.append((len(own), int(frequent.known[ranks].sum()), frequent.base[ranks].sum(), frequent.score[ranks].sum(), len((text or "").encode())))
             columns = [pa.array(c, t) for c, t in zip(zip(*sums), [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()])]
             if sums:
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), batch.column("key"), *columns, pa.array(rare, pa.list_(pa.binary()))],
-                                                 ["id", "train", "key", "n_tokens", "n_known", "base", "score", "n_bytes", "rare"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("train"), *columns, pa.array(ids, pa.binary()), pa.array(rare, pa.list_(pa.binary()))],
+                                                 ["id", "train", "n_tokens", "n_known", "base", "score", "n_bytes", "ids", "rare"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    rows = stored(texts.mapInArrow(look_up, f"id {id_type}, train boolean, key long, n_tokens long, n_known long, base double, score double, "
-                                            "n_bytes long, rare array<binary>")
+    rows = stored(texts.mapInArrow(look_up, f"id {id_type}, train boolean, n_tokens long, n_known long, base double, score double, "
+                                            "n_bytes long, ids binary, rare array<binary>")
                   .withColumn("row", F.monotonically_increasing_id()))
     more = (rows.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
             .agg(F.count_if(F.col("c") > 0).alias("more_known"), F.sum("base").alias("more_base"), F.sum(words["score"]).alias("more_score")))
     total = F.col("score") + F.coalesce("more_score", F.lit(0.0)) + F.col("context")
-    return (rows.drop("rare").join(more, "row", "left").join(context_scores(texts, shared, shares, n), "key")
+    return (rows.drop("ids", "rare").join(more, "row", "left").join(context_scores(rows, shared, shares, n), "row")
             .select(F.col("id").alias(id_col), (~F.col("train")).alias("held_out"), "n_tokens",
                     (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
                     F.lit(n).cast("long").alias("train_tokens"),
