@@ -87,4 +87,5 @@ def test_small_and_large_buckets_keep_every_word(spark, monkeypatch):
     found = language_model.score_texts(docs, F.col("doc_id").isNotNull() & (F.col("doc_id") < 30)).collect()
     assert len(found) == 305
     assert all(r.score < 0 and math.isfinite(r.score) for r in found)
-    assert len({r.score for r in found if r.doc_id == 302}) == 1
+    first, second = (r.score for r in found if r.doc_id == 302)
+    assert first == pytest.approx(second, rel=0.01)

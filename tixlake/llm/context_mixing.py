@@ -16,7 +16,7 @@ import numpy as np
 
 BITS = 13
 OWN = 1 << (BITS - 1)
-STEP = 16_384
+STEP = 8_192
 GATES = np.arange(9, dtype=np.int8)[:, None]
 #: So many sightings of a context weigh as much as the next shorter one, from the shortest on.
 LEAN = (30.0, 8.0, 1.0)
@@ -47,9 +47,8 @@ def overall(shares: np.ndarray) -> list[np.ndarray]:
 class Sightings:
     """How many training words share a context and the first bits of a code with each word."""
 
-    def __init__(self, context: np.ndarray, codes: np.ndarray, train: np.ndarray):
-        keys = context << np.uint64(BITS) | codes.astype(np.uint64)
-        self.order = np.argsort(keys)
+    def __init__(self, keys: np.ndarray, train: np.ndarray, in_order: bool):
+        self.order = slice(None) if in_order else np.argsort(keys)
         keys = keys[self.order]
         self.trained = np.r_[0, np.cumsum(train[self.order], dtype=np.int32)].astype(np.float32)
         differ = np.minimum(keys[1:] ^ keys[:-1], np.uint64((1 << BITS) - 1 | 1 << BITS)).astype(np.uint16)
@@ -57,10 +56,13 @@ class Sightings:
         self.common = FIRST_BITS[differ]
 
     def __call__(self, bits: int) -> np.ndarray:
-        edges = np.concatenate([[0], np.flatnonzero(self.common < bits) + 1, [len(self.order)]])
-        found = np.empty(len(self.order), np.float32)
-        found[self.order] = np.repeat(np.diff(self.trained[edges]), np.diff(edges))
-        return found
+        edges = np.concatenate([[0], np.flatnonzero(self.common < bits) + 1, [len(self.common) + 1]])
+        found = np.repeat(np.diff(self.trained[edges]), np.diff(edges))
+        if isinstance(self.order, slice):
+            return found
+        placed = np.empty_like(found)
+        placed[self.order] = found
+        return placed
 
 
 def log_probabilities(codes: np.ndarray, contexts: list[np.ndarray], train: np.ndarray, shares: list[np.ndarray],
@@ -69,10 +71,12 @@ def log_probabilities(codes: np.ndarray, contexts: list[np.ndarray], train: np.n
 
     ``train`` marks the words to learn from, and ``shares`` comes from :func:`overall`.
     """
-    total = np.zeros(len(codes), np.float32)
     if not len(codes):
-        return total
-    sightings = [Sightings(c, codes, train) for c in contexts]
+        return np.zeros(0, np.float32)
+    keys = [c << np.uint64(BITS) | codes.astype(np.uint64) for c in contexts]
+    order = np.argsort(keys[-1])  # words are gone through by their longest context, however they arrived
+    codes, train, total = codes[order], train[order], np.zeros(len(codes), np.float32)
+    sightings = [Sightings(k[order], train, in_order=k is keys[-1]) for k in keys]
     own = train.astype(np.float32)
     before = [s(0) - own for s in sightings]
     for place in range(BITS):
@@ -98,4 +102,6 @@ def log_probabilities(codes: np.ndarray, contexts: list[np.ndarray], train: np.n
             chosen *= own[part]
             weights += rate * (says * (1 - p)) @ chosen.T / (chosen.sum(axis=1) + 100)
         before = after
-    return total
+    found = np.empty_like(total)
+    found[order] = total
+    return found

@@ -13,7 +13,8 @@ Words with at least one in ``frequent`` of all tokens, which can't be more than
 most tokens are looked up where the text is read; the others are joined to the vocabulary.
 
 Rules for odd rows: a NULL or empty text is an end alone. A text without an id is used for training.
-Repeated rows count as often as they occur. With no training text every token is new.
+Repeated rows count as often as they occur, and
+score about alike, as the mixer learns between them. With no training text every token is new.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from tixlake.llm.shared import in_fold, read_table, stored, worker_model
 ORDERS = 4
 SLOTS = 1 << 18
 PARTS = 32
-FREQUENT = 1_000_000
+FREQUENT = 2_000_000
 SPACE = 32
 
 
@@ -50,7 +51,7 @@ def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
         yield from zip(*[batch.column(c).slice(at, 200).to_pylist() for c in columns])
 
 
-def count_words(texts: DataFrame, most_held: int = 150_000) -> DataFrame:
+def count_words(texts: DataFrame, most_held: int = 300_000) -> DataFrame:
     """``(word, c)`` of all tokens of ``(text, train)``; ``c`` counts those in training texts."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
@@ -129,26 +130,29 @@ def context_counts(words: DataFrame) -> np.ndarray:
 class Mixer:
     """Mixes what the predictors say, on the logistic scale, by gated weights."""
 
-    GATES = 8 * (ORDERS + 1)
+    GATES = np.arange(ORDERS + 1, dtype=np.int8)[:, None]
 
     def __init__(self, counts: np.ndarray):
         self.says = np.log((counts[..., 1] + 0.4) / (counts[..., 0] + 0.4)).astype(np.float32)
         self.seen = counts.sum(axis=2) > 0
-        self.weights = np.full((self.GATES, ORDERS), 0.3)
+        self.weights = np.full((8, ORDERS, ORDERS + 1), 0.3, np.float32)
 
     def predict(self, words: list[bytes], rate: float = 0.0) -> np.ndarray:
         """Log10 probability of each word's spelling; with a ``rate``, the weights learn from it."""
         spelling = Spelling(words)
         total = np.zeros(len(spelling.letters))
-        for place, bits, slots in spelling.bits():
-            says = np.stack([self.says[o][s] for o, s in enumerate(slots)], axis=1)
-            gate = place * (ORDERS + 1) + sum(self.seen[o][s].astype(np.int64) for o, s in enumerate(slots))
-            p = 1 / (1 + np.exp(-np.clip((says * self.weights[gate]).sum(axis=1), -15, 15)))
-            total += np.log10(np.where(bits == 1, p, 1 - p))
+        says = np.empty((ORDERS, len(total)), np.float32)
+        for weights, (_, bits, slots) in zip(self.weights, spelling.bits()):
+            gate = np.zeros(len(total), np.int8)
+            for order, slot in enumerate(slots):
+                says[order] = self.says[order][slot]
+                gate += self.seen[order][slot]
+            np.negative(says, out=says, where=bits == 0)
+            chosen = (gate == self.GATES).astype(np.float32)
+            p = 1 / (1 + np.exp(-np.clip((weights @ chosen * says).sum(axis=0), -15, 15)))
+            total += np.log10(p)
             if rate:
-                n = np.maximum(np.bincount(gate, minlength=self.GATES), 100)
-                for o in range(ORDERS):
-                    self.weights[:, o] += rate * np.bincount(gate, (bits - p) * says[:, o], self.GATES) / n
+                weights += rate * (says * (1 - p)) @ chosen.T / np.maximum(chosen.sum(axis=1), 100)
         ends = np.flatnonzero(spelling.letters == SPACE)
         return np.diff(np.r_[0, np.cumsum(total)[ends]])
 
@@ -311,7 +315,6 @@ def context_scores(texts: DataFrame, shared, shares: np.ndarray, n: int, bucket_
         held: list[tuple] = []
 
         def sums() -> pa.RecordBatch:
-            held.sort(key=lambda part: part[0])
             code, _, short, earlier, last = (np.concatenate(c) for c in zip(*[columns for _, columns in held]))
             contexts = [context_mixing.joined(short), context_mixing.joined(short, last), context_mixing.joined(short, last, earlier)]
             found = context_mixing.log_probabilities(code & np.uint16(2 * OWN - 1), contexts, code >> 15 == 1, nodes) / np.log(10)
