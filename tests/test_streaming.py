@@ -51,6 +51,24 @@ def test_sessions_merge_across_batches_and_restarts(spark, workdir):
     ]
 
 
+def test_sessions_of_many_buyers_take_few_calls(spark, workdir, monkeypatch):
+    """Buyers share calls and state, and still no session mixes two of them."""
+    monkeypatch.setattr(jobs, "BUYER_GROUPS", 2)
+    src, log, ckpt = (os.path.join(workdir, p) for p in ("src", "log", "ckpt"))
+    _land(spark, [_sale(i, i, f"2024-01-01 10:{i:02d}:00", qty=None if i % 2 else i) for i in range(40)], src, 0)
+    _land(spark, [_sale(i, i, "2024-01-01 09:45:00", qty=None) for i in range(40)], src, 1)
+    jobs.run(jobs.to_changelog(jobs.stream_buyer_sessions(jobs.sales_stream(spark, src, SALES_SCHEMA)),
+                               log, ckpt, output_mode="append"))
+    states = spark.read.format("statestore").load(ckpt)
+    assert states.count() == 2
+    got = {}
+    for r in jobs.latest_by_key(spark, log, ["buyerid", "session_start_s"], "alive").collect():
+        got.setdefault(r.buyerid, []).append((r.sale_rows, r.tickets))
+    # The second sale, at 9:45, is within 30 minutes of those up to 10:15.
+    assert {b: sorted(v, key=str) for b, v in got.items()} == {
+        i: [(2, None if i % 2 else i)] if i <= 15 else sorted([(1, None), (1, None if i % 2 else i)], key=str) for i in range(40)}
+
+
 def test_hourly_totals_count_very_late_rows(spark, workdir):
     src, log, ckpt = (os.path.join(workdir, p) for p in ("src", "log", "ckpt"))
     _land(spark, [_sale(1, 1, "2024-03-01 10:15:00", qty=2), _sale(2, 1, "2024-03-01 10:59:59")], src, 0)
