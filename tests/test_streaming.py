@@ -69,6 +69,18 @@ def test_sessions_of_many_buyers_take_few_calls(spark, workdir, monkeypatch):
         i: [(2, None if i % 2 else i)] if i <= 15 else sorted([(1, None), (1, None if i % 2 else i)], key=str) for i in range(40)}
 
 
+def test_sessions_before_the_watermark_leave_the_state(spark, workdir):
+    src, log, ckpt = (os.path.join(workdir, p) for p in ("src", "log", "ckpt"))
+    for k, ts in enumerate(("2024-01-01 10:00:00", "2024-03-01 10:00:00", "2024-03-01 10:10:00")):
+        _land(spark, [_sale(k, 7, ts)], src, k)
+    jobs.run(jobs.to_changelog(jobs.stream_buyer_sessions(jobs.sales_stream(spark, src, SALES_SCHEMA), lateness="1 day"),
+                               log, ckpt, output_mode="append"))
+    got = jobs.buyer_sessions_view(jobs.latest_by_key(spark, log, ["buyerid", "session_start_s"], "alive")).collect()
+    assert sorted((str(r.session_start), r.sale_rows) for r in got) == [("2024-01-01 10:00:00", 1), ("2024-03-01 10:00:00", 2)]
+    state = spark.read.format("statestore").load(ckpt).selectExpr("value.*").first()[0]
+    assert jobs._unpack(state["sessions"])["rows"].tolist() == [2]
+
+
 def test_hourly_totals_count_very_late_rows(spark, workdir):
     src, log, ckpt = (os.path.join(workdir, p) for p in ("src", "log", "ckpt"))
     _land(spark, [_sale(1, 1, "2024-03-01 10:15:00", qty=2), _sale(2, 1, "2024-03-01 10:59:59")], src, 0)
