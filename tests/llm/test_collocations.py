@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tixlake.llm import collocations as co
@@ -64,3 +68,22 @@ def test_crowded_hash_table_changes_nothing(spark, rows, monkeypatch):
 
 def test_empty_table(spark):
     assert co.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_task_needs_little_memory_for_each_word():
+    rng = random.Random(3)
+    n_words = 400_000
+    text = " ".join(f"w{int(rng.paretovariate(0.5)) % 3000}" for _ in range(n_words))
+    task = {}
+    context = SimpleNamespace(broadcast=lambda table: SimpleNamespace(value=table))
+    shard = SimpleNamespace(sparkSession=SimpleNamespace(sparkContext=context), mapInArrow=lambda count, schema: task.update(count=count))
+    co.scan_shard(shard, np.ones(co.SLICE, np.uint8), 1, 2)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    tracemalloc.start()
+    try:
+        sizes = [int(size) for out in task["count"]([batch]) for size in out.column("size").unique().to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(sizes) == {0, 1, 2, 3, 4, 5}
+    assert peak < 80 * n_words, peak / n_words

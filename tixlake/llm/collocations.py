@@ -36,7 +36,9 @@ MOST_SLOTS = 1 << 26
 SLICE = 1 << 16
 #: Bytes of folded text that a task holds before it passes on its counts, and that it splits at once.
 HELD_BYTES = 48_000_000
-SPLIT_BYTES = 16_000_000
+SPLIT_BYTES = 4_000_000
+#: A task counts its phrases in this many parts, dealt by their first word, as sorting all at once takes most memory.
+PARTS = 8
 
 #: A-Z become a-z; the marks that end a piece become full stops, each of which is then a word of its own.
 FOLDED = bytes(ord(".") if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -51,13 +53,15 @@ def split_words(texts: list[str]) -> pa.StringArray:
 
 
 def _extended(h: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hashes of phrases with one more word."""
-    h = (h ^ word) * np.uint64(0x9E3779B97F4A7C15)
-    return h ^ h >> np.uint64(32)
+    """Hashes of phrases with one more word, written over those in ``h``."""
+    h ^= word
+    h *= np.uint64(0x9E3779B97F4A7C15)
+    h ^= h >> np.uint64(32)
+    return h
 
 
 def _slots(h: np.ndarray, n_slots: int) -> np.ndarray:
-    return (h & np.uint64(n_slots - 1)).astype(np.int64)
+    return (h & np.uint64(n_slots - 1)).view(np.int64)
 
 
 def _hash_of(lang: str, phrase: str) -> int:
@@ -67,10 +71,27 @@ def _hash_of(lang: str, phrase: str) -> int:
     return int(h[0])
 
 
-def _phrase_counts(text: pa.ChunkedArray, lang: str, reached: np.ndarray, scan: int, shards: int) -> Iterator[tuple]:
-    """``(phrases, size, until, counts)`` of all phrases in ``text`` that take part in ``scan``."""
-    coded = text.combine_chunks().dictionary_encode()
-    words, ids = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
+def _numbered(parts: list[pa.DictionaryArray]) -> tuple[pa.StringArray, np.ndarray]:
+    """The distinct words of all ``parts``, which are used up, and the number of each word in order."""
+    chunks = pa.chunked_array(parts).unify_dictionaries().chunks
+    parts.clear()
+    return chunks[-1].dictionary.cast(pa.string()), np.concatenate([c.indices.to_numpy() for c in chunks])
+
+
+def _counted(words: pa.StringArray, ids: np.ndarray, starts: np.ndarray, known: np.ndarray, size: int, shards: int) -> tuple:
+    """The phrases of ``size`` words that begin at ``starts``, as :func:`_phrase_counts` gives them."""
+    code = ids[starts].astype(np.int64)
+    for k in range(1, size):
+        if len(code) and int(code.max()) >= (1 << 62) // len(words):
+            code = np.unique(code, return_inverse=True)[1]
+        code = code * len(words) + ids[starts + k]
+    _, first, n = np.unique(code, return_index=True, return_counts=True)
+    spelled = [words.take(pa.array(ids[starts[first] + k])) for k in range(size)]
+    return pc.binary_join_element_wise(*spelled, " "), np.full(len(n), size), known[first].astype(np.int64) + shards, n
+
+
+def _phrase_counts(words: pa.StringArray, ids: np.ndarray, lang: str, reached: np.ndarray, scan: int, shards: int) -> Iterator[tuple]:
+    """``(phrases, size, until, counts)`` of all phrases of the numbered ``words`` that take part in ``scan``."""
     spelled = words.to_pylist()
     end = spelled.index(BREAK)
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in spelled), np.uint64, len(words))
@@ -82,21 +103,17 @@ def _phrase_counts(text: pa.ChunkedArray, lang: str, reached: np.ndarray, scan:
     single = _extended(np.full(len(words), xxhash.xxh64_intdigest(lang.encode()), np.uint64), hashes)
     since = reached[_slots(single, len(reached))]
     since[end] = 0
-    at = np.flatnonzero(since[ids])  # where frequent phrases begin, since which scan they are known, and their hashes
+    at = np.flatnonzero(since[ids]).astype(np.int32)  # where frequent phrases begin, since which scan they are known, and their hashes
     since, h = since[ids[at]], single[ids[at]]
     for size in range(2, LONGEST + 1):
-        both = np.flatnonzero(at[1:] == at[:-1] + 1)
-        at, since = at[both], np.maximum(since[both], since[both + 1])
-        h = _extended(h[both], hashes[ids[at + size - 1]])
+        both = at[1:] == at[:-1] + 1
+        at, since, h = at[:-1][both], np.maximum(since[:-1][both], since[1:][both]), h[:-1][both]
+        h = _extended(h, hashes[ids[at + size - 1]])
         open_ = since >= scan - shards
-        starts, code = at[open_], ids[at[open_]].astype(np.int64)
-        for k in range(1, size):
-            if len(code) and int(code.max()) >= (1 << 62) // len(words):
-                code = np.unique(code, return_inverse=True)[1]
-            code = code * len(words) + ids[starts + k]
-        _, first, n = np.unique(code, return_index=True, return_counts=True)
-        parts = [words.take(pa.array(ids[starts[first] + k])) for k in range(size)]
-        yield pc.binary_join_element_wise(*parts, " "), np.full(len(n), size), since[open_][first].astype(np.int64) + shards, n
+        starts, known = at[open_], since[open_]
+        dealt = ids[starts] % PARTS
+        for part in range(PARTS):
+            yield _counted(words, ids, starts[dealt == part], known[dealt == part], size, shards)
         since = reached[_slots(h, len(reached))]
         frequent = since > 0
         at, since, h = at[frequent], since[frequent], h[frequent]
@@ -107,21 +124,21 @@ def scan_shard(shard: DataFrame, reached: np.ndarray, scan: int, shards: int) ->
     table = shard.sparkSession.sparkContext.broadcast(reached)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[pa.StringArray]] = {}
+        held: dict[str, list[pa.DictionaryArray]] = {}
         waiting: dict[str, list[str]] = {}
         n_held = n_waiting = 0
 
         def split() -> None:
             for lang, texts in waiting.items():
-                held.setdefault(lang, []).append(split_words(texts))
+                held.setdefault(lang, []).append(split_words(texts).dictionary_encode())
             waiting.clear()
 
         def passed_on() -> Iterator[pa.RecordBatch]:
             split()
             while held:
                 lang, parts = held.popitem()
-                for phrases, size, until, n in _phrase_counts(pa.chunked_array(parts), lang, table.value, scan, shards):
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, pa.array(size, pa.int32()),
+                for phrases, size, until, n in _phrase_counts(*_numbered(parts), lang, table.value, scan, shards):
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(n)), phrases, pa.array(size, pa.int32()),
                                                       pa.array(until, pa.int32()), pa.array(n, pa.int64())], ["lang", "phrase", "size", "until", "n"])
 
         for batch in batches:
