@@ -66,6 +66,28 @@ def test_crowded_hash_table_changes_nothing(spark, rows, monkeypatch):
     assert sorted(map(tuple, co.collocations(df, least=8, top=2000).collect())) == plain(rows, 8, 2000)
 
 
+def test_hash_table_takes_as_many_jobs_for_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(co, "SLICE", 16)
+    frequent = spark.createDataFrame([("en", f"w{i}", 1 + i % 3) for i in range(40)], "lang string, phrase string, reach int").localCheckpoint()
+    group, context, partitions = "hash table", spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    jobs, tables = [], []
+    try:
+        spark.conf.set(merge, False)
+        for n in (2, 30):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            context.setJobGroup(f"{group} {n}", group)
+            tables.append(co.reached_table(frequent))
+            jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{group} {n}")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset(merge)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert max(jobs) <= 5, jobs
+    assert (tables[0] == tables[1]).all()
+    assert all(tables[0][co._hash_of("en", f"w{i}") & (len(tables[0]) - 1)] >= 1 + i % 3 for i in range(40))
+
+
 def test_empty_table(spark):
     assert co.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -160,7 +160,7 @@ def scan_shard(shard: DataFrame, reached: np.ndarray, scan: int, shards: int) ->
 def reached_table(frequent: DataFrame) -> np.ndarray:
     """The hash table of the frequent phrases: a slot holds the latest scan at which one of its phrases got there.
 
-    The table is put together slice by slice on the cluster.
+    The table is put together slice by slice on the cluster and fetched by a single job, however many partitions there are.
     """
     n_slots = min(max(SLICE, 1 << (16 * frequent.count()).bit_length()), MOST_SLOTS)
 
@@ -178,8 +178,9 @@ def reached_table(frequent: DataFrame) -> np.ndarray:
 
     placed = frequent.select(slot("lang", "phrase").alias("slot"), "reach").repartition((F.col("slot") / SLICE).cast("long"))
     table = np.zeros(n_slots, np.uint8)
-    for number, part in placed.mapInArrow(slices, "slice long, reached binary").toLocalIterator():
-        table[number * SLICE:(number + 1) * SLICE] = np.frombuffer(part, np.uint8)
+    for batch in placed.mapInArrow(slices, "slice long, reached binary").toArrow().to_batches():
+        for number, part in zip(*batch.columns):
+            table[number.as_py() * SLICE:(number.as_py() + 1) * SLICE] = np.frombuffer(part.as_buffer(), np.uint8)
     return table
 
 
