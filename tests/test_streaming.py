@@ -141,3 +141,13 @@ def test_bounded_state_options(spark, workdir):
     hours = {str(r.window_start): r.sale_rows
              for r in jobs.latest_by_key(spark, os.path.join(workdir, "log"), ["window_start"]).collect()}
     assert hours == {"2024-01-01 00:00:00": 4, "2024-03-01 00:00:00": 1}
+
+
+def test_state_is_kept_on_disk(spark, workdir):
+    src, ckpt = (os.path.join(workdir, p) for p in ("src", "ckpt"))
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    _land(spark, [_sale(1, 1, "2024-01-01 00:00:00")], src, 0)
+    jobs.run(jobs.to_parquet_sink(jobs.stream_dedupe(jobs.sales_stream(spark, src, SALES_SCHEMA)), os.path.join(workdir, "out"), ckpt))
+    files = {os.path.splitext(f)[1] for _, _, names in os.walk(os.path.join(ckpt, "state")) for f in names}
+    assert files & {".changelog", ".zip"} and ".delta" not in files, files
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
