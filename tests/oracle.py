@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -67,3 +68,9 @@ def assert_same(df, tables_dir: str, sql: str, float_digits: int = 6):
     assert not only_spark and not only_duck, (
         f"only in Spark: {list(only_spark.items())[:5]}; only in SQL: {list(only_duck.items())[:5]}"
     )
+
+
+def shuffle_keys(df):
+    """The columns that each shuffle of ``df`` deals its rows by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from tests.oracle import shuffle_keys
 from tixlake.operators import joins
 from tixlake.operators.asof import join_as_of
 from tixlake.plans import buyers
@@ -60,3 +61,8 @@ def test_sales_of_a_hot_event_are_spread_over_tasks(spark):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert len(tasks) > 1 and sum(tasks.values()) >= 25_000
+
+
+def test_pairs_of_events_are_not_shuffled(spark):
+    sales = spark.createDataFrame([(1, 1), (1, 2)], "buyerid long, eventid long")
+    assert [k for k in shuffle_keys(buyers.events_bought_together(sales)) if "buyerid" not in k] == [["eventid"]]

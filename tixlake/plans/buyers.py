@@ -46,24 +46,23 @@ ASOF LEFT JOIN c b ON s.buyerid = b.userid AND s.sold_at >= b.since
 def events_bought_together(sales: DataFrame, top: int = 10, per_block: int = EVENTS_PER_BLOCK) -> DataFrame:
     """For each event, the ``top`` other events that most of its buyers also bought.
 
-    Each pair of events is counted once, for both. A buyer of very many events has them dealt into blocks, and
-    every two blocks are paired on their own, so no task gets all pairs of a busy buyer.
+    Every event is sent the lists of what its buyers bought, and counts and ranks its partners where they arrive. A
+    buyer of very many events has them dealt into blocks, and every two blocks are paired on their own, so no task
+    gets all pairs of a busy buyer.
     """
-    bought = sales.select("buyerid", "eventid").where("buyerid IS NOT NULL AND eventid IS NOT NULL").distinct()
-    busy = (bought.groupBy("buyerid").agg(F.ceil(F.count(F.lit(1)) / per_block).cast("int").alias("blocks"))
-            .where("blocks > 1"))
-    dealt = (bought.join(busy, "buyerid", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .withColumn("own", F.pmod(F.xxhash64("eventid"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    first = dealt.select("buyerid", F.col("own").alias("i"), F.col("other").alias("j"), F.col("eventid").alias("a"))
-    second = dealt.select("buyerid", F.col("other").alias("i"), F.col("own").alias("j"), F.col("eventid").alias("b"))
-    pairs = (first.join(second, ["buyerid", "i", "j"]).where("a < b")
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_buyers")))
-    both = pairs.select("shared_buyers", F.explode(F.array(
-        F.struct(F.col("a").alias("eventid"), F.col("b").alias("other_eventid")),
-        F.struct(F.col("b").alias("eventid"), F.col("a").alias("other_eventid")))).alias("pair")).select("pair.*", "shared_buyers")
+    # A given number of partitions: adaptive execution would merge them by the size of the lists, not of their pairs.
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bought = sales.select("buyerid", "eventid").where("buyerid IS NOT NULL AND eventid IS NOT NULL")
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("events") - 1) / per_block).cast("int")),
+                         lambda i: F.slice("events", i * per_block + 1, per_block))
+    lists = (bought.groupBy("buyerid").agg(F.collect_set("eventid").alias("events")).select("buyerid", blocks.alias("blocks"))
+             .select("buyerid", "blocks", F.posexplode("blocks").alias("i", "own"))
+             .select("buyerid", "i", "own", F.posexplode("blocks").alias("j", "others")).repartition("buyerid", "i", "j"))
+    pairs = (lists.select(F.explode("own").alias("eventid"), "others").repartition(partitions, "eventid")
+             .select("eventid", F.explode("others").alias("other_eventid")).where("eventid != other_eventid")
+             .groupBy("eventid", "other_eventid").agg(F.count(F.lit(1)).alias("shared_buyers")))
     order = Window.partitionBy("eventid").orderBy(F.desc("shared_buyers"), "other_eventid")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("eventid", "rank", "other_eventid", "shared_buyers"))
 
 
