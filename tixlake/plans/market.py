@@ -18,8 +18,9 @@ def sales_cube(sales: DataFrame, event: DataFrame, category: DataFrame, venue: D
     """Sales by year, category group and venue state, with every subtotal; each sale counts once in each.
 
     An event with several categories or places belongs to several rows of one split, so a subtotal can be less
-    than the sum of its parts. Sales are summed by event, year and buyer before they are dealt to the splits, and
-    buyers are counted by a second sum, so no row of the cube is put together from all its sales in one task.
+    than the sum of its parts. Sales are summed by event, year and buyer, and then brought together by buyer before
+    they are dealt to the splits, as the splits have many times as many rows. Buyers are counted by a second sum, so
+    no row of the cube is put together from all its sales in one task.
     """
     pairs = (event.where("eventid IS NOT NULL").join(category.select("catid", "catgroup"), "catid", "left")
              .join(venue.select("venueid", "venuestate"), "venueid", "left")
@@ -36,9 +37,12 @@ def sales_cube(sales: DataFrame, event: DataFrame, category: DataFrame, venue: D
                             (place["venuestate"] if by_state else none).alias("venuestate"))
         return F.array_distinct(F.transform("places", part))
 
+    # A given number of partitions: adaptive execution would merge them by their size before the splits.
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["by_year", "by_group", "by_state", "sale_year", "catgroup", "venuestate"]
     totals = [F.sum(c).alias(c) for c in ("sale_rows", "tickets", "amount")]
     return (bought.join(pairs, "eventid", "left").withColumn("places", F.coalesce("places", nowhere))
+            .drop("eventid").repartition(partitions, "buyerid")
             .withColumn("part", F.explode(F.flatten(F.array(*[split(g, s) for g, s in product((True, False), repeat=2)]))))
             .withColumn("by_year", F.explode(F.array(F.lit(True), F.lit(False))))
             .withColumn("sale_year", F.when(F.col("by_year"), F.col("sale_year")))
