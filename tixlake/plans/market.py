@@ -140,7 +140,8 @@ def event_daily_offers(listing: DataFrame, sales: DataFrame) -> DataFrame:
     """``(eventid, day, tickets_left, lowest_price)`` of every day on which an event's tickets were on offer.
 
     A listing isn't repeated for each of its days. It adds its changes to the tickets left, which are summed up
-    along the days, and its price to the blocks of days on which it had any left; a day looks at its own blocks.
+    along the days. So does its price if it never sells out; else its price goes to the few blocks of days on which
+    it had any left. Only in the end are the changes and blocks spread over the days.
     """
     offers = listing.distinct().select("listid", "eventid", "numtickets", "priceperticket", F.unix_date(valid_timestamp("listtime").cast("date")).alias("day")).dropna()
     sold = (sales.distinct().select("listid", "qtysold", F.unix_date(valid_timestamp("saletime").cast("date")).alias("day")).dropna()
@@ -154,21 +155,27 @@ def event_daily_offers(listing: DataFrame, sales: DataFrame) -> DataFrame:
                     F.coalesce(F.transform(F.filter("history", lambda h: h["day"] > F.col("day")), lambda h: F.struct(
                         h["day"].alias("day"), F.greatest(F.col("numtickets") - h["sold"], F.lit(0)).alias("left"))), F.array()))
     states = offers.join(history, "listid", "left").withColumn("states", left)
-    change = F.transform("states", lambda s, i: F.struct(s["day"].alias("day"), (s["left"] - F.when(i > 0, F.get("states", i - 1)["left"]).otherwise(0)).alias("change")))
-    changes = states.select("eventid", F.explode(change).alias("c")).groupBy("eventid", "c.day").agg(F.sum("c.change").alias("change"))
+    sold_out = F.get(F.filter("states", lambda s: s["left"] <= 0), F.lit(0))["day"]
+    states = states.withColumn("sold_out", sold_out)
+    change = F.transform("states", lambda s, i: F.struct(
+        s["day"].alias("day"), (s["left"] - F.when(i > 0, F.get("states", i - 1)["left"]).otherwise(0)).alias("change"),
+        F.when((i == 0) & F.col("sold_out").isNull(), F.col("priceperticket")).alias("price")))
+    changes = (states.select("eventid", F.explode(change).alias("c")).groupBy("eventid", "c.day")
+               .agg(F.sum("c.change").alias("change"), F.min("c.price").alias("price")))
     last_sale = F.coalesce(F.array_max("history")["day"], F.col("day"))
-    days = (states.groupBy("eventid").agg(F.min("day").alias("first"), F.greatest(F.max("day"), F.max(last_sale)).alias("last"))
-            .select("eventid", F.explode(F.sequence("first", "last")).alias("day")))
-    running = Window.partitionBy("eventid").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    totals = days.join(changes, ["eventid", "day"], "left").withColumn("tickets_left", F.sum(F.coalesce("change", F.lit(0))).over(running))
-    sold_out = F.coalesce(F.get(F.filter("states", lambda s: s["left"] <= 0), F.lit(0))["day"], F.lit((1 << LEVELS) - 1))
-    prices = (states.select("eventid", "priceperticket", F.explode(_blocks(F.col("day"), sold_out)).alias("b"))
-              .groupBy("eventid", "b.level", "b.block").agg(F.min("priceperticket").alias("price")))
-    lowest = (days.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
-              .withColumn("block", F.floor(F.col("day") / F.pow(F.lit(2), F.col("level"))).cast("int"))
-              .join(prices, ["eventid", "level", "block"]).groupBy("eventid", "day").agg(F.min("price").alias("lowest_price")))
+    ends = states.groupBy("eventid").agg(F.greatest(F.max("day"), F.max(last_sale)).alias("last"))
+    by_day = Window.partitionBy("eventid").orderBy("day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    totals = (changes.select("eventid", "day", F.sum("change").over(running).alias("tickets_left"), F.min("price").over(running).alias("lasting"),
+                             (F.lead("day").over(by_day) - 1).alias("until")).join(ends, "eventid")
+              .select("eventid", F.explode(F.sequence("day", F.coalesce("until", "last"))).alias("day"), "tickets_left", "lasting"))
+    size = F.pow(F.lit(2), F.col("level")).cast("int")
+    lowest = (states.where("sold_out IS NOT NULL").select("eventid", "priceperticket", F.explode(_blocks(F.col("day"), F.col("sold_out"))).alias("b"))
+              .groupBy("eventid", "b.level", "b.block").agg(F.min("priceperticket").alias("price"))
+              .select("eventid", "price", F.explode(F.sequence(F.col("block") * size, (F.col("block") + 1) * size - 1)).alias("day"))
+              .groupBy("eventid", "day").agg(F.min("price").alias("price")))
     return (totals.join(lowest, ["eventid", "day"], "left")
-            .select("eventid", F.date_from_unix_date("day").alias("day"), "tickets_left", "lowest_price"))
+            .select("eventid", F.date_from_unix_date("day").alias("day"), "tickets_left", F.least("lasting", "price").alias("lowest_price")))
 
 
 EVENT_DAILY_OFFERS_SQL = f"""
