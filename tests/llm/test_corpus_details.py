@@ -26,6 +26,18 @@ def test_marks_that_lower_casing_leaves_stay_with_the_punctuation():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text
 
 
+def test_words_of_small_latin_letters_need_no_normalizing(monkeypatch):
+    path = packing.default_tokenizer()
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    letters = [c for c in map(chr, range(0x250)) if c.isalpha() and c.islower()]
+    text = " ".join([*letters, "".join(letters), "naïve", "œuvre", "łódź", "straße", "unlikeliest"])
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(encoder, "tokenizer", None)
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
+
+
 def test_caches_are_bounded_by_bytes():
     cache = shared.BoundedCache(lambda key: key.upper(), 50_000)
     for i in range(2000):

@@ -30,6 +30,9 @@ from tixlake.llm.shared import BoundedCache, read_table, worker_model
 LONGEST = 2048
 END_ID = 1
 
+#: Byte-level vocabularies spell bytes that aren't printable in Latin-1 as the letters from U+0100 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 def piece_lengths(n: int, longest: int) -> list[int]:
     """``n`` as a falling sum of powers of two, none over ``longest`` (itself one)."""
@@ -40,24 +43,32 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    For tokenizers that drop white space and case and never join characters across white space, or
-    letters with the marks after them: such parts are encoded alone, once for as long as they are
-    remembered.
+    For byte-level tokenizers that drop white space and case and never join characters across white
+    space, or letters with the marks after them: such parts are encoded alone, once for as long as they
+    are remembered. Normalizing and splitting leave a word of small Latin letters as it is, so it goes
+    straight to the merges, which saves more than half of its time.
     """
 
     MARKS = ".,;:!?*%&$#"
+    AFTER_LATIN = "\u0250"
 
     def __init__(self, tokenizer_json: str, cache_bytes: int = 48_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merges = self.tokenizer.model
         self.words = BoundedCache(self._encode_word, cache_bytes)
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
+        if text.isalpha() and text.islower() and max(text) < self.AFTER_LATIN:
+            return self._pack([token.id for token in self.merges.tokenize(word.decode("latin-1").translate(BYTE_LETTERS))])
         letters = text.rstrip(self.MARKS)
         # Lower-casing can leave a mark at the end, which the tokenizer keeps with what follows.
         if len(letters) < len(text) and normalize("NFC", letters).lower()[-1:].isalpha():
             return self.words[letters.encode()] + self.words[text[len(letters):].encode()]
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    @staticmethod
+    def _pack(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
