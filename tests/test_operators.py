@@ -146,3 +146,18 @@ def test_a_quote_opens_a_section_only_at_the_start_of_a_field(spark):
     from tixlake.plans.ingest import field_count
     lines = spark.createDataFrame([('1|5" a|6" b|x',), ('1|"a|b"|"c|d"',)], "line STRING")
     assert [r.n for r in lines.select(field_count(F.col("line"), "|").alias("n")).collect()] == [4, 3]
+
+
+def test_pagerank_reads_its_edges_once(spark):
+    rows = [(i % 7, i % 5 + 3, 1) for i in range(35)]  # made up for the test
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame(rows, "src long, dst long, weight long").mapInArrow(count, "src long, dst long, weight long")
+    ranks = graph.pagerank(edges, tol=0.1).collect()
+    assert abs(sum(r["rank"] for r in ranks) - 1) < 1e-9
+    assert read.value == len(rows)
