@@ -11,6 +11,7 @@ from tests.fixtures import GOLDEN_DATE_MART, write_raw_zone
 from tests.oracle import bag
 from tixlake.plans import ingest, marts
 from tixlake.schemas import INGEST_ORDER
+from tixlake.sources.tables import MART_ROLES, read_roles
 
 
 def _golden_tables(spark, workdir, times=1):
@@ -122,3 +123,8 @@ def test_no_broadcast_is_forced_on_any_dimension(spark, sf0001):
         assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_joined_sales_carry_no_join_keys(spark, sf0001):
+    wide = marts.sales_wide(read_roles(spark, sf0001, MART_ROLES), keep=["salesid"])
+    assert set(wide.columns) == set(marts.DATE_MART_COLUMNS) - {"sale_amount", "commission_prcnt"} | {"salesid"}
