@@ -5,15 +5,20 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import shuffle_keys
-from tixlake.operators import joins
+from tixlake.operators import asof, joins
 from tixlake.operators.asof import join_as_of
 from tixlake.plans import buyers
 
 
-def test_latest_version_at_or_before(spark):
+@pytest.mark.parametrize("busiest", [None, [], [1]])
+def test_latest_version_at_or_before(spark, monkeypatch, busiest):
+    """Whichever keys are cut by hour; facts and versions repeat and lack keys and times."""
+    if busiest is not None:
+        monkeypatch.setattr(asof, "busiest_keys", lambda keys: busiest)
     rng = random.Random(1)
     times = [f"2024-01-{d:02d} {h:02d}:00:{s:02d}" for d in (1, 2, 9) for h in (0, 5, 23) for s in (0, 1, 59)]
     facts = [(i, rng.choice([1, 1, 1, 2, 3, None]), rng.choice([*times, None])) for i in range(400)] + [(7, 1, times[3])] * 2
@@ -28,6 +33,33 @@ def test_latest_version_at_or_before(spark):
     assert Counter((r.id, r.who, r.t and str(r.t), r.value) for r in got) == Counter((i, w, t, plain(w, t)) for i, w, t in facts)
 
 
+def _as_of(facts, versions):
+    return join_as_of(facts, versions, "who", "t", "who2", "t2", "change", F.col("v"), "value")
+
+
+def test_lookup_shuffles_facts_once_and_spreads_busy_keys(spark):
+    time = F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz")
+    who = F.when(F.col("id") % 5 == 0, 1).when(F.col("id") % 5 > 1, F.col("id"))  # one busy key, and many facts without one
+    facts = spark.range(20_000).select(F.col("id").alias("fact_id"), who.alias("who"), time.alias("t"))
+    versions = spark.range(9000).select(F.col("id").alias("change"), F.col("id").alias("who2"), time.alias("t2"), F.lit("v").alias("v"))
+    assert asof.busiest_keys(facts.select("who")) == [1]
+    out = _as_of(facts, versions)
+    assert [k for k in shuffle_keys(out) if "_part" in k] == [["who", "_part"]]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = Counter((r.who, r.task) for r in out.select("who", F.spark_partition_id().alias("task")).collect() if r.who in (1, None))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(tasks.values()) == 8000 and max(tasks.values()) < 1000
+
+
+def test_lookup_without_facts_or_versions(spark):
+    facts = spark.createDataFrame([(1, 1, "2024-01-01 00:00:00")], "id int, who int, t string").withColumn("t", F.to_timestamp_ntz("t"))
+    versions = spark.createDataFrame([], "change int, who2 int, t2 timestamp_ntz, v string")
+    assert [r.value for r in _as_of(facts, versions).collect()] == [None]
+    assert _as_of(facts.where("id > 1"), versions).collect() == []
+
+
 def test_busy_buyers_are_split_into_blocks(spark):
     rng = random.Random(2)
     rows = [(1, e) for e in range(300)] + [(rng.randint(2, 40), rng.randint(0, 80)) for _ in range(900)] + [(None, 1), (5, None)]

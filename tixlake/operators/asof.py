sales_with_users_as_of: shuffle each sale once per lookup

Symptom: Looking up who the seller and buyer were at the time of a sale shuffled and sorted every sale several times, and computed the seller's lookup again for the buyer's.
Evidence: Over 2,024,000 sales (0.06 GB) 442 MB were shuffled and written and 691 MB read, at 1264 CPU seconds a GB. All keys were cut by hour, so the table of what an hour hands on had nearly a row per sale.
Fix: Only keys with an outsized share of the rows are cut by hour now; they are found with approx_top_k. All other keys need one sort. Sales without a key or time go along in the same shuffle, and the seller's lookup carries just the name.
Effect: at 1 GB of input CPU 1079 -> 560 s, shuffle 5.10 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 0.46 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 5277 -> 1208 s, shuffle 30.93 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 2.77 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 1275 -> 366 s, shuffle 4.80 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.62 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 436 -> 303 MB.

@@ -1,9 +1,9 @@
 """Looking up what was known at a time.
 
 :func:`join_as_of` gives each fact the latest version of its key at or before the fact's time. Facts and
-versions are sorted together by key and hour, so a key with very many facts or versions is spread over many
-tasks. What an hour hands on to later ones is one version, carried over the hours of a key in a second, much
-smaller sort. A fact is never repeated.
+versions of a key are sorted together by time, so facts are shuffled once and never repeated. The busiest
+keys are cut by hour, so a key with very many facts or versions is spread over many tasks. What an hour of
+such a key hands on to later ones is one version, carried over the key's hours in a second, much smaller sort.
 """
 
 from __future__ import annotations
@@ -11,6 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: At most so many keys are cut by hour. No other key has more than about one in so many of all rows.
+BUSIEST_KEYS = 200
+
+
+def busiest_keys(keys: DataFrame) -> list:
+    """The values of the only column of ``keys`` that hold an outsized share of its rows.
+
+    They are fetched once, so that all parts of a plan agree on them. Which they are changes no result.
+    """
+    top = keys.toDF("key").where("key IS NOT NULL").agg(F.expr(f"approx_top_k(key, {BUSIEST_KEYS}, {10 * BUSIEST_KEYS})"))
+    return [row.item for row in top.first()[0]]
+
 
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str, version_key: str, version_at: str,
                tie: str, value: Column, name: str) -> DataFrame:
@@ -19,23 +31,22 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str, version
     Of versions with equal times the one with the largest ``tie`` counts. ``name`` is NULL if the fact has no
     key or no time, or no version is that old; versions without key or time are ignored.
     """
-    def hour(time: str) -> Column:
-        return F.timestamp_diff("HOUR", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col(time))
+    hour = F.timestamp_diff("HOUR", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), F.col(at))
+    known = (versions.where(F.col(version_key).isNotNull() & F.col(version_at).isNotNull())
+             .select(F.col(version_key).alias(key), F.col(version_at).alias(at), F.col(tie).alias("_tie"),
+                     F.struct(value.alias("value")).alias("_version"), F.lit(False).alias("_is_fact")))
+    events = facts.withColumn("_is_fact", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    busy = F.col(key).isin(busiest_keys(facts.select(key).union(versions.select(version_key))))
 
-    fact = F.struct(*facts.columns).alias("_fact")
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (events.where(busy).groupBy(key, hour.alias("_part"))
+                 .agg(F.max(F.when(~F.col("_is_fact"), F.struct(at, "_tie", "_version"))).alias("_last"))
+                 .select(key, "_part", F.last("_last", ignorenulls=True).over(earlier)["_version"].alias("_before")))
+    # Facts without key or time find nothing, so they are dealt out by their content instead of meeting in one task.
     placed = F.col(key).isNotNull() & F.col(at).isNotNull()
-    events = (versions.where(F.col(version_key).isNotNull() & F.col(version_at).isNotNull())
-              .select(F.col(version_key).alias("_key"), F.col(version_at).alias("_at"), hour(version_at).alias("_hour"),
-                      F.col(tie).alias("_tie"), F.struct(value.alias("value")).alias("_version"))
-              .unionByName(facts.where(placed).select(F.col(key).alias("_key"), F.col(at).alias("_at"), hour(at).alias("_hour"), fact),
-                           allowMissingColumns=True))
-    is_fact = F.col("_fact").isNotNull()
-    upto = Window.partitionBy("_key", "_hour").orderBy("_at", is_fact, "_tie").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("_key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (events.groupBy("_key", "_hour")
-                 .agg(F.max(F.when(~is_fact, F.struct("_at", "_tie", "_version"))).alias("_last"))
-                 .select("_key", "_hour", F.last("_last", ignorenulls=True).over(earlier)["_version"].alias("_before")))
-    found = (events.withColumn("_version", F.last("_version", ignorenulls=True).over(upto)).where(is_fact)
-             .join(handed_on, ["_key", "_hour"])
-             .select("_fact.*", F.coalesce("_version", "_before")["value"].alias(name)))
-    return found.unionByName(facts.where(~placed), allowMissingColumns=True)
+    part = F.when(~placed, F.xxhash64(*facts.columns)).when(busy, hour)
+    upto = Window.partitionBy(key, "_part").orderBy(at, "_is_fact", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    return (events.withColumn("_part", part)
+            .withColumn("_version", F.last("_version", ignorenulls=True).over(upto)).where("_is_fact")
+            .join(handed_on, [key, "_part"], "left")
+            .select(*facts.columns, F.when(placed, F.coalesce("_version", "_before")["value"]).alias(name)))

@@ -22,13 +22,11 @@ def sales_with_users_as_of(sales: DataFrame, changes: DataFrame) -> DataFrame:
     """
     profiles = changes.select("userid", "change_id", "city", "state", valid_timestamp("changed_at").alias("changed_at"),
                               full_name("firstname", "lastname").alias("name"))
-    profile = F.struct("name", "city", "state")
     rows = sales.select("salesid", "sellerid", "buyerid", valid_timestamp("saletime").alias("sold_at"))
-    for role in ("seller", "buyer"):
-        rows = join_as_of(rows, profiles, f"{role}id", "sold_at", "userid", "changed_at", "change_id", profile, f"{role}_profile")
-    return rows.select("salesid", "sellerid", "buyerid", "sold_at", F.col("seller_profile.name").alias("seller"),
-                       F.col("buyer_profile.name").alias("buyer"), F.col("buyer_profile.city").alias("buyer_city"),
-                       F.col("buyer_profile.state").alias("buyer_state"))
+    for role, value in (("seller", F.col("name")), ("buyer", F.struct("name", "city", "state"))):
+        rows = join_as_of(rows, profiles, f"{role}id", "sold_at", "userid", "changed_at", "change_id", value, role)
+    return rows.select("salesid", "sellerid", "buyerid", "sold_at", "seller", F.col("buyer.name").alias("buyer"),
+                       F.col("buyer.city").alias("buyer_city"), F.col("buyer.state").alias("buyer_state"))
 
 
 SALES_WITH_USERS_AS_OF_SQL = f"""
