@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import write_raw_zone
-from tixlake.operators import merges
+from tests.oracle import shuffle_keys
+from tixlake.operators import joins, merges
 from tixlake.plans import erasure, refresh
 from tixlake.sources import catalog
 from tixlake.sources.contracts import versioned_schema_scan
 from tixlake.sources.parquet import compact_folder, data_files
-from tixlake.sources.tables import read_role
+from tixlake.sources.tables import MART_ROLES, read_role, read_roles
 
 
 def test_full_refresh_builds_marts_and_refuses_to_replace(spark, workdir):
@@ -40,6 +41,28 @@ def test_marts_see_appends_made_after_registration(spark, workdir):
     assert out["sales_by_category"] == 610
 
 
+def test_repeated_listings_are_all_that_the_marts_need(spark):
+    sales = spark.createDataFrame([(1,), (1,), (2,), (3,), (4,), (None,)], "listid int")
+    for ids in ([1, 2, 2, 3, 3, 3, None, None, 9, 9], [1, 2], []):
+        listing = spark.createDataFrame([(i,) for i in ids], "listid int")
+        repeated = joins.repeated_listings(listing)
+        assert sorted(r.listid for r in repeated.collect()) == [i for i in ids if i and ids.count(i) > 1]
+        whole, part = (sorted(map(str, joins.join_listing(sales, x).collect())) for x in (listing, repeated))
+        assert whole == part
+
+
+def test_marts_do_not_shuffle_sales_by_listing(spark, sf0001, monkeypatch):
+    stored, store = [], refresh.materialize_columns
+    monkeypatch.setattr(refresh, "materialize_columns", lambda df: stored.append(shuffle_keys(df)) or store(df))
+    listing = spark.range(100_000).withColumnRenamed("id", "listid")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        refresh.mart_frames(read_roles(spark, sf0001, MART_ROLES) | {"listing": listing})
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert stored[-1] and ["listid"] not in stored[-1]
+
+
 def test_register_and_alias(spark, workdir, sf0001):
     loc = {}
     for name, stored in (("sales", "ticket_sales"), ("category", "category")):
@@ -91,7 +114,6 @@ def test_merge_into_table_replaces_contents(spark, workdir):
 
 def test_bucketed_inputs_join_listing_without_shuffle(spark, sf0001):
     from tixlake.plans.marts import sales_wide
-    from tixlake.sources.tables import MART_ROLES, read_roles
     refresh.publish_for_marts(spark, read_roles(spark, sf0001, MART_ROLES), "t_bucketed", 4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
